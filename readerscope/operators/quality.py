@@ -213,20 +213,27 @@ def coverage_alerts(users: DataFrame, web_events: DataFrame, demographics: DataF
     return row(web_users, "web", min_web).unionByName(row(demo_users, "demographics", min_demo))
 
 
-def constraint_reasons(df: DataFrame, table: str, known_users: DataFrame | None = None) -> DataFrame:
+def constraint_reasons(df: DataFrame, table: str, known_users: DataFrame | None = None,
+                       not_null: Iterable[str] | None = None, domains: bool = True,
+                       lengths: bool = True) -> DataFrame:
     """Add ``reasons``: sorted distinct codes of every declared constraint the row breaks.
 
     Codes are ``not_null:<col>``, ``domain:<col>``, ``length:<col>`` and
     ``foreign_key:user_id`` (a non-null user id absent from ``known_users``).
+    ``not_null`` overrides the declared non-null set; ``domains`` and ``lengths``
+    switch those checks off for loads that repair such values instead.
     """
     checks: list[Column] = []
-    for col in schemas.NOT_NULL.get(table, ()):
+    for col in (schemas.NOT_NULL.get(table, ()) if not_null is None else not_null):
         checks.append(F.when(F.col(col).isNull(), F.lit(f"not_null:{col}")))
-    for (t, col), allowed in schemas.DOMAINS.items():
-        if t == table:
-            checks.append(F.when(F.col(col).isNotNull() & ~F.col(col).isin(*allowed), F.lit(f"domain:{col}")))
-    for col, limit in schemas.MAX_LENGTHS.get(table, {}).items():
-        checks.append(F.when(F.length(F.col(col)) > limit, F.lit(f"length:{col}")))
+    if domains:
+        for (t, col), allowed in schemas.DOMAINS.items():
+            if t == table:
+                checks.append(F.when(F.col(col).isNotNull() & ~F.col(col).isin(*allowed),
+                                     F.lit(f"domain:{col}")))
+    if lengths:
+        for col, limit in schemas.MAX_LENGTHS.get(table, {}).items():
+            checks.append(F.when(F.length(F.col(col)) > limit, F.lit(f"length:{col}")))
     out = df
     if known_users is not None and table in schemas.USER_REFERENCES:
         known = known_users.select(F.col("user_id").alias("_known_user")).distinct()
@@ -238,9 +245,10 @@ def constraint_reasons(df: DataFrame, table: str, known_users: DataFrame | None
     return out.drop("_known_user") if "_known_user" in out.columns else out
 
 
-def split_by_constraints(df: DataFrame, table: str, known_users: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def split_by_constraints(df: DataFrame, table: str, known_users: DataFrame | None,
+                         **options) -> tuple[DataFrame, DataFrame]:
     """(accepted rows without ``reasons``, rejected rows with their ``reasons``)."""
-    marked = constraint_reasons(df, table, known_users)
+    marked = constraint_reasons(df, table, known_users, **options)
     accepted = marked.filter(F.size("reasons") == 0).drop("reasons")
     rejected = marked.filter(F.size("reasons") > 0)
     return accepted, rejected

@@ -1,9 +1,10 @@
 """Reading source tables and writing snapshot tables."""
 
-from readerscope.sources.snapshots import SnapshotTable, checkpointed, new_workspace, shared_dir
+from readerscope.sources.snapshots import SnapshotCatalog, SnapshotTable, checkpointed, new_workspace, shared_dir
 from readerscope.sources.tables import Tables, conform_schema, scan_table, table_path
 
 __all__ = [
+    "SnapshotCatalog",
     "SnapshotTable",
     "Tables",
     "checkpointed",

@@ -135,3 +135,56 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+_CATALOG_SCHEMA = "seq BIGINT, tables MAP<STRING, STRING>, published_at STRING, note STRING"
+
+
+class SnapshotCatalog:
+    """Several tables that switch versions together in one commit.
+
+    Each commit appends one log line mapping every table name to the folder of
+    its current version, so a multi-table change (a deletion across all tables)
+    becomes visible all at once or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/_catalog"
+
+    def current(self) -> dict[str, str]:
+        try:
+            log = self.spark.read.schema(_CATALOG_SCHEMA).json(self.log_path)
+            rows = log.orderBy(F.desc("seq")).limit(1).collect()
+        except Exception:  # nothing committed yet
+            return {}
+        return dict(rows[0]["tables"]) if rows else {}
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.current()[name])
+
+    def stage(self, name: str, df: DataFrame, partition_by: Iterable[str] | None = None) -> str:
+        """Write one table's new version; returns its folder (not yet visible)."""
+        target = f"{self.path}/{name}/v={uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        parts = list(partition_by or [])
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(target)
+        return target
+
+    def commit(self, changed: dict[str, str], note: str = "") -> None:
+        """Switch the changed tables to their staged folders in one log line."""
+        tables = self.current()
+        tables.update(changed)
+        try:
+            seq = self.spark.read.schema(_CATALOG_SCHEMA).json(self.log_path).agg(F.max("seq")).collect()[0][0] or 0
+        except Exception:  # first commit
+            seq = 0
+        stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
+        row = self.spark.createDataFrame([(seq + 1, tables, stamp, note)], _CATALOG_SCHEMA)
+        row.coalesce(1).write.mode("append").json(self.log_path)
