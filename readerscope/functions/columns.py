@@ -73,7 +73,7 @@ def seeded_hash(seed: int, *cols: Column | str) -> Column:
 
 def seeded_uniform(seed: int, *cols: Column | str) -> Column:
     """A uniform double in [0, 1) derived from the key columns and ``seed``."""
-    mantissa = F.shiftright(seeded_hash(seed, *cols), 11) & F.lit((1 << 53) - 1)
+    mantissa = F.shiftright(seeded_hash(seed, *cols), 11).bitwiseAND(F.lit((1 << 53) - 1))
     return mantissa.cast("double") / F.lit(float(1 << 53))
 
 

@@ -325,3 +325,33 @@ FEATURE_PREVIEW_COLUMNS = ("user_id", "created_at", "is_new_user", "total_sessio
                            "bounce_rate", "days_since_last_visit", "account_age_days", "has_subscription",
                            "open_rate", "social_engagement_score", "conversion_rate", "avg_transaction_value",
                            "age_score", "persona_label")
+
+
+def subscribed_list(flags=schemas.NEWSLETTER_FLAGS) -> Column:
+    """Pipe-joined names of the set flags in fixed order, null when none is set."""
+    names = [F.when(F.col(f), F.lit(f)) for f in flags]
+    return F.nullif(F.concat_ws("|", *names), F.lit(""))
+
+
+def rederive_newsletter_fields(newsletter: DataFrame, low: float = config.EMAIL_TIER_LOW,
+                               high: float = config.EMAIL_TIER_HIGH) -> DataFrame:
+    """Recompute each email profile's score, tier, newsletter count and subscription list.
+
+    ``matches_stored`` is true when all four equal the stored values (null equal to null).
+    """
+    rate = F.col("open_rate")
+    score = F.when(rate < F.lit(low), 0).when(rate < F.lit(high), 1).when(rate.isNotNull(), 2).cast("smallint")
+    tier = F.when(rate < F.lit(low), "low").when(rate < F.lit(high), "medium").when(rate.isNotNull(), "high")
+    count = sum((F.coalesce(F.col(f), F.lit(False)).cast("int") for f in schemas.ML_NEWSLETTER_FLAGS),
+                F.lit(0)).cast("smallint")
+    listed = subscribed_list()
+    derived = newsletter.select(
+        "record_id", score.alias("d_score"), tier.alias("d_tier"), count.alias("d_count"), listed.alias("d_list"),
+        "email_engagement_score", "engagement_tier", "newsletter_count", "subscribed_newsletters")
+    same = (F.col("d_score").eqNullSafe(F.col("email_engagement_score"))
+            & F.col("d_tier").eqNullSafe(F.col("engagement_tier"))
+            & F.col("d_count").eqNullSafe(F.col("newsletter_count"))
+            & F.col("d_list").eqNullSafe(F.col("subscribed_newsletters")))
+    return derived.select("record_id", F.col("d_score").alias("email_engagement_score"),
+                          F.col("d_tier").alias("engagement_tier"), F.col("d_count").alias("newsletter_count"),
+                          F.col("d_list").alias("subscribed_newsletters"), same.alias("matches_stored"))

@@ -30,27 +30,48 @@ def prepare_export(export: DataFrame, table: str, users: DataFrame | None, **opt
     return split_by_constraints(conformed, table, users, **options)
 
 
-def new_rows(accepted: DataFrame, stored: DataFrame | None, key: str, partition_col: str | None = None) -> DataFrame:
+def partition_sizes(rows: DataFrame, partition_col: str) -> dict:
+    """Row count per partition value (one small aggregate; an export spans few dates)."""
+    return {r[0]: r[1] for r in rows.groupBy(partition_col).agg(F.count(F.lit(1))).collect()}
+
+
+def new_rows(accepted: DataFrame, stored: DataFrame | None, key: str, partition_col: str | None = None,
+             partition_values: list | None = None) -> DataFrame:
     """Accepted rows, one per key, whose key is not stored yet.
 
-    With ``partition_col``, only the stored partitions that the batch touches are
-    read for the anti-join (the batch's distinct partition values are few).
+    With ``partition_col``, only the stored partitions that the batch touches
+    (``partition_values``) are read for the anti-join.
     """
     batch = accepted.dropDuplicates([key])
     if stored is None:
         return batch
     existing = stored.select(key, *([partition_col] if partition_col else []))
     if partition_col:
-        values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        values = partition_values if partition_values is not None else list(partition_sizes(batch, partition_col))
         existing = existing.filter(F.col(partition_col).isin(*values))
         return batch.join(existing, [partition_col, key], "left_anti")
     return batch.join(existing, key, "left_anti")
 
 
-def append_rows(rows: DataFrame, path: str, partition_col: str | None = None) -> int:
-    """Append rows to a Parquet table and return how many were written."""
+def append_rows(rows: DataFrame, path: str, partition_col: str | None = None, sizes: dict | None = None,
+                rows_per_file: int = 5_000_000, key: str | None = None) -> int:
+    """Append rows to a Parquet table and return how many were written.
+
+    For a partitioned append, each partition value is spread over about
+    ``rows / rows_per_file`` writer tasks (a salted repartition), so a busy day
+    neither lands in one task nor scatters small files across every task.
+    """
     obs = Observation("append")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = rows
+    if partition_col and sizes:
+        spread = F.lit(1)
+        for value, n in sizes.items():
+            files = max(1, -(-int(n) // rows_per_file))
+            if files > 1:
+                spread = F.when(F.col(partition_col) == F.lit(value), F.lit(files)).otherwise(spread)
+        salt = F.pmod(F.xxhash64(F.col(key)), spread) if key else F.lit(0)
+        out = out.repartition(F.col(partition_col), salt)
+    observed = out.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)
