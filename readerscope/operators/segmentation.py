@@ -278,10 +278,10 @@ def silhouette_score(assigned: DataFrame, sample_size: int = config.SILHOUETTE_S
     is_own = F.col("cluster_id") == F.col("own_cluster")
     per = j.groupBy("sample_idx").agg(
         F.max(F.when(is_own, F.col("size"))).alias("own_size"),
-        F.max(F.when(is_own, F.col("dist_sum") / (F.col("size") - 1))).alias("a"),
-        F.min(F.when(~is_own, F.col("dist_sum") / F.col("size"))).alias("b"))
+        F.max(F.when(is_own, F.try_divide(F.col("dist_sum"), F.col("size") - 1))).alias("a"),
+        F.min(F.when(~is_own, F.try_divide(F.col("dist_sum"), F.col("size")))).alias("b"))
     s = (F.when((F.col("own_size") <= 1) | F.col("b").isNull(), F.lit(0.0))
-         .otherwise((F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b"))))
+         .otherwise(F.try_divide(F.col("b") - F.col("a"), F.greatest(F.col("a"), F.col("b")))))
     result = per.agg(F.avg(F.coalesce(s, F.lit(0.0))).alias("silhouette"))
     return result.select("silhouette", F.lit(m).cast("bigint").alias("sample_size"))
 
