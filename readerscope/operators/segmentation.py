@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -155,18 +156,19 @@ def _finish(algorithm: str, k: int, seed: int, scaled: DataFrame, centers_raw: l
 
 
 def cluster_kmeans(scaled: DataFrame, k: int = config.DEFAULT_K, seed: int = config.SEED, n_init: int = 3,
-                   max_iter: int = 300) -> ClusterRun:
+                   max_iter: int = 300, exact: bool = True) -> ClusterRun:
     """K-means, best of ``n_init`` seeded starts by total within-cluster squared distance.
 
-    Fits run to a fixed point (tolerance 0), so every centroid is the mean of its
-    members and every user sits with its nearest centroid. Cluster ids run
-    0..k−1 by size descending, ties by smallest member id.
+    With ``exact``, fits run to a fixed point (tolerance 0), so every centroid is
+    the mean of its members and every user sits with its nearest centroid;
+    otherwise MLlib's default tolerance and iteration cap apply (used in sweeps).
+    Cluster ids run 0..k−1 by size descending, ties by smallest member id.
     """
     v = _vectors(scaled)
     best = None
     for i in range(n_init):
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="v", predictionCol="raw",
-                    initMode="k-means||")
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter if exact else 20, tol=0.0 if exact else 1e-4,
+                    featuresCol="v", predictionCol="raw", initMode="k-means||")
         model = km.fit(v)
         cost = float(model.summary.trainingCost)
         if best is None or cost < best[0]:
@@ -332,10 +334,11 @@ def cluster_stability(scaled: DataFrame, k: int = config.DEFAULT_K, seeds: Seque
         rows, "comparison STRING, adjusted_rand_index DOUBLE, threshold DOUBLE, passed BOOLEAN")
 
 
-def fit(algorithm: str, scaled: DataFrame, k: int, seed: int = config.SEED, n_init: int = 3) -> ClusterRun:
+def fit(algorithm: str, scaled: DataFrame, k: int, seed: int = config.SEED, n_init: int = 3,
+        exact: bool = True) -> ClusterRun:
     """Fit one of the supported algorithms."""
     if algorithm == "kmeans":
-        return cluster_kmeans(scaled, k, seed, n_init=n_init)
+        return cluster_kmeans(scaled, k, seed, n_init=n_init, exact=exact)
     if algorithm == "bisecting_kmeans":
         return cluster_bisecting(scaled, k, seed)
     if algorithm == "gmm":
@@ -417,27 +420,31 @@ def interpretability(names: DataFrame, k: int, default: str = config.DEFAULT_PER
 def select_model(scaled: DataFrame, algorithms: Sequence[str] = ("kmeans", "bisecting_kmeans"),
                  k_values: Sequence[int] = config.K_RANGE, seed: int = config.SEED,
                  stability_seeds: Sequence[int] = (42, 43, 44), sample_size: int = config.SILHOUETTE_SAMPLE,
-                 weights: dict = config.SELECTION_WEIGHTS) -> DataFrame:
+                 weights: dict = config.SELECTION_WEIGHTS, parallelism: int = 8) -> DataFrame:
     """Sweep algorithm and k; score = weighted silhouette, interpretability and stability.
 
     One row per run with its parts and total; ``selected`` marks the best run
-    (ties to the smaller k). The scaled matrix is checkpointed once and reused
-    by every fit.
+    (ties to the smaller k). The scaled matrix is checkpointed once and shared by
+    every fit; runs are submitted from ``parallelism`` threads so their Spark jobs
+    share the cluster instead of queueing one after another.
     """
     base = checkpointed(scaled.select("user_id", "scaled"))
-    rows = []
-    for algorithm in algorithms:
-        for k in k_values:
-            run = fit(algorithm, base, k, seed)
-            sil = silhouette_score(run.assignments, sample_size, seed).collect()[0]["silhouette"] or 0.0
-            names = name_personas(cluster_profile(run.assignments))
-            interp = interpretability(names, k)
-            others = [fit(algorithm, base, k, s, n_init=1) for s in stability_seeds if s != seed]
-            aris = [adjusted_rand_index(contingency(run.assignments, o.assignments)) for o in others]
-            stab = float(np.mean(aris)) if aris else 1.0
-            total = (weights["silhouette"] * sil + weights["interpretability"] * interp
-                     + weights["stability"] * stab)
-            rows.append((algorithm, k, float(sil), float(interp), stab, float(total)))
+
+    def evaluate(algorithm: str, k: int) -> tuple:
+        run = fit(algorithm, base, k, seed, n_init=1, exact=False)
+        sil = silhouette_score(run.assignments, sample_size, seed).collect()[0]["silhouette"] or 0.0
+        names = name_personas(cluster_profile(run.assignments))
+        interp = interpretability(names, k)
+        others = [fit(algorithm, base, k, s, n_init=1, exact=False) for s in stability_seeds if s != seed]
+        aris = [adjusted_rand_index(contingency(run.assignments, o.assignments)) for o in others]
+        stab = float(np.mean(aris)) if aris else 1.0
+        total = (weights["silhouette"] * sil + weights["interpretability"] * interp
+                 + weights["stability"] * stab)
+        return (algorithm, k, float(sil), float(interp), stab, float(total))
+
+    combos = [(a, k) for a in algorithms for k in k_values]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(lambda c: evaluate(*c), combos))
     best = max(rows, key=lambda r: (r[5], -r[1]))
     out = [(*r, r is best) for r in rows]
     return scaled.sparkSession.createDataFrame(
