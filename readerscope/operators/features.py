@@ -35,8 +35,12 @@ def resolved_rows(df: DataFrame) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``: delivered copies are identical, so any copy stands for all."""
-    return events.dropDuplicates(["event_id"])
+    """One row per delivered event: copies of an ``event_id`` are identical rows.
+
+    Distinct over the projected columns is a plain hash aggregate (no sort), and
+    its shuffle hashes whole rows, so a hot user or browser is spread evenly.
+    """
+    return events.distinct()
 
 
 _WEB_COLUMNS = ("event_id", "user_id", "session_id", "event_date", "engagement_time_msec", "is_bounce",
@@ -114,13 +118,13 @@ _NEWSLETTER_PASSTHROUGH = ("newsletter_count", "open_rate", "click_through_rate"
                            *schemas.NEWSLETTER_FLAGS)
 
 
-def current_newsletter_profiles(newsletter: DataFrame) -> DataFrame:
+def current_newsletter_profiles(newsletter: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each user's current email profile: latest ``updated_at``, ties to the larger ``record_id``.
 
-    ``max_by`` over a struct keeps this a plain aggregate with a map-side partial
-    step; no sort of a user's profiles is needed.
+    ``max_by`` keeps this one aggregate with a map-side partial step, so a user
+    with many profiles never gathers them in one place; only ``columns`` are read.
     """
-    cols = [c for c in newsletter.columns if c != "user_id"]
+    cols = [c for c in (columns or newsletter.columns) if c != "user_id"]
     best = F.max_by(F.struct(*cols), F.struct("updated_at", "record_id"))
     return (resolved_rows(newsletter).groupBy("user_id").agg(best.alias("p"))
             .select("user_id", *[F.col(f"p.{c}").alias(c) for c in cols]))
@@ -128,13 +132,13 @@ def current_newsletter_profiles(newsletter: DataFrame) -> DataFrame:
 
 def newsletter_features(newsletter: DataFrame) -> DataFrame:
     """Email features passed through unchanged from each user's current profile."""
-    return current_newsletter_profiles(newsletter).select("user_id", *_NEWSLETTER_PASSTHROUGH)
+    return current_newsletter_profiles(newsletter, list(_NEWSLETTER_PASSTHROUGH)).select(
+        "user_id", *_NEWSLETTER_PASSTHROUGH)
 
 
 def social_features(social_events: DataFrame) -> DataFrame:
     """Per-user counts of comments, likes and shares; repeated engagement ids count once."""
-    ev = resolved_rows(social_events.select("engagement_id", "user_id", "event_type"))
-    ev = ev.dropDuplicates(["engagement_id"])
+    ev = distinct_events(resolved_rows(social_events.select("engagement_id", "user_id", "event_type")))
     t = F.col("event_type")
     return ev.groupBy("user_id").agg(
         F.count_if(t == "comment").alias("total_comments"),
@@ -145,9 +149,8 @@ def social_features(social_events: DataFrame) -> DataFrame:
 
 def commerce_features(affiliate_clicks: DataFrame) -> DataFrame:
     """Per-user clicks, conversions, revenue (every non-null amount) and distinct advertisers."""
-    ev = resolved_rows(affiliate_clicks.select("click_id", "user_id", "advertiser_id", "converted",
-                                               "transaction_amount"))
-    ev = ev.dropDuplicates(["click_id"])
+    ev = distinct_events(resolved_rows(affiliate_clicks.select("click_id", "user_id", "advertiser_id", "converted",
+                                                               "transaction_amount")))
     return ev.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_affiliate_clicks"),
         F.count_if(F.col("converted")).alias("total_transactions"),
@@ -177,7 +180,7 @@ def ordinal_score(value: Column, bands: tuple[str, ...]) -> Column:
     return expr.cast("smallint")
 
 
-def cold_start_label(features: DataFrame | None = None) -> Column:
+def cold_start_label() -> Column:
     """Priority-ordered rule label over a feature row; first matching rule wins."""
     expr = F.lit(config.COLD_START_DEFAULT)
     for label, condition in reversed(config.COLD_START_RULES):
@@ -185,6 +188,50 @@ def cold_start_label(features: DataFrame | None = None) -> Column:
     return expr
 
 
+def zero_impute(value: Column, sql_type: str) -> Column:
+    """A missing count or amount becomes 0 (``false`` for booleans), in the declared type."""
+    default = F.lit(False) if sql_type == "boolean" else F.lit(0)
+    return F.coalesce(value, default).cast(sql_type)
+
+
+def visit_recency(last_event_date: Column, as_of: _dt.date | str = config.AS_OF) -> Column:
+    """Days from the last event to ``as_of``; 365 without events (future events make it negative)."""
+    return F.coalesce(F.datediff(_date(as_of), last_event_date), F.lit(config.NO_VISIT_DAYS)).cast("int")
+
+
+def account_tenure(created_at: Column, as_of: _dt.date | str = config.AS_OF) -> Column:
+    """Days from the account's creation date to ``as_of``; 0 if unknown."""
+    return F.coalesce(F.datediff(_date(as_of), F.to_date(created_at)), F.lit(0)).cast("int")
+
+
+def social_score(comments: Column, likes: Column, shares: Column) -> Column:
+    """3 × comments + likes + 2 × shares."""
+    return (comments * 3 + likes + shares * 2).cast("int")
+
+
+def commerce_ratios(clicks: Column, transactions: Column, revenue: Column) -> tuple[Column, Column]:
+    """(conversion rate, average transaction value), 0 when the divisor is 0, rounded half up."""
+    conversion = clamp01(ratio_rounded(transactions, clicks, 4)).cast("decimal(5,4)")
+    cents = (revenue * 100).cast("decimal(38,0)")
+    average = ratio_rounded(cents, transactions * 100, 2).cast("decimal(10,2)")
+    return conversion, average
+
+
+def clip_rate(value: Column) -> Column:
+    """A rate clamped to [0, 1] with null as 0, as ``decimal(5,4)``."""
+    return clamp01(value).cast("decimal(5,4)")
+
+
+def new_user_flag(total_sessions: Column, max_sessions: int = 0) -> Column:
+    """True when the user has at most ``max_sessions`` sessions (0: never had a session)."""
+    return total_sessions <= max_sessions
+
+
+def hash_email(email: Column) -> Column:
+    """The demographic match key: SHA-256 hex of the trimmed, lower-cased address."""
+    return F.sha2(F.lower(F.trim(email)), 256)
+
+
 def assemble_feature_rows(users: DataFrame, web_counts: DataFrame, subscriptions: DataFrame,
                           newsletter: DataFrame, social: DataFrame, commerce: DataFrame,
                           demographics: DataFrame, as_of: _dt.date | str) -> DataFrame:
@@ -198,7 +245,7 @@ def assemble_feature_rows(users: DataFrame, web_counts: DataFrame, subscriptions
               .join(demographics, "user_id", "left"))
 
     def z(name: str, typ: str) -> Column:
-        return F.coalesce(F.col(name), F.lit(0)).cast(typ)
+        return zero_impute(F.col(name), typ)
 
     n = F.coalesce(F.col("n"), F.lit(0))
     s = F.coalesce(F.col("sessions"), F.lit(0))
@@ -210,55 +257,53 @@ def assemble_feature_rows(users: DataFrame, web_counts: DataFrame, subscriptions
     shares = z("total_shares", "int")
     ts = as_of_timestamp(as_of)
     pps = ratio_rounded(n, s, 4).cast("decimal(8,4)")
+    conversion, average = commerce_ratios(clicks, txns, revenue)
     values: dict[str, Column] = {
         "user_id": F.col("user_id"),
         "created_at": ts,
         "updated_at": ts,
-        "is_new_user": s == 0,
+        "is_new_user": new_user_flag(s),
         "total_sessions": s.cast("int"),
         "total_pageviews": n.cast("int"),
         "active_days": z("active_days", "int"),
         "avg_session_duration": ratio_rounded(F.col("engagement_sum"), F.col("engagement_n") * F.lit(1000), 2)
         .cast("decimal(10,2)"),
         "avg_pages_per_session": pps,
-        "bounce_rate": clamp01(ratio_rounded(F.col("bounced"), s, 4)).cast("decimal(5,4)"),
-        "mobile_ratio": clamp01(ratio_rounded(F.col("mobile_n"), n, 4)).cast("decimal(5,4)"),
-        "desktop_ratio": clamp01(ratio_rounded(F.col("desktop_n"), n, 4)).cast("decimal(5,4)"),
+        "bounce_rate": clip_rate(ratio_rounded(F.col("bounced"), s, 4)),
+        "mobile_ratio": clip_rate(ratio_rounded(F.col("mobile_n"), n, 4)),
+        "desktop_ratio": clip_rate(ratio_rounded(F.col("desktop_n"), n, 4)),
         "pageviews_per_session": pps,
-        "days_since_last_visit": F.coalesce(F.datediff(_date(as_of), F.col("last_event_date")),
-                                            F.lit(config.NO_VISIT_DAYS)).cast("int"),
-        "account_age_days": F.coalesce(F.datediff(_date(as_of), F.to_date(F.col("_user_created_at"))),
-                                       F.lit(0)).cast("int"),
+        "days_since_last_visit": visit_recency(F.col("last_event_date"), as_of),
+        "account_age_days": account_tenure(F.col("_user_created_at"), as_of),
     }
     for cat in schemas.AFFINITY_CATEGORIES:
-        values[f"ratio_{cat}"] = clamp01(ratio_rounded(F.col(f"{cat}_n"), n, 4)).cast("decimal(5,4)")
+        values[f"ratio_{cat}"] = clip_rate(ratio_rounded(F.col(f"{cat}_n"), n, 4))
     values.update({
-        "has_subscription": F.coalesce(F.col("has_subscription"), F.lit(False)),
+        "has_subscription": zero_impute(F.col("has_subscription"), "boolean"),
         "subscription_amount": z("subscription_amount", "decimal(10,2)"),
         "total_billing_cycles": z("total_billing_cycles", "int"),
         "days_until_renewal": z("days_until_renewal", "int"),
         "newsletter_count": z("newsletter_count", "smallint"),
-        "open_rate": clamp01(F.col("open_rate")).cast("decimal(5,4)"),
-        "click_through_rate": clamp01(F.col("click_through_rate")).cast("decimal(5,4)"),
+        "open_rate": clip_rate(F.col("open_rate")),
+        "click_through_rate": clip_rate(F.col("click_through_rate")),
         "email_engagement_score": z("email_engagement_score", "smallint"),
     })
     for flag in schemas.NEWSLETTER_FLAGS:
-        values[flag] = F.coalesce(F.col(flag), F.lit(False))
+        values[flag] = zero_impute(F.col(flag), "boolean")
     values.update({
         "total_comments": comments,
         "total_likes_given": likes,
         "total_shares": shares,
-        "social_engagement_score": (comments * 3 + likes + shares * 2).cast("int"),
+        "social_engagement_score": social_score(comments, likes, shares),
         "total_affiliate_clicks": clicks.cast("int"),
         "total_transactions": txns.cast("int"),
         "total_revenue_generated": revenue,
-        "conversion_rate": clamp01(ratio_rounded(txns, clicks, 4)).cast("decimal(5,4)"),
-        "avg_transaction_value": ratio_rounded((revenue * 100).cast("decimal(38,0)"), txns * 100, 2)
-        .cast("decimal(10,2)"),
+        "conversion_rate": conversion,
+        "avg_transaction_value": average,
         "unique_advertisers_clicked": z("unique_advertisers_clicked", "int"),
         "age_score": ordinal_score(F.col("age_range"), schemas.AGE_BANDS),
         "income_score": ordinal_score(F.col("income_range"), schemas.INCOME_BANDS),
-        "has_children": F.coalesce(F.col("has_children"), F.lit(False)),
+        "has_children": zero_impute(F.col("has_children"), "boolean"),
     })
     types = schemas.column_types("feature_store")
     for name in schemas.MODEL_OUTPUTS:
@@ -355,3 +400,20 @@ def rederive_newsletter_fields(newsletter: DataFrame, low: float = config.EMAIL_
     return derived.select("record_id", F.col("d_score").alias("email_engagement_score"),
                           F.col("d_tier").alias("engagement_tier"), F.col("d_count").alias("newsletter_count"),
                           F.col("d_list").alias("subscribed_newsletters"), same.alias("matches_stored"))
+
+
+def sessionize(events: DataFrame, gap: str = "30 minutes", key: str = "user_pseudo_id",
+               ts: str = "event_timestamp") -> DataFrame:
+    """Assign session ids to events that arrive without one: a new session after ``gap`` of inactivity.
+
+    Uses ``session_window`` grouped by the anonymous id; each session id is the
+    id plus the session's start time.
+    """
+    window = F.session_window(F.col(ts), gap)
+    sessions = (events.select(key, ts).groupBy(key, window.alias("w"))
+                .agg(F.min(ts).alias("_start"), F.max(ts).alias("_end")))
+    joined = events.join(sessions, (events[key] == sessions[key]) & (events[ts] >= sessions["_start"])
+                         & (events[ts] <= sessions["_end"]), "left")
+    sid = F.concat_ws("-", sessions[key], F.date_format(sessions["_start"], "yyyyMMddHHmmssSSSSSS"))
+    return joined.select(*[F.coalesce(events["session_id"], sid).alias("session_id") if c == "session_id"
+                           else events[c] for c in events.columns])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerscope import config
-from readerscope.operators.features import distinct_events
+from readerscope.operators.features import distinct_events, hash_email
 from readerscope.operators.sampling import dense_ids
 
 BRIDGE_COLUMNS = ("bridge_id", "user_pseudo_id", "user_id", "first_seen_at", "last_seen_at")
@@ -110,7 +110,14 @@ def resolve_by_email(profiles: DataFrame, users: DataFrame) -> DataFrame:
 
 def user_email_keys(users: DataFrame) -> DataFrame:
     """Each user's demographic match key: SHA-256 hex of the trimmed, lower-cased email."""
-    return users.select("user_id", F.sha2(F.lower(F.trim("email")), 256).alias("email_key"))
+    return users.select("user_id", hash_email(F.col("email")).alias("email_key"))
+
+
+def resolve_by_hashed_email(rows: DataFrame, users: DataFrame, hashed_col: str = "hashed_email",
+                            out_col: str = "resolved_user_id") -> DataFrame:
+    """The user whose email key equals the row's lower-cased hash (smallest id if several), else null."""
+    keys = user_email_keys(users).groupBy("email_key").agg(F.min("user_id").alias(out_col))
+    return rows.join(keys, F.lower(rows[hashed_col]) == keys["email_key"], "left").drop("email_key")
 
 
 def resolve_by_external_id(push: DataFrame, users: DataFrame, out_col: str = "resolved_user_id") -> DataFrame:

@@ -37,12 +37,12 @@ def partition_sizes(rows: DataFrame, partition_col: str) -> dict:
 
 def new_rows(accepted: DataFrame, stored: DataFrame | None, key: str, partition_col: str | None = None,
              partition_values: list | None = None) -> DataFrame:
-    """Accepted rows, one per key, whose key is not stored yet.
+    """Accepted rows, one per key (delivered copies are identical rows), whose key is not stored yet.
 
     With ``partition_col``, only the stored partitions that the batch touches
     (``partition_values``) are read for the anti-join.
     """
-    batch = accepted.dropDuplicates([key])
+    batch = accepted.distinct()
     if stored is None:
         return batch
     existing = stored.select(key, *([partition_col] if partition_col else []))
@@ -99,6 +99,37 @@ DEMOGRAPHIC_ATTRIBUTES = ("age_range", "gender", "income_range", "has_children",
                           "address_state", "address_zip")
 
 
+def confidence_gate(df: DataFrame, min_confidence: str = config.MIN_MATCH_CONFIDENCE) -> DataFrame:
+    """Mark matches below ``min_confidence`` as excluded and blank their eight attributes."""
+    excluded = F.col("match_confidence") < F.lit(min_confidence).cast("decimal(4,3)")
+    types = schemas.column_types("demographics")
+    cols = []
+    for c in df.columns:
+        if c == "excluded":
+            cols.append(excluded.alias(c))
+        elif c in DEMOGRAPHIC_ATTRIBUTES:
+            cols.append(F.when(excluded, F.lit(None).cast(types[c])).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
+
+
+def incremental_merge(stored: DataFrame, delta: DataFrame, key: str, version: list[str]) -> DataFrame:
+    """State-table load: each key keeps its row with the highest ``version`` across stored and new rows.
+
+    One aggregate with a map-side partial step; replaying the same delta changes nothing.
+    """
+    cols = [c for c in stored.columns if c != key]
+    both = stored.select(key, *cols).unionByName(delta.select(key, *cols))
+    best = F.max_by(F.struct(*cols), F.struct(*version))
+    return both.groupBy(key).agg(best.alias("r")).select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Duplicate elimination over all columns or the given ones."""
+    return df.dropDuplicates(columns) if columns else df.distinct()
+
+
 def refresh_demographics(match_file: DataFrame, users: DataFrame,
                          min_confidence: str = config.MIN_MATCH_CONFIDENCE) -> tuple[DataFrame, DataFrame]:
     """The monthly match file, gated by confidence and resolved to users, one row per user at most.

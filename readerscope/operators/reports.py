@@ -294,7 +294,7 @@ def top_events(web_events: DataFrame, n: int = 10) -> DataFrame:
     return top_k(g, [F.desc("event_count"), F.asc("event_name")], n)
 
 
-def approx_event_reach(web_events: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_event_reach(web_events: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
     """Daily reach per (event date, page category) with approximate distinct counts.
 
     HyperLogLog++ sketches (``approx_count_distinct``) keep memory per group fixed

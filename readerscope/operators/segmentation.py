@@ -180,13 +180,21 @@ def cluster_kmeans(scaled: DataFrame, k: int = config.DEFAULT_K, seed: int = con
 
 
 def cluster_bisecting(scaled: DataFrame, k: int = config.DEFAULT_K, seed: int = config.SEED,
-                      max_iter: int = 50) -> ClusterRun:
+                      max_iter: int = 20) -> ClusterRun:
     """Bisecting k-means (divisive; it may return fewer than ``k`` clusters)."""
     v = _vectors(scaled)
     model = BisectingKMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="v", predictionCol="raw").fit(v)
-    raw = model.transform(v).select("user_id", "raw")
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    return _finish("bisecting_kmeans", k, seed, scaled, centers, raw, float(model.summary.trainingCost))
+    pred = model.transform(v).select("user_id", "scaled", "raw")
+    raw_centers = [list(map(float, c)) for c in model.clusterCenters()]
+    mapping = _size_order(pred, "raw")
+    centers = [None] * len(mapping)
+    for raw, new in mapping.items():
+        centers[new] = raw_centers[raw]
+    own = F.lit(None).cast("double")
+    for raw in mapping:
+        own = F.when(F.col("raw") == raw, euclidean(F.col("scaled"), raw_centers[raw])).otherwise(own)
+    out = pred.select("user_id", "scaled", _relabel(F.col("raw"), mapping).alias("cluster_id"), own.alias("distance"))
+    return ClusterRun("bisecting_kmeans", k, seed, out, centers, float(model.summary.trainingCost))
 
 
 def cluster_gmm(scaled: DataFrame, k: int = config.DEFAULT_K, seed: int = config.SEED, components: int = 10,
