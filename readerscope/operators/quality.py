@@ -321,9 +321,9 @@ def feature_means(features: DataFrame, names: Iterable[str] = schemas.MODEL_FEAT
     types = dict(features.dtypes)
 
     def num(c: str) -> Column:
-        return F.col(c).cast("int") if types[c] == "boolean" else F.col(c)
+        return F.col(c).cast("int").cast("double") if types[c] == "boolean" else F.col(c).cast("double")
 
-    wide = features.agg(*[F.avg(num(c)).cast("double").alias(c) for c in names])
+    wide = features.agg(*[F.avg(num(c)).alias(c) for c in names])
     return wide.unpivot([], names, "feature", alias)
 
 

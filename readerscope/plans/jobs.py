@@ -98,8 +98,7 @@ def feature_store_as_of(spark: SparkSession, root: str, as_of=PREVIOUS_BUILD_AS_
     """Point-in-time build as of an earlier day, written as that day's snapshot."""
     built = fe.feature_store_as_of(as_of=as_of, **_sources(Tables(spark, root)))
     table = SnapshotTable(spark, f"{new_workspace(spark, 'feature_store_as_of')}/feature_store")
-    table.publish(built, note=f"as_of={as_of}")
-    return table.read().select(*fe.FEATURE_PREVIEW_COLUMNS)
+    return table.publish(built, note=f"as_of={as_of}").read().select(*fe.FEATURE_PREVIEW_COLUMNS)
 
 
 # Reports ---------------------------------------------------------------------------------------

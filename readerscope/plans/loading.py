@@ -65,9 +65,7 @@ def refresh_newsletter(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "refresh_newsletter")
     table, rejected = ld.refresh_newsletter(t.newsletter, t.users)
     ld.quarantine(rejected, f"{ws}/quarantine/newsletter", "record_id")
-    snap = SnapshotTable(spark, f"{ws}/newsletter")
-    snap.publish(table)
-    return snap.read()
+    return SnapshotTable(spark, f"{ws}/newsletter").publish(table).read()
 
 
 def refresh_demographics(spark: SparkSession, root: str) -> DataFrame:
@@ -76,16 +74,13 @@ def refresh_demographics(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "refresh_demographics")
     table, rejected = ld.refresh_demographics(t.demographics, t.users)
     ld.quarantine(rejected, f"{ws}/quarantine/demographics", "demo_id")
-    snap = SnapshotTable(spark, f"{ws}/demographics")
-    snap.publish(table)
-    return snap.read()
+    return SnapshotTable(spark, f"{ws}/demographics").publish(table).read()
 
 
 def merge_subscription_updates(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     snap = SnapshotTable(spark, f"{new_workspace(spark, 'subscriptions')}/subscriptions")
-    snap.publish(ld.merge_subscription_updates(t.subscriptions, t.subscription_updates))
-    return snap.read()
+    return snap.publish(ld.merge_subscription_updates(t.subscriptions, t.subscription_updates)).read()
 
 
 def ingest_push_subscribers(spark: SparkSession, root: str) -> DataFrame:
@@ -94,16 +89,13 @@ def ingest_push_subscribers(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "push_subscribers")
     table, rejected = ld.upsert_push_subscribers(t.push_subscribers, t.users, None)
     ld.quarantine(rejected, f"{ws}/quarantine/push_subscribers", "subscriber_id")
-    snap = SnapshotTable(spark, f"{ws}/push_subscribers")
-    snap.publish(table)
-    return snap.read()
+    return SnapshotTable(spark, f"{ws}/push_subscribers").publish(table).read()
 
 
 def build_identity_bridge(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     snap = SnapshotTable(spark, f"{new_workspace(spark, 'identity_bridge')}/identity_bridge")
-    snap.publish(idn.build_identity_bridge(t.identity_bridge, t.web_events))
-    return snap.read()
+    return snap.publish(idn.build_identity_bridge(t.identity_bridge, t.web_events)).read()
 
 
 def stitch_web_events(spark: SparkSession, root: str) -> DataFrame:
@@ -141,12 +133,12 @@ def upsert_feature_store(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     update = current_features(spark, root).drop(*schemas.MODEL_OUTPUTS)
     snap = SnapshotTable(spark, f"{new_workspace(spark, 'upsert')}/feature_store")
-    snap.publish(t.feature_store, note="stored")
-    snap.publish(ld.upsert_features(snap.read(), update), note="upsert")
+    stored = snap.publish(t.feature_store, note="stored").read()
+    merged = snap.publish(ld.upsert_features(stored, update), note="upsert")
     cols = ["user_id", "updated_at", "total_sessions", "total_pageviews", "days_since_last_visit",
             "has_subscription", "open_rate", "social_engagement_score", "conversion_rate", "age_score",
             "persona_label", "cluster_id", "last_updated", "churn_propensity_score"]
-    return snap.read().select(*cols)
+    return merged.read().select(*cols)
 
 
 def delete_users(spark: SparkSession, root: str) -> DataFrame:

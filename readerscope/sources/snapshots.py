@@ -110,11 +110,11 @@ class SnapshotTable:
         log_row.coalesce(1).write.mode("append").json(self.log_path)
 
     def publish(self, df: DataFrame, partition_by: Iterable[str] | None = None, note: str = "",
-                max_records_per_file: int | None = None) -> int:
-        """Write ``df`` as a new version and switch readers to it. Returns its row count."""
+                max_records_per_file: int | None = None) -> "StagedVersion":
+        """Write ``df`` as a new version and switch readers to it; returns the written version."""
         staged = self.stage(df, partition_by, max_records_per_file)
         self.commit(staged, note)
-        return staged.rows
+        return staged
 
 
 class StagedVersion:
