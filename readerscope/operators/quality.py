@@ -90,21 +90,40 @@ def gate_passed(checks_with_gate: DataFrame) -> bool:
     return bool(row and row[0]["passed"])
 
 
-def validate_feature_store(features: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def validate_feature_store(features: DataFrame, tables: dict[str, DataFrame],
+                           minimum: float = config.MIN_FEATURE_COVERAGE,
+                           targets: Iterable[tuple[str, float]] = config.SOURCE_COVERAGE_TARGETS,
+                           tolerance: float = config.SOURCE_COVERAGE_TOLERANCE) -> DataFrame:
     """Row count, per-feature coverage and per-source coverage; a ``gate`` row passes only if all do.
 
     ``tables`` holds users and the coverage sources; the checked feature table
-    stands in for ``feature_store``. Every check runs even after a failure.
+    stands in for ``feature_store``. Every raw count comes from one job (a union
+    of one-row aggregates), and every check is evaluated even after a failure.
     """
-    users_rows = tables["users"].count()
+    spark = features.sparkSession
     sources = dict(tables)
     sources["feature_store"] = features
-    checks = _union([
-        check_row_count(features, users_rows),
-        check_feature_nulls(features),
-        check_source_coverage(sources, users_rows),
-    ])
-    return quality_gate(checks, numeric=True)
+    names = list(schemas.MODEL_FEATURES)
+    metric_rows = features.agg(*[F.count(c).alias(c) for c in names]).unpivot([], names, "metric", "value")
+    metric_rows = metric_rows.select(F.concat(F.lit("nonnull:"), "metric").alias("metric"),
+                                     F.col("value").cast("bigint").alias("value"))
+    for name in ["users"] + [n for n, _ in targets]:
+        metric_rows = metric_rows.unionByName(
+            sources[name].agg(F.count(F.lit(1)).alias("value")).select(F.lit(f"rows:{name}").alias("metric"),
+                                                                        "value"))
+    metrics = {r["metric"]: r["value"] for r in metric_rows.collect()}
+    users_rows = metrics["rows:users"]
+    feature_rows = metrics["rows:feature_store"]
+    rows = [("row_count", "feature_store", float(feature_rows), float(users_rows), feature_rows == users_rows)]
+    for name in names:
+        observed = metrics[f"nonnull:{name}"] / max(feature_rows, 1)
+        rows.append(("feature_nulls", name, observed, minimum, observed >= minimum))
+    for name, target in targets:
+        observed = metrics[f"rows:{name}"] / users_rows if users_rows else None
+        ok = observed is not None and abs(observed - target) <= tolerance + 1e-12
+        rows.append(("source_coverage", name, observed, float(target), ok))
+    rows.append(("gate", "all", None, None, all(r[4] for r in rows)))
+    return spark.createDataFrame(rows, CHECK_SCHEMA_NUMERIC)
 
 
 def check_null_keys(tables: dict[str, DataFrame]) -> DataFrame:

@@ -241,9 +241,13 @@ def silhouette_score(assigned: DataFrame, sample_size: int = config.SILHOUETTE_S
     m = min(n, sample_size)
     if m == 0:
         return spark.createDataFrame([(None, 0)], "silhouette DOUBLE, sample_size BIGINT")
-    picked = (hash_rank(base, ["user_id"], seed).filter(F.col("_rank") < m)
-              .select(F.col("_rank").cast("int").alias("sample_idx"), "cluster_id", "scaled")
-              .orderBy("sample_idx").collect())
+    if m == n:
+        picked = [{"sample_idx": i, "cluster_id": r["cluster_id"], "scaled": r["scaled"]}
+                  for i, r in enumerate(base.select("cluster_id", "scaled").collect())]
+    else:
+        picked = (hash_rank(base, ["user_id"], seed).filter(F.col("_rank") < m)
+                  .select(F.col("_rank").cast("int").alias("sample_idx"), "cluster_id", "scaled")
+                  .orderBy("sample_idx").collect())
     vectors = np.array([r["scaled"] for r in picked], dtype=np.float64)
     own = spark.createDataFrame([(r["sample_idx"], r["cluster_id"]) for r in picked],
                                 "sample_idx INT, own_cluster INT")

@@ -7,6 +7,8 @@ or replace the table as a new snapshot, or are merged.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from readerscope import config, schemas
 from readerscope.operators import features as fe
 from readerscope.operators import identity as idn
 from readerscope.operators import loads as ld
+from readerscope.operators import quality as qa
 from readerscope.operators import sampling as sm
 from readerscope.plans.jobs import current_features, publish_feature_table
-from readerscope.sources import SnapshotCatalog, SnapshotTable, Tables, new_workspace
+from readerscope.sources import SnapshotCatalog, SnapshotTable, Tables, conform_schema, new_workspace
 
 
 def _read_table(spark: SparkSession, path: str, table: str) -> DataFrame | None:
@@ -30,12 +33,16 @@ def ingest_export(spark: SparkSession, export: DataFrame, users: DataFrame, tabl
                   quarantine_path: str, partition_col: str | None = None) -> int:
     """One idempotent append: conform, quarantine rejects, skip stored keys, append the rest."""
     key = schemas.PRIMARY_KEYS[table]
-    accepted, rejected = ld.prepare_export(export, table, users)
-    ld.quarantine(rejected, quarantine_path, key)
-    sizes = ld.partition_sizes(accepted, partition_col) if partition_col else None
-    rows = ld.new_rows(accepted, _read_table(spark, target, table), key, partition_col,
-                       list(sizes) if sizes is not None else None)
-    return ld.append_rows(rows, target, partition_col, sizes, key=key)
+    marked = qa.constraint_reasons(conform_schema(export, table), table, users).persist()
+    try:
+        accepted = marked.filter(F.size("reasons") == 0).drop("reasons")
+        ld.quarantine(marked.filter(F.size("reasons") > 0), quarantine_path, key)
+        sizes = ld.partition_sizes(accepted, partition_col) if partition_col else None
+        rows = ld.new_rows(accepted, _read_table(spark, target, table), key, partition_col,
+                           list(sizes) if sizes is not None else None)
+        return ld.append_rows(rows, target, partition_col, sizes, key=key)
+    finally:
+        marked.unpersist()
 
 
 def _ingest_job(spark: SparkSession, root: str, table: str, partition_col: str | None) -> DataFrame:
@@ -148,7 +155,9 @@ def delete_users(spark: SparkSession, root: str) -> DataFrame:
     request = t.users.filter(~F.col("is_registered")).select("user_id")
     rewritten, summary = ld.delete_requested(tables, request)
     catalog = SnapshotCatalog(spark, f"{new_workspace(spark, 'deletion')}/catalog")
-    staged = {name: catalog.stage(name, df) for name, df in rewritten.items()}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        paths = list(pool.map(lambda item: catalog.stage(item[0], item[1]), rewritten.items()))
+    staged = dict(zip(rewritten, paths))
     counts = summary.collect()
     catalog.commit(staged, note="delete unregistered users")
     return spark.createDataFrame([tuple(r) for r in counts], summary.schema).select(

@@ -17,7 +17,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _LOG_SCHEMA = "version STRING, seq BIGINT, path STRING, rows BIGINT, published_at STRING, note STRING"
@@ -92,15 +92,15 @@ class SnapshotTable:
         seq = (entry["seq"] + 1) if entry is not None else 1
         version = f"{seq:08d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/v={version}"
-        writer = df.write.mode("errorifexists")
+        obs = Observation(f"stage-{version}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         parts = list(partition_by or [])
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(target)
-        rows = self.spark.read.parquet(target).count()
-        return StagedVersion(self, version, seq, target, rows)
+        return StagedVersion(self, version, seq, target, int(obs.get.get("rows", 0)))
 
     def commit(self, staged: "StagedVersion", note: str = "") -> None:
         """Make a staged version the current one (one appended log line)."""
