@@ -23,17 +23,22 @@ def _idiv(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def ratio_rounded(numer: Column | str, denom: Column | str, scale: int, zero: float | int | None = 0) -> Column:
+def ratio_rounded(numer: Column | str, denom: Column | str, scale: int, zero: float | int | None = 0,
+                  signed: bool = True) -> Column:
     """``numer / denom`` rounded half away from zero to ``scale`` decimals, as ``decimal(38, scale)``.
 
     Both inputs are integral (counts, sums of cents). A zero or null denominator
-    gives ``zero`` (``None`` keeps it null).
+    gives ``zero`` (``None`` keeps it null). With ``signed=False`` the inputs are
+    known to be non-negative (counts), which keeps the generated code smaller.
     """
     n = _col(numer).cast(_WIDE)
     d = _col(denom).cast(_WIDE)
-    q = _idiv(F.abs(n) * F.lit(2 * 10**scale) + F.abs(d), F.abs(d) * F.lit(2))
-    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    value = (signed.cast(_WIDE) / F.lit(10**scale)).cast(f"decimal(38,{scale})")
+    if signed:
+        q = _idiv(F.abs(n) * F.lit(2 * 10**scale) + F.abs(d), F.abs(d) * F.lit(2))
+        q = F.when((n < 0) != (d < 0), -q).otherwise(q)
+    else:
+        q = _idiv(n * F.lit(2 * 10**scale) + d, d * F.lit(2))
+    value = (q.cast(_WIDE) / F.lit(10**scale)).cast(f"decimal(38,{scale})")
     fallback = F.lit(None).cast(f"decimal(38,{scale})") if zero is None else F.lit(zero).cast(f"decimal(38,{scale})")
     return F.when(d.isNull() | (d == 0), fallback).otherwise(value)
 

@@ -211,7 +211,7 @@ def social_score(comments: Column, likes: Column, shares: Column) -> Column:
 
 def commerce_ratios(clicks: Column, transactions: Column, revenue: Column) -> tuple[Column, Column]:
     """(conversion rate, average transaction value), 0 when the divisor is 0, rounded half up."""
-    conversion = clamp01(ratio_rounded(transactions, clicks, 4)).cast("decimal(5,4)")
+    conversion = clamp01(ratio_rounded(transactions, clicks, 4, signed=False)).cast("decimal(5,4)")
     cents = (revenue * 100).cast("decimal(38,0)")
     average = ratio_rounded(cents, transactions * 100, 2).cast("decimal(10,2)")
     return conversion, average
@@ -256,7 +256,7 @@ def assemble_feature_rows(users: DataFrame, web_counts: DataFrame, subscriptions
     likes = z("total_likes_given", "int")
     shares = z("total_shares", "int")
     ts = as_of_timestamp(as_of)
-    pps = ratio_rounded(n, s, 4).cast("decimal(8,4)")
+    pps = ratio_rounded(n, s, 4, signed=False).cast("decimal(8,4)")
     conversion, average = commerce_ratios(clicks, txns, revenue)
     values: dict[str, Column] = {
         "user_id": F.col("user_id"),
@@ -269,15 +269,15 @@ def assemble_feature_rows(users: DataFrame, web_counts: DataFrame, subscriptions
         "avg_session_duration": ratio_rounded(F.col("engagement_sum"), F.col("engagement_n") * F.lit(1000), 2)
         .cast("decimal(10,2)"),
         "avg_pages_per_session": pps,
-        "bounce_rate": clip_rate(ratio_rounded(F.col("bounced"), s, 4)),
-        "mobile_ratio": clip_rate(ratio_rounded(F.col("mobile_n"), n, 4)),
-        "desktop_ratio": clip_rate(ratio_rounded(F.col("desktop_n"), n, 4)),
+        "bounce_rate": clip_rate(ratio_rounded(F.col("bounced"), s, 4, signed=False)),
+        "mobile_ratio": clip_rate(ratio_rounded(F.col("mobile_n"), n, 4, signed=False)),
+        "desktop_ratio": clip_rate(ratio_rounded(F.col("desktop_n"), n, 4, signed=False)),
         "pageviews_per_session": pps,
         "days_since_last_visit": visit_recency(F.col("last_event_date"), as_of),
         "account_age_days": account_tenure(F.col("_user_created_at"), as_of),
     }
     for cat in schemas.AFFINITY_CATEGORIES:
-        values[f"ratio_{cat}"] = clip_rate(ratio_rounded(F.col(f"{cat}_n"), n, 4))
+        values[f"ratio_{cat}"] = clip_rate(ratio_rounded(F.col(f"{cat}_n"), n, 4, signed=False))
     values.update({
         "has_subscription": zero_impute(F.col("has_subscription"), "boolean"),
         "subscription_amount": z("subscription_amount", "decimal(10,2)"),
