@@ -341,3 +341,41 @@ def orphan_report(users: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         rows = tables[name].select("user_id").join(known, "user_id", "left_anti")
         frames.append((name, rows.agg(F.count(F.lit(1)).alias("orphan_rows"))))
     return union_labelled(frames, "source")
+
+
+def weekly_active_readers(web_events: DataFrame) -> DataFrame:
+    """Signed-in users and anonymous visitors per week (weeks start on Monday).
+
+    A signed-in user is new in the week of their first signed-in event and
+    returning in later weeks. Distinct counts are exact; each (week, user) pair
+    is first reduced to one row, so a heavy user never weighs more than one row.
+    """
+    week = F.date_trunc("week", F.col("event_date")).cast("date")
+    ev = web_events.select(week.alias("week_start"), "user_id", "user_pseudo_id")
+    first = (ev.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+             .agg(F.min("week_start").alias("first_week")))
+    user_weeks = (ev.filter(F.col("user_id").isNotNull()).select("week_start", "user_id").distinct()
+                  .join(first, "user_id")
+                  .groupBy("week_start").agg(F.count(F.lit(1)).alias("signed_in_users"),
+                                             F.count_if(F.col("week_start") == F.col("first_week"))
+                                             .alias("new_users")))
+    visitors = ev.groupBy("week_start").agg(F.countDistinct("user_pseudo_id").alias("visitors"))
+    out = visitors.join(user_weeks, "week_start", "left")
+    return out.select(
+        "week_start", "visitors",
+        F.coalesce("signed_in_users", F.lit(0)).alias("signed_in_users"),
+        F.coalesce("new_users", F.lit(0)).alias("new_users"),
+        (F.coalesce("signed_in_users", F.lit(0)) - F.coalesce("new_users", F.lit(0))).alias("returning_users"),
+    ).orderBy("week_start")
+
+
+def persona_transitions(previous: DataFrame, current: DataFrame, previous_label: Column | None = None,
+                        current_label: Column | None = None) -> DataFrame:
+    """Users per (previous persona, current persona) pair, over users labelled in both runs."""
+    prev = previous.select("user_id", (previous_label if previous_label is not None else F.col("persona_label"))
+                           .alias("previous_label"))
+    cur = current.select("user_id", (current_label if current_label is not None else F.col("persona_label"))
+                         .alias("current_label"))
+    j = prev.join(cur, "user_id").filter(F.col("previous_label").isNotNull() & F.col("current_label").isNotNull())
+    return (j.groupBy("previous_label", "current_label").agg(F.count(F.lit(1)).alias("users"))
+            .orderBy("previous_label", F.desc("users"), "current_label"))

@@ -283,3 +283,14 @@ def persona_drift(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_")]
 
+
+
+def weekly_active_readers(spark: SparkSession, root: str) -> DataFrame:
+    return rp.weekly_active_readers(Tables(spark, root).web_events)
+
+
+def persona_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored labels against this week's labels (cold-start rules until clustering has run)."""
+    t = Tables(spark, root)
+    return rp.persona_transitions(t.feature_store, current_features(spark, root),
+                                  current_label=fe.cold_start_label())

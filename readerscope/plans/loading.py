@@ -19,14 +19,13 @@ from readerscope.operators import loads as ld
 from readerscope.operators import quality as qa
 from readerscope.operators import sampling as sm
 from readerscope.plans.jobs import current_features, publish_feature_table
-from readerscope.sources import SnapshotCatalog, SnapshotTable, Tables, conform_schema, new_workspace
+from readerscope.sources import SnapshotCatalog, SnapshotTable, Tables, conform_schema, new_workspace, path_exists
 
 
 def _read_table(spark: SparkSession, path: str, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schemas.SCHEMAS[table]).parquet(path).select(*schemas.columns(table))
-    except Exception:  # nothing appended yet
+    if not path_exists(spark, path):
         return None
+    return spark.read.schema(schemas.SCHEMAS[table]).parquet(path).select(*schemas.columns(table))
 
 
 def ingest_export(spark: SparkSession, export: DataFrame, users: DataFrame, table: str, target: str,

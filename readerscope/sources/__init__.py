@@ -1,6 +1,13 @@
 """Reading source tables and writing snapshot tables."""
 
-from readerscope.sources.snapshots import SnapshotCatalog, SnapshotTable, checkpointed, new_workspace, shared_dir
+from readerscope.sources.snapshots import (
+    SnapshotCatalog,
+    SnapshotTable,
+    checkpointed,
+    new_workspace,
+    path_exists,
+    shared_dir,
+)
 from readerscope.sources.tables import Tables, conform_schema, scan_table, table_path
 
 __all__ = [
@@ -10,6 +17,7 @@ __all__ = [
     "checkpointed",
     "conform_schema",
     "new_workspace",
+    "path_exists",
     "scan_table",
     "shared_dir",
     "table_path",

@@ -49,6 +49,12 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/readerscope/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's Hadoop file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
 class SnapshotTable:
     """A versioned table at ``path``."""
 
@@ -61,10 +67,9 @@ class SnapshotTable:
         return f"{self.path}/_log"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-        except Exception:  # no version published yet
+        if not path_exists(self.spark, self.log_path):
             return None
+        return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
 
     def current_entry(self):
         log = self._log()
@@ -157,11 +162,10 @@ class SnapshotCatalog:
         return f"{self.path}/_catalog"
 
     def current(self) -> dict[str, str]:
-        try:
-            log = self.spark.read.schema(_CATALOG_SCHEMA).json(self.log_path)
-            rows = log.orderBy(F.desc("seq")).limit(1).collect()
-        except Exception:  # nothing committed yet
+        if not path_exists(self.spark, self.log_path):
             return {}
+        log = self.spark.read.schema(_CATALOG_SCHEMA).json(self.log_path)
+        rows = log.orderBy(F.desc("seq")).limit(1).collect()
         return dict(rows[0]["tables"]) if rows else {}
 
     def read(self, name: str) -> DataFrame:
@@ -181,10 +185,9 @@ class SnapshotCatalog:
         """Switch the changed tables to their staged folders in one log line."""
         tables = self.current()
         tables.update(changed)
-        try:
+        seq = 0
+        if path_exists(self.spark, self.log_path):
             seq = self.spark.read.schema(_CATALOG_SCHEMA).json(self.log_path).agg(F.max("seq")).collect()[0][0] or 0
-        except Exception:  # first commit
-            seq = 0
         stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
         row = self.spark.createDataFrame([(seq + 1, tables, stamp, note)], _CATALOG_SCHEMA)
         row.coalesce(1).write.mode("append").json(self.log_path)

@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from readerscope import config, schemas
 from readerscope.operators import identity as idn
 from readerscope.operators import loads as ld
-from readerscope.sources import SnapshotTable
+from readerscope.sources import SnapshotTable, path_exists
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schemas.SCHEMAS[table]).parquet(path).select(*schemas.columns(table))
-    except Exception:  # nothing written yet
+    if not path_exists(spark, path):
         return None
+    return spark.read.schema(schemas.SCHEMAS[table]).parquet(path).select(*schemas.columns(table))
 
 
 def _run(writer, available_now: bool, processing_time: str | None):
@@ -53,14 +52,17 @@ def stream_web_events(spark: SparkSession, landing: str, users: DataFrame, out:
 
     def sink(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        batch.filter(late).write.mode("overwrite").parquet(f"{backfill}/batch={epoch}")
-        accepted, rejected = ld.prepare_export(batch.filter(~late), "web_events", users)
-        rejected.write.mode("overwrite").parquet(f"{rejects}/batch={epoch}")
-        sizes = ld.partition_sizes(accepted, "event_date")
-        if sizes:
-            rows = ld.new_rows(accepted, _read(spark, target, "web_events"), "event_id", "event_date", list(sizes))
-            ld.append_rows(rows, target, "event_date", sizes, key="event_id")
-        batch.unpersist()
+        try:
+            batch.filter(late).write.mode("overwrite").parquet(f"{backfill}/batch={epoch}")
+            accepted, rejected = ld.prepare_export(batch.filter(~late), "web_events", users)
+            rejected.write.mode("overwrite").parquet(f"{rejects}/batch={epoch}")
+            sizes = ld.partition_sizes(accepted, "event_date")
+            if sizes:
+                stored = _read(spark, target, "web_events")
+                rows = ld.new_rows(accepted, stored, "event_id", "event_date", list(sizes))
+                ld.append_rows(rows, target, "event_date", sizes, key="event_id")
+        finally:
+            batch.unpersist()
 
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     _run(writer, available_now, processing_time)
