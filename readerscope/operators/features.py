@@ -47,27 +47,57 @@ _WEB_COLUMNS = ("event_id", "user_id", "session_id", "event_date", "engagement_t
                 "device_category", "page_category")
 
 
+def _category_code(value: Column, categories: tuple[str, ...]) -> Column:
+    """1-based position of ``value`` in ``categories`` (exact match), else 0, as a tinyint."""
+    expr = F.lit(0)
+    for i, c in reversed(list(enumerate(categories))):
+        expr = F.when(value == c, F.lit(i + 1)).otherwise(expr)
+    return expr.cast("tinyint")
+
+
 def web_activity_counts(events: DataFrame) -> DataFrame:
     """Integer building blocks of the web features, one row per signed-in user.
 
     ``n`` rows, ``sessions`` distinct non-null sessions, ``bounced`` distinct sessions
     with a bounce event, ``active_days``, the engagement sum and count, device and
     category counts and the last event date.
+
+    One shuffle by (user, session) co-locates each session's events, so the copy
+    removal and a per-(session, day) partial aggregate run without moving data
+    again; events without a session are placed by their own id, so a hot user's
+    session-less events still spread. Device and page category travel as small
+    codes, and the distinct counts run over session rows instead of event rows.
     """
-    ev = distinct_events(resolved_rows(events.select(*_WEB_COLUMNS)))
-    aggs = [
+    cats = schemas.AFFINITY_CATEGORIES
+    ev = resolved_rows(events.select(*_WEB_COLUMNS)).select(
+        "user_id", "event_id", "session_id", "event_date", "engagement_time_msec", "is_bounce",
+        _category_code(F.col("device_category"), ("mobile", "desktop")).alias("device"),
+        _category_code(F.col("page_category"), cats).alias("page"),
+        F.xxhash64(F.coalesce(F.col("session_id"), F.col("event_id"))).alias("_sk"))
+    ev = distinct_events(ev.repartition("user_id", "_sk"))
+    per_day = ev.groupBy("user_id", "_sk", "session_id", "event_date").agg(
         F.count(F.lit(1)).alias("n"),
-        F.countDistinct("session_id").alias("sessions"),
-        F.countDistinct("event_date").alias("active_days"),
-        F.countDistinct(F.when(F.col("is_bounce"), F.col("session_id"))).alias("bounced"),
+        F.bool_or("is_bounce").alias("bounce_any"),
         F.sum("engagement_time_msec").alias("engagement_sum"),
         F.count("engagement_time_msec").alias("engagement_n"),
-        F.count_if(F.col("device_category") == "mobile").alias("mobile_n"),
-        F.count_if(F.col("device_category") == "desktop").alias("desktop_n"),
+        F.count_if(F.col("device") == 1).alias("mobile_n"),
+        F.count_if(F.col("device") == 2).alias("desktop_n"),
+        *[F.count_if(F.col("page") == i + 1).alias(f"{c}_n") for i, c in enumerate(cats)],
+    )
+    session = F.col("session_id")
+    aggs = [
+        F.sum("n").alias("n"),
+        F.countDistinct(session).alias("sessions"),
+        F.countDistinct("event_date").alias("active_days"),
+        F.countDistinct(F.when(F.col("bounce_any"), session)).alias("bounced"),
+        F.sum("engagement_sum").alias("engagement_sum"),
+        F.sum("engagement_n").alias("engagement_n"),
+        F.sum("mobile_n").alias("mobile_n"),
+        F.sum("desktop_n").alias("desktop_n"),
+        *[F.sum(f"{c}_n").alias(f"{c}_n") for c in cats],
+        F.max("event_date").alias("last_event_date"),
     ]
-    aggs += [F.count_if(F.col("page_category") == c).alias(f"{c}_n") for c in schemas.AFFINITY_CATEGORIES]
-    aggs.append(F.max("event_date").alias("last_event_date"))
-    return ev.groupBy("user_id").agg(*aggs)
+    return per_day.groupBy("user_id").agg(*aggs)
 
 
 def _safe_div(a: Column, b: Column) -> Column:

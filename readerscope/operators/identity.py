@@ -83,10 +83,11 @@ def session_summary(web_events: DataFrame, bounce_msec: int = 10_000) -> DataFra
 
     A session bounced when it holds exactly one event and that event was engaged
     for less than ``bounce_msec``; the exported ``is_bounce`` flags are not used.
+    One shuffle by session serves both the copy removal and the aggregate.
     """
-    ev = distinct_events(web_events.select("event_id", "user_pseudo_id", "session_id", "user_id",
-                                           "event_timestamp", "engagement_time_msec"))
-    ev = ev.filter(F.col("session_id").isNotNull())
+    ev = web_events.select("event_id", "user_pseudo_id", "session_id", "user_id", "event_timestamp",
+                           "engagement_time_msec").filter(F.col("session_id").isNotNull())
+    ev = distinct_events(ev.repartition("user_pseudo_id", "session_id"))
     g = ev.groupBy("user_pseudo_id", "session_id").agg(
         F.min("user_id").alias("user_id"),
         F.count(F.lit(1)).alias("event_count"),
