@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from readerscope import config, schemas
 from readerscope.operators.features import as_of_timestamp, distinct_events
-from readerscope.operators.reports import union_labelled
 
 CHECK_SCHEMA_TEXT = "check STRING, subject STRING, observed DOUBLE, expected STRING, passed BOOLEAN"
 CHECK_SCHEMA_NUMERIC = "check STRING, subject STRING, observed DOUBLE, expected DOUBLE, passed BOOLEAN"
@@ -364,14 +363,9 @@ def feature_drift(previous: DataFrame, current: DataFrame, max_drift: float = co
     return rows.unionByName(alert)
 
 
-def check_rows_text(rows: list[tuple], spark: SparkSession) -> DataFrame:
-    """Build check rows with a text ``expected`` column."""
-    return spark.createDataFrame(rows, CHECK_SCHEMA_TEXT)
-
-
 __all__ = [
     "check_domains", "check_event_volume", "check_feature_nulls", "check_invariants", "check_null_keys",
     "check_row_count", "check_source_coverage", "check_unique", "constraint_reasons", "constraint_violations",
     "coverage_alerts", "feature_drift", "feature_means", "gate_passed", "persona_drift", "quality_gate",
-    "row_count_deviation", "split_by_constraints", "union_labelled", "validate_feature_store",
+    "row_count_deviation", "split_by_constraints", "validate_feature_store",
 ]

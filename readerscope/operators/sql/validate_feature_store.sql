@@ -11,13 +11,15 @@ src AS (SELECT 'users' AS subject, COUNT(*) AS n, 1.0 AS target FROM users
         UNION ALL SELECT 'demographics', COUNT(*), 0.70 FROM demographics
         UNION ALL SELECT 'feature_store', COUNT(*), 1.0 FROM feature_store),
 checks AS (
-    SELECT 'row_count' AS "check", 'feature_store' AS subject, CAST(total.rows AS DOUBLE) AS observed,
-           CAST(u.u AS DOUBLE) AS expected, total.rows = u.u AS passed FROM total, u
+    SELECT 'row_count' AS "check", 'feature_store' AS subject, CAST((SELECT rows FROM total) AS DOUBLE) AS observed,
+           CAST((SELECT u FROM u) AS DOUBLE) AS expected, (SELECT rows FROM total) = (SELECT u FROM u) AS passed
     UNION ALL
-    SELECT 'feature_nulls', subject, n / GREATEST(total.rows, 1), 0.95, n / GREATEST(total.rows, 1) >= 0.95
-    FROM nonnull, total
+    SELECT 'feature_nulls', subject, n / GREATEST((SELECT rows FROM total), 1), 0.95,
+           n / GREATEST((SELECT rows FROM total), 1) >= 0.95
+    FROM nonnull
     UNION ALL
-    SELECT 'source_coverage', subject, n / u.u, CAST(target AS DOUBLE), ABS(n / u.u - target) <= 0.02 + 1e-12
-    FROM src, u)
+    SELECT 'source_coverage', subject, n / (SELECT u FROM u), CAST(target AS DOUBLE),
+           ABS(n / (SELECT u FROM u) - target) <= 0.02 + 1e-12
+    FROM src)
 SELECT * FROM checks
 UNION ALL SELECT 'gate', 'all', NULL, NULL, BOOL_AND(passed) FROM checks
