@@ -79,9 +79,12 @@ def append_rows(rows: DataFrame, path: str, partition_col: str | None = None, si
     return int(obs.get.get("rows", 0))
 
 
-def quarantine(rejected: DataFrame, path: str, key: str) -> None:
-    """Append rejected rows with their reasons to the quarantine folder."""
-    rejected.withColumn("rejected_key", F.col(key).cast("string")).write.mode("append").parquet(path)
+def quarantine(rejected: DataFrame, path: str, key: str) -> int:
+    """Append rejected rows with their reasons to the quarantine folder; returns how many."""
+    obs = Observation("quarantine")
+    (rejected.withColumn("rejected_key", F.col(key).cast("string"))
+     .observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path))
+    return int(obs.get.get("rows", 0))
 
 
 def refresh_newsletter(export: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ or replace the table as a new snapshot, or are merged.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,27 +29,42 @@ def _read_table(spark: SparkSession, path: str, table: str) -> DataFrame | None:
     return spark.read.schema(schemas.SCHEMAS[table]).parquet(path).select(*schemas.columns(table))
 
 
+class LoadReport(NamedTuple):
+    """Outcome of one load: rows appended and rows sent to quarantine."""
+
+    appended: int
+    quarantined: int
+
+
 def ingest_export(spark: SparkSession, export: DataFrame, users: DataFrame, table: str, target: str,
-                  quarantine_path: str, partition_col: str | None = None) -> int:
+                  quarantine_path: str, partition_col: str | None = None) -> LoadReport:
     """One idempotent append: conform, quarantine rejects, skip stored keys, append the rest."""
     key = schemas.PRIMARY_KEYS[table]
     marked = qa.constraint_reasons(conform_schema(export, table), table, users).persist()
     try:
         accepted = marked.filter(F.size("reasons") == 0).drop("reasons")
-        ld.quarantine(marked.filter(F.size("reasons") > 0), quarantine_path, key)
+        quarantined = ld.quarantine(marked.filter(F.size("reasons") > 0), quarantine_path, key)
         sizes = ld.partition_sizes(accepted, partition_col) if partition_col else None
         rows = ld.new_rows(accepted, _read_table(spark, target, table), key, partition_col,
                            list(sizes) if sizes is not None else None)
-        return ld.append_rows(rows, target, partition_col, sizes, key=key)
+        return LoadReport(ld.append_rows(rows, target, partition_col, sizes, key=key), quarantined)
     finally:
         marked.unpersist()
 
 
+def write_load_report(spark: SparkSession, report: LoadReport, table: str, path: str) -> None:
+    """Append one JSON line describing a load (table, appended, quarantined)."""
+    spark.createDataFrame([(table, report.appended, report.quarantined)],
+                          "table_name STRING, appended BIGINT, quarantined BIGINT").coalesce(1) \
+        .write.mode("append").json(path)
+
+
 def _ingest_job(spark: SparkSession, root: str, table: str, partition_col: str | None) -> DataFrame:
     t = Tables(spark, root)
     ws = new_workspace(spark, f"ingest_{table}")
     target = f"{ws}/{table}"
-    ingest_export(spark, t[table], t.users, table, target, f"{ws}/quarantine/{table}", partition_col)
+    report = ingest_export(spark, t[table], t.users, table, target, f"{ws}/quarantine/{table}", partition_col)
+    write_load_report(spark, report, table, f"{ws}/load_report")
     return _read_table(spark, target, table)
 
 

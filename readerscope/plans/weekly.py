@@ -23,6 +23,7 @@ from readerscope.operators import quality as qa
 from readerscope.operators import scoring as sc
 from readerscope.operators import segmentation as sg
 from readerscope.plans.loading import ingest_export
+from readerscope.plans.models import previous_cluster_score
 from readerscope.sources import SnapshotCatalog, Tables, checkpointed, new_workspace
 
 SEGMENT_COLUMNS = ("user_id", *schemas.MODEL_OUTPUTS)
@@ -80,7 +81,6 @@ def segment(features: DataFrame, previous_score: float | None, algorithms=("kmea
 def segment_readers(spark: SparkSession, root: str) -> DataFrame:
     """Weekly segmentation of the stored feature table; write-back only when the gate passes."""
     features = Tables(spark, root).feature_store
-    from readerscope.plans.models import previous_cluster_score
     scored, gate = segment(features, previous_cluster_score(features))
     catalog = SnapshotCatalog(spark, f"{new_workspace(spark, 'segment_readers')}/catalog")
     staged = catalog.stage("feature_store", scored)
@@ -98,8 +98,9 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
     users = t.users
 
     for table, part in (("web_events", "event_date"), ("social_events", None), ("affiliate_clicks", None)):
-        n = ingest_export(spark, t[table], users, table, f"{ws}/tables/{table}", f"{ws}/quarantine/{table}", part)
-        log.append((f"ingest {table}", "appended", n))
+        report = ingest_export(spark, t[table], users, table, f"{ws}/tables/{table}", f"{ws}/quarantine/{table}",
+                               part)
+        log.append((f"ingest {table}", f"appended; {report.quarantined} quarantined", report.appended))
     loaded = {name: spark.read.schema(schemas.SCHEMAS[name]).parquet(f"{ws}/tables/{name}")
               .select(*schemas.columns(name)) for name in ("web_events", "social_events", "affiliate_clicks")}
 
@@ -138,7 +139,6 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
     valid = qa.gate_passed(checks)
     log.append(("validate features", "passed" if valid else "failed", features.count()))
 
-    from readerscope.plans.models import previous_cluster_score
     scored, gate = segment(features, previous_cluster_score(t.feature_store), algorithms=("bisecting_kmeans",),
                            k_values=(config.DEFAULT_K,))
     staged["feature_store"] = catalog.stage("feature_store", scored)

@@ -40,7 +40,8 @@ def test_ingest_is_idempotent_and_quarantines(spark, tmp_path):
     target, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
     first = ingest_export(spark, export, _users(spark), "web_events", target, quarantine, "event_date")
     again = ingest_export(spark, export, _users(spark), "web_events", target, quarantine, "event_date")
-    assert (first, again) == (2, 0)
+    assert (first.appended, again.appended) == (2, 0)
+    assert first.quarantined == 3
     stored = spark.read.schema(schemas.SCHEMAS["web_events"]).parquet(target)
     assert sorted(r.event_id for r in stored.collect()) == ["e1", "e2"]
     reasons = {r.event_id: list(r.reasons) for r in spark.read.parquet(quarantine).collect()}
