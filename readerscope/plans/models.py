@@ -55,10 +55,12 @@ def cluster_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """K-means with k=9, best of three seeded starts; the run's cost, k and seed are recorded."""
     scaled = checkpointed(sg.scaled_features(stored_features(spark, root)))
     run = sg.cluster_kmeans(scaled, config.DEFAULT_K, config.SEED, n_init=3)
+    out = checkpointed(run.assignments.select("user_id", "cluster_id", "distance"))
+    cost = out.agg(F.sum(F.col("distance") * F.col("distance"))).collect()[0][0]
     log = SnapshotTable(spark, f"{new_workspace(spark, 'model_runs')}/model_runs")
-    log.publish(spark.createDataFrame([(run.algorithm, run.k, run.seed, run.cost)],
+    log.publish(spark.createDataFrame([(run.algorithm, run.k, run.seed, float(cost))],
                                       "algorithm STRING, k INT, seed INT, cost DOUBLE"))
-    return run.assignments.select("user_id", "cluster_id", "distance")
+    return out
 
 
 def cluster_bisecting(spark: SparkSession, root: str) -> DataFrame:
