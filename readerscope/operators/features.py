@@ -46,6 +46,9 @@ def distinct_events(events: DataFrame) -> DataFrame:
 _WEB_COLUMNS = ("event_id", "user_id", "session_id", "event_date", "engagement_time_msec", "is_bounce",
                 "device_category", "page_category")
 
+# Web columns the feature build reads, plus the anonymous id that stitching needs.
+STITCH_COLUMNS = (*_WEB_COLUMNS, "user_pseudo_id")
+
 
 def _category_code(value: Column, categories: tuple[str, ...]) -> Column:
     """1-based position of ``value`` in ``categories`` (exact match), else 0, as a tinyint."""

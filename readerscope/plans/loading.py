@@ -136,7 +136,8 @@ STITCHED_COLUMNS = ("user_id", "is_new_user", "total_sessions", "total_pageviews
 def stitched_feature_store(spark: SparkSession, root: str) -> DataFrame:
     """Stitch anonymous events through the bridge, then build, validate and publish features."""
     t = Tables(spark, root)
-    stitched = idn.stitch_web_events(t.web_events, t.identity_bridge).drop("stitched")
+    events = t.web_events.select(*fe.STITCH_COLUMNS)
+    stitched = idn.stitch_web_events(events, t.identity_bridge).drop("stitched")
     built = fe.build_feature_store(t.users, stitched, t.subscriptions, t.newsletter, t.social_events,
                                    t.affiliate_clicks, t.demographics, config.AS_OF)
     return publish_feature_table(spark, root, built, "stitched_feature_store").select(*STITCHED_COLUMNS)

@@ -124,7 +124,7 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
     staged["identity_bridge"] = catalog.stage("identity_bridge", bridge)
     bridge = spark.read.parquet(staged["identity_bridge"])
     log.append(("identity bridge", "staged", bridge.count()))
-    stitched = idn.stitch_web_events(loaded["web_events"], bridge).drop("stitched")
+    stitched = idn.stitch_web_events(loaded["web_events"].select(*fe.STITCH_COLUMNS), bridge).drop("stitched")
 
     src = {name: spark.read.parquet(path) for name, path in staged.items()}
     built = fe.build_feature_store(users, stitched, src["subscriptions"], src["newsletter"],
