@@ -471,22 +471,24 @@ def select_model(scaled: DataFrame, algorithms: Sequence[str] = ("kmeans", "bise
     share the cluster instead of queueing one after another.
     """
     base = checkpointed(scaled.select("user_id", "scaled"))
-
-    def evaluate(algorithm: str, k: int) -> tuple:
-        run = fit(algorithm, base, k, seed, n_init=1, exact=False)
-        sil = silhouette_score(run.assignments, sample_size, seed).collect()[0]["silhouette"] or 0.0
-        names = name_personas(cluster_profile(run.assignments))
-        interp = interpretability(names, k)
-        others = [fit(algorithm, base, k, s, n_init=1, exact=False) for s in stability_seeds if s != seed]
-        aris = [adjusted_rand_index(contingency(run.assignments, o.assignments)) for o in others]
-        stab = float(np.mean(aris)) if aris else 1.0
-        total = (weights["silhouette"] * sil + weights["interpretability"] * interp
-                 + weights["stability"] * stab)
-        return (algorithm, k, float(sil), float(interp), stab, float(total))
-
-    combos = [(a, k) for a in algorithms for k in k_values]
+    seeds = [seed] + [s for s in stability_seeds if s != seed]
+    fits = [(a, k, s) for a in algorithms for k in k_values for s in seeds]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(lambda c: evaluate(*c), combos))
+        runs = dict(zip(fits, pool.map(lambda f: fit(f[0], base, f[1], f[2], n_init=1, exact=False), fits)))
+
+        def evaluate(combo: tuple[str, int]) -> tuple:
+            algorithm, k = combo
+            run = runs[(algorithm, k, seed)]
+            sil = silhouette_score(run.assignments, sample_size, seed).collect()[0]["silhouette"] or 0.0
+            interp = interpretability(name_personas(cluster_profile(run.assignments)), k)
+            aris = [adjusted_rand_index(contingency(run.assignments, runs[(algorithm, k, s)].assignments))
+                    for s in seeds[1:]]
+            stab = float(np.mean(aris)) if aris else 1.0
+            total = (weights["silhouette"] * sil + weights["interpretability"] * interp
+                     + weights["stability"] * stab)
+            return (algorithm, k, float(sil), float(interp), stab, float(total))
+
+        rows = list(pool.map(evaluate, [(a, k) for a in algorithms for k in k_values]))
     best = max(rows, key=lambda r: (r[5], -r[1]))
     out = [(*r, r is best) for r in rows]
     return scaled.sparkSession.createDataFrame(
