@@ -155,58 +155,30 @@ def _finish(algorithm: str, k: int, seed: int, scaled: DataFrame, centers_raw: l
     return ClusterRun(algorithm, k, seed, out, centers, cost)
 
 
-def lloyd_polish(scaled: DataFrame, centers: list[list[float]], max_rounds: int = 100,
-                 tol: float = 1e-12) -> list[list[float]]:
-    """Lloyd rounds from the given centers until they stop moving (each round: one k-row aggregate).
-
-    A cluster that empties keeps its previous center.
-    """
-    n = len(schemas.MODEL_FEATURES)
-    ids = list(range(len(centers)))
-    current = [list(c) for c in centers]
-    for _ in range(max_rounds):
-        label, _ = nearest(F.col("scaled"), current, ids)
-        rows = (scaled.select(label.alias("c"), "scaled").groupBy("c")
-                .agg(*[F.avg(F.col("scaled")[j]).alias(f"m{j}") for j in range(n)]).collect())
-        moved = 0.0
-        updated = [list(c) for c in current]
-        for r in rows:
-            new = [float(r[f"m{j}"]) for j in range(n)]
-            moved = max(moved, max(abs(a - b) for a, b in zip(new, current[r["c"]])))
-            updated[r["c"]] = new
-        current = updated
-        if moved <= tol:
-            break
-    return current
-
-
 def cluster_kmeans(scaled: DataFrame, k: int = config.DEFAULT_K, seed: int = config.SEED, n_init: int = 3,
                    max_iter: int = 20, exact: bool = True) -> ClusterRun:
     """K-means, best of ``n_init`` seeded starts by total within-cluster squared distance.
 
-    Starts run in MLlib with its default tolerance; with ``exact``, the best one
-    is then polished by Lloyd rounds to a fixed point, so every centroid is the
-    mean of its members and every user sits with its nearest centroid.
-    Cluster ids run 0..k−1 by size descending, ties by smallest member id.
+    Starts run with MLlib's default tolerance. With ``exact``, the winning seed
+    is fitted again from the same initialisation down to a fixed point
+    (tolerance 0), so every centroid is the mean of its members and every user
+    sits with its nearest centroid. Cluster ids run 0..k−1 by size descending,
+    ties by smallest member id.
     """
     v = _vectors(scaled)
-    best = None
-    for i in range(n_init):
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-4, featuresCol="v", predictionCol="raw",
+
+    def run(start_seed: int, iterations: int, tol: float):
+        km = KMeans(k=k, seed=start_seed, maxIter=iterations, tol=tol, featuresCol="v", predictionCol="raw",
                     initMode="k-means||")
-        model = km.fit(v)
-        cost = float(model.summary.trainingCost)
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    cost, model = best
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
+        return km.fit(v)
+
+    starts = [(seed + i, run(seed + i, max_iter, 1e-4)) for i in range(n_init)]
+    best_seed, model = min(starts, key=lambda s: float(s[1].summary.trainingCost))
     if exact:
-        centers = lloyd_polish(scaled, centers)
-        label, _ = nearest(F.col("scaled"), centers, list(range(len(centers))))
-        raw = scaled.select("user_id", label.alias("raw"))
-    else:
-        raw = model.transform(v).select("user_id", "raw")
-    return _finish("kmeans", k, seed, scaled, centers, raw, cost)
+        model = run(best_seed, 300, 0.0)
+    raw = model.transform(v).select("user_id", "raw")
+    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    return _finish("kmeans", k, seed, scaled, centers, raw, float(model.summary.trainingCost))
 
 
 def cluster_bisecting(scaled: DataFrame, k: int = config.DEFAULT_K, seed: int = config.SEED,
