@@ -379,3 +379,22 @@ def persona_transitions(previous: DataFrame, current: DataFrame, previous_label:
     j = prev.join(cur, "user_id").filter(F.col("previous_label").isNotNull() & F.col("current_label").isNotNull())
     return (j.groupBy("previous_label", "current_label").agg(F.count(F.lit(1)).alias("users"))
             .orderBy("previous_label", F.desc("users"), "current_label"))
+
+
+def subscriber_engagement(features: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Mean reading, email and commerce activity of the users holding each (status, plan).
+
+    A user with several subscriptions counts once in each (status, plan) pair they
+    hold. Means are rounded half up: sessions, clicks and recency to 1 decimal,
+    open rate to 3.
+    """
+    holders = subscriptions.select("user_id", "status", "plan_id").filter(F.col("user_id").isNotNull()).distinct()
+    j = holders.join(features.select("user_id", "total_sessions", "open_rate", "total_affiliate_clicks",
+                                     "days_since_last_visit"), "user_id")
+    return (j.groupBy("status", "plan_id").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        mean_rounded("total_sessions", 0, 1).alias("avg_sessions"),
+        mean_rounded("open_rate", 4, 3).alias("avg_open_rate"),
+        mean_rounded("total_affiliate_clicks", 0, 1).alias("avg_affiliate_clicks"),
+        mean_rounded("days_since_last_visit", 0, 1).alias("avg_days_since_last_visit"),
+    ).orderBy("status", "plan_id"))

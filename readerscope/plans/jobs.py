@@ -294,3 +294,8 @@ def persona_transitions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return rp.persona_transitions(t.feature_store, current_features(spark, root),
                                   current_label=fe.cold_start_label())
+
+
+def subscriber_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement of this week's build per subscription status and plan."""
+    return rp.subscriber_engagement(current_features(spark, root), Tables(spark, root).subscriptions)
