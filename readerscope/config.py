@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-# The reference day of a weekly build ("today" for recency and tenure).
+# The day a weekly build is computed for ("today" for recency and tenure).
 AS_OF = _dt.date(2026, 6, 1)
 
 # Recency given to users without any web event.

@@ -220,7 +220,7 @@ USER_REFERENCES = ("web_events", "identity_bridge", "subscriptions", "subscripti
 # On deleting a user: drop dependent rows here ...
 DELETE_CASCADE = ("users", "identity_bridge", "subscriptions", "subscription_updates", "push_subscribers",
                   "social_events", "affiliate_clicks", "demographics", "feature_store")
-# ... and blank the reference here.
+# ... and blank the user id here, keeping the row.
 DELETE_SET_NULL = ("web_events", "newsletter")
 
 # Content categories with an affinity ratio, in feature order.

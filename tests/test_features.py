@@ -14,6 +14,7 @@ D = decimal.Decimal
 
 
 def _event(i, user, session, **kw):
+    # Made-up web events for the test.
     row = {"event_id": f"e{i}", "user_id": user, "user_pseudo_id": f"p{user}", "event_name": "page_view",
            "event_date": d("2026-05-01"), "event_timestamp": ts("2026-05-01 10:00:00"), "session_id": session,
            "device_category": "mobile", "page_category": "sports", "engagement_time_msec": 1000,
@@ -43,6 +44,7 @@ def test_web_activity_worked_example(spark):
 
 
 def test_null_sessions_make_a_new_user(spark):
+    # Made-up user and events for the test.
     rows = [_event(1, 7, None), _event(2, 7, None)]
     users = table(spark, "users", [{"user_id": 7, "email": "x@example.com", "created_at": ts("2026-01-01 00:00:00")}])
     out = fe.build_feature_store(users, table(spark, "web_events", rows), _empty(spark, "subscriptions"),

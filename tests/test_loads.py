@@ -16,6 +16,7 @@ D = decimal.Decimal
 
 
 def _users(spark):
+    # Made-up users and addresses for the test.
     return table(spark, "users", [{"user_id": u, "email": f"U{u}@Example.com ", "is_registered": u != 3,
                                    "created_at": ts("2026-01-01 00:00:00")} for u in (1, 2, 3)])
 
@@ -108,6 +109,7 @@ def test_upsert_keeps_model_columns_and_is_idempotent(spark):
 
 def test_refresh_demographics_one_row_per_user(spark):
     import hashlib
+    # Made-up match file rows; the hash is of a made-up address.
     users = _users(spark)
     key = hashlib.sha256(b"u1@example.com").hexdigest()
     rows = [{"demo_id": 1, "hashed_email": key.upper(), "match_confidence": D("0.800"), "age_range": "age_25_34",

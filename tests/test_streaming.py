@@ -13,6 +13,7 @@ from tests.conftest import d, table, ts
 
 
 def _ev(i, user, created, **kw):
+    # Made-up web events for the test.
     row = {"event_id": f"e{i}", "user_id": user, "user_pseudo_id": f"p{i % 3}", "event_name": "page_view",
            "event_date": d("2026-05-01"), "event_timestamp": ts("2026-05-01 10:00:00"), "session_id": "s",
            "device_category": "desktop", "page_category": "opinion", "engagement_time_msec": 5,
