@@ -99,14 +99,20 @@ def euclidean(col: Column, center: Sequence[float]) -> Column:
     return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
 
 
+def distance_array(col: Column, centers: Sequence[Sequence[float]]) -> Column:
+    """Euclidean distances from an array column to each of ``centers``, as one array."""
+    matrix = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
+    return F.transform(matrix, lambda c: F.sqrt(F.aggregate(F.zip_with(col, c, lambda a, b: (a - b) * (a - b)),
+                                                            F.lit(0.0), lambda acc, x: acc + x)))
+
+
 def nearest(col: Column, centers: Sequence[Sequence[float]], ids: Sequence[int]) -> tuple[Column, Column]:
     """(id of the nearest center, distance to it); ties go to the smaller id."""
     order = sorted(range(len(ids)), key=lambda i: ids[i])
-    dists = [euclidean(col, centers[i]) for i in order]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    label = F.lit(None).cast("int")
-    for i, d in reversed(list(zip(order, dists))):
-        label = F.when(d == best, F.lit(int(ids[i]))).otherwise(label)
+    dists = distance_array(col, [centers[i] for i in order])
+    best = F.array_min(dists)
+    position = F.array_position(dists, best)
+    label = F.element_at(F.array(*[F.lit(int(ids[i])) for i in order]), position.cast("int"))
     return label, best
 
 
@@ -403,22 +409,23 @@ def named_centroids(profile: DataFrame, names: DataFrame) -> list[tuple[int, str
 def centroid_distances(scaled: DataFrame, centroids: Sequence[tuple[int, str, Sequence[float]]]) -> DataFrame:
     """Nearest named centroid per user, and distances to the nearest subscription-focused and
     high-value-shopper centroids (null when no cluster carries the label)."""
-    ids = [c[0] for c in centroids]
-    centers = [c[2] for c in centroids]
-    labels = {c[0]: c[1] for c in centroids}
-    nearest_id, dist = nearest(F.col("scaled"), centers, ids)
-    label = F.lit(None).cast("string")
-    for cid, lab in labels.items():
-        label = F.when(nearest_id == cid, F.lit(lab)).otherwise(label)
+    ordered = sorted(centroids, key=lambda c: c[0])
+    ids = [c[0] for c in ordered]
+    with_d = scaled.select("user_id", distance_array(F.col("scaled"), [c[2] for c in ordered]).alias("_d"))
+    d = F.col("_d")
+    best = F.array_min(d)
+    position = F.array_position(d, best).cast("int")
+    nearest_id = F.element_at(F.array(*[F.lit(i) for i in ids]), position)
+    nearest_label = F.element_at(F.array(*[F.lit(c[1]) for c in ordered]), position)
 
     def to_label(name: str) -> Column:
-        ds = [euclidean(F.col("scaled"), c[2]) for c in centroids if c[1] == name]
-        if not ds:
+        idx = [i for i, c in enumerate(ordered) if c[1] == name]
+        if not idx:
             return F.lit(None).cast("double")
-        return F.least(*ds) if len(ds) > 1 else ds[0]
+        return F.array_min(F.array(*[d[i] for i in idx]))
 
-    return scaled.select("user_id", nearest_id.cast("smallint").alias("nearest_cluster_id"),
-                         label.alias("nearest_label"), dist.alias("distance"),
+    return with_d.select("user_id", nearest_id.cast("smallint").alias("nearest_cluster_id"),
+                         nearest_label.alias("nearest_label"), best.alias("distance"),
                          to_label("subscription_focused").alias("dist_subscription_focused"),
                          to_label("high_value_shopper").alias("dist_high_value_shopper"))
 
