@@ -129,3 +129,45 @@ def test_ensemble_majority_vote(spark):
     c = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0)], "user_id BIGINT, cluster_id INT")
     out = {r.user_id: r.cluster_id for r in sg.cluster_ensemble([a, b, c], best=0).collect()}
     assert out == {1: 0, 2: 0, 3: 1, 4: 1}
+
+
+def test_segment_writes_model_columns(spark):
+    import decimal
+
+    from pyspark.sql import functions as F
+
+    from readerscope.plans.weekly import segment
+    from tests.conftest import table
+
+    # Made-up feature rows: three groups of readers with distinct habits, plus short histories.
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(90):
+        group = i % 3
+        rows.append({
+            "user_id": i, "total_sessions": 20 + int(rng.integers(0, 5)), "total_pageviews": 100,
+            "ratio_sports": decimal.Decimal("0.8000") if group == 0 else decimal.Decimal("0.0500"),
+            "total_comments": 40 if group == 1 else 0,
+            "conversion_rate": decimal.Decimal("0.5000") if group == 2 else decimal.Decimal("0.0000"),
+            "total_affiliate_clicks": 30 if group == 2 else 1,
+            "days_since_last_visit": int(rng.integers(1, 30)),
+        })
+    rows += [{"user_id": 1000 + i, "total_sessions": 1, "ratio_sports": decimal.Decimal("0.9000")} for i in range(5)]
+    features = table(spark, "feature_store", rows)
+    from readerscope import schemas
+    from readerscope.operators.features import zero_impute
+    filled = features.select(*[zero_impute(F.col(c), t).alias(c)
+                               if t not in ("string", "timestamp_ntz") and c not in schemas.MODEL_OUTPUTS
+                               else F.col(c) for c, t in features.dtypes])
+    scored, gate = segment(filled, previous_score=None, algorithms=("kmeans",), k_values=(3,))
+    out = {r.user_id: r for r in scored.collect()}
+    assert len(out) == 95
+    clustered = [r for uid, r in out.items() if uid < 1000]
+    assert {r.cluster_id for r in clustered} == {0, 1, 2}
+    assert all(r.algorithm_used == "kmeans" and r.churn_propensity_score is not None for r in clustered)
+    assert {r.persona_label for r in clustered} >= {"sports_focused", "social_engager", "high_value_shopper"}
+    assert all(out[1000 + i].persona_label == "sports_cold_start" and out[1000 + i].cluster_id is None
+               for i in range(5))
+    assert out[0].total_pageviews == 100
+    checks = {r.check: r for r in gate.collect()}
+    assert checks["silhouette_min"].passed and checks["gate"].passed
