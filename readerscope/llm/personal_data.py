@@ -34,32 +34,38 @@ _JOINT, _DOT, _OPEN, _CLOSE, _OTHER = "", "", "", "", ""
 _LOCAL = f"[A-Za-z0-9._%+{_DOT}-]"
 _EMAIL = f"(?:\\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++{_DOT}[A-Za-z0-9{_DOT}-]++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-_BYTE = "0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+_BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 _CARD = f"(?<![0-9{_JOINT}])[0-9](?:{_JOINT}?[0-9]){{11,18}}(?![0-9{_JOINT}])"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 _NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 
-def personal_data_spans(text: Column) -> Column:
-    """Array of (start, end, kind_no, kind, score) in the text, by start and then kind.
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``spans``: an array of (start, kind_no, end, kind, score) in ``text``, by start and then kind.
 
     Null and empty texts have an empty array. Spans of different kinds may overlap.
     """
-    text = F.translate(F.coalesce(text, F.lit("")), _JOINT + _DOT + _OPEN + _CLOSE, _OTHER * 4)
-    digits = text.rlike("[0-9][^0-9]?[0-9]")
+    marks = _JOINT + _DOT + _OPEN + _CLOSE
+    own = F.coalesce("text", F.lit(""))
+    # A column of its own, so that this is done once for all patterns.
+    texts = docs.withColumn("_text", F.when(own.rlike(f"[{marks}]"), F.translate(own, marks, _OTHER * 4)).otherwise(own))
+    text = F.col("_text")
     dotted = F.regexp_replace(text, r"(?<=[A-Za-z0-9-])\.(?=[A-Za-z0-9-])", _DOT)
     joined = F.regexp_replace(text, "(?<=[0-9])[ -](?=[0-9])", _JOINT)
     found = [
         _matches("email", text, text.contains("@"), dotted, _EMAIL, lambda m: F.lit(True)),
-        _matches("ip", text, digits, text, _IP, lambda m: m.rlike(f"^{_BYTE}(?:\\.{_BYTE}){{3}}$")),
-        _matches("card", text, digits, joined, _CARD, lambda m: _luhn(F.replace(m, F.lit(_JOINT), F.lit("")))),
+        _matches("ip", text, text.rlike(r"[0-9]\.[0-9]"), text, _IP,
+                 lambda m: m.rlike(f"^{_BYTE}(?:\\.{_BYTE}){{3}}$")),
+        _matches("card", text, text.rlike("[0-9](?:[ -]?[0-9]){11}"), joined, _CARD,
+                 lambda m: _luhn(F.replace(m, F.lit(_JOINT), F.lit("")))),
         _matches("phone", text, text.contains("+"), text, _PHONE,
                  lambda m: F.length(F.regexp_replace(m, "[^0-9]", "")).between(9, 15)),
-        _matches("iban", text, digits, text, _IBAN, lambda m: _mod_97(F.replace(m, F.lit(" "), F.lit("")))),
-        _matches("national_id", text, digits, text, _NATIONAL_ID, lambda m: F.lit(True)),
+        _matches("iban", text, text.rlike("[A-Z][0-9]{2}"), text, _IBAN,
+                 lambda m: _mod_97(F.replace(m, F.lit(" "), F.lit("")))),
+        _matches("national_id", text, text.rlike("[0-9]-[0-9]{2}-[0-9]"), text, _NATIONAL_ID, lambda m: F.lit(True)),
     ]
-    return F.array_sort(F.flatten(F.array(*found)))
+    return texts.withColumn("spans", F.array_sort(F.flatten(F.array(*found)))).drop("_text")
 
 
 def count_kind(spans: Column, kind: str) -> Column:
@@ -95,7 +101,7 @@ def mask(text: Column, spans: Column) -> Column:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` masked; ``n_chars``, if there, follows the new text."""
-    masked = docs.withColumn("text", mask(F.col("text"), personal_data_spans(F.col("text"))))
+    masked = find_personal_data(docs).withColumn("text", mask(F.col("text"), F.col("spans"))).select(*docs.columns)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
@@ -118,13 +124,13 @@ def _matches(kind: str, text: Column, possible: Column, searched: Column, patter
         before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
         context = F.lower(F.substring(text, before + 1, span["start"] - before))
         bonus = F.when(context.rlike(f"\\b(?:{CONTEXT_WORDS[kind]})"), CONTEXT_BONUS).otherwise(0.0)
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"),
-                        F.lit(KINDS.index(kind)).alias("kind_no"), F.lit(kind).alias("kind"),
+        return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"),
+                        span["end"].alias("end"), F.lit(kind).alias("kind"),
                         F.round(F.lit(SCORES[kind]) + bonus, 2).alias("score"))
 
     kept = F.filter(F.transform(confirmed, scored), lambda s: s["score"] >= MIN_SCORE)
-    none = F.array().cast("array<struct<start:int,end:int,kind_no:int,kind:string,score:double>>")
-    return F.when(possible & searched.rlike(pattern), kept).otherwise(none)
+    none = F.array().cast("array<struct<start:int,kind_no:int,end:int,kind:string,score:double>>")
+    return F.when(possible, kept).otherwise(none)
 
 
 def _luhn(digits: Column) -> Column:

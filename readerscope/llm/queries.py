@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerscope.llm import contamination, near_duplicates, packing, personal_data, toxicity
+from readerscope.llm import contamination, html_text, near_duplicates, near_vectors, packing, personal_data, token_files, toxicity
 from readerscope.llm.tokens import read_vocabulary
+from readerscope.sources import new_workspace
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,10 +29,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of personal data in each document."""
     kinds = ("email", "ip", "card", "phone")
-    spans = _table(spark, folder, "documents").select(
-        "doc_id", personal_data.personal_data_spans(F.col("text")).alias("found"))
-    found = F.col("found")
-    return spans.select(
+    found = F.col("spans")
+    return personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", *[personal_data.count_kind(found, k).alias(f"n_{k}") for k in kinds],
         F.sha2(personal_data.list_spans(found, kinds), 256).alias("base_sha256"),
         personal_data.list_spans(found).alias("spans"),
@@ -56,3 +55,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in sequences of at most 2,048 tokens."""
     pieces = packing.tokenize_pieces(_table(spark, folder, "documents"), read_vocabulary("byte_bpe_50k.json"))
     return packing.pack(pieces)
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page and its length in characters."""
+    return html_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written to a token file and read back: where each lies in it and what it holds."""
+    path = f"{new_workspace(spark, 'tokens')}/documents"
+    token_files.write_tokens(_table(spark, folder, "documents"), path, read_vocabulary("word_bpe_49k.json"), end_id=2)
+    return token_files.read_tokens(spark, path)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per vector with its number of near-duplicates and the smallest vec_id of its group."""
+    return near_vectors.link_near_vectors(_table(spark, folder, "embeddings"))
