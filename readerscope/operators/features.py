@@ -433,20 +433,3 @@ def rederive_newsletter_fields(newsletter: DataFrame, low: float = config.EMAIL_
     return derived.select("record_id", F.col("d_score").alias("email_engagement_score"),
                           F.col("d_tier").alias("engagement_tier"), F.col("d_count").alias("newsletter_count"),
                           F.col("d_list").alias("subscribed_newsletters"), same.alias("matches_stored"))
-
-
-def sessionize(events: DataFrame, gap: str = "30 minutes", key: str = "user_pseudo_id",
-               ts: str = "event_timestamp") -> DataFrame:
-    """Assign session ids to events that arrive without one: a new session after ``gap`` of inactivity.
-
-    Uses ``session_window`` grouped by the anonymous id; each session id is the
-    id plus the session's start time.
-    """
-    window = F.session_window(F.col(ts), gap)
-    sessions = (events.select(key, ts).groupBy(key, window.alias("w"))
-                .agg(F.min(ts).alias("_start"), F.max(ts).alias("_end")))
-    joined = events.join(sessions, (events[key] == sessions[key]) & (events[ts] >= sessions["_start"])
-                         & (events[ts] <= sessions["_end"]), "left")
-    sid = F.concat_ws("-", sessions[key], F.date_format(sessions["_start"], "yyyyMMddHHmmssSSSSSS"))
-    return joined.select(*[F.coalesce(events["session_id"], sid).alias("session_id") if c == "session_id"
-                           else events[c] for c in events.columns])

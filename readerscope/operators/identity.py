@@ -23,14 +23,16 @@ def observed_identities(web_events: DataFrame) -> DataFrame:
     """Per anonymous id: first and last event time, and the user of its earliest signed-in event.
 
     Delivered copies are identical rows, and every aggregate here ignores
-    repeats, so no de-duplication shuffle is needed.
+    repeats, so no de-duplication shuffle is needed. Events are first reduced to one row
+    per id and user by plain minima and maxima, which need no sort.
     """
-    ev = web_events.select("user_pseudo_id", "user_id", "event_timestamp")
-    signed = F.when(F.col("user_id").isNotNull(), F.struct("event_timestamp", "user_id"))
-    return ev.groupBy("user_pseudo_id").agg(
+    pairs = web_events.groupBy("user_pseudo_id", "user_id").agg(
+        F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
+    signed = F.when(F.col("user_id").isNotNull(), F.struct("first", "user_id"))
+    return pairs.groupBy("user_pseudo_id").agg(
         F.min_by("user_id", signed).alias("derived_user_id"),
-        F.min("event_timestamp").alias("ev_first"),
-        F.max("event_timestamp").alias("ev_last"),
+        F.min("first").alias("ev_first"),
+        F.max("last").alias("ev_last"),
     )
 
 

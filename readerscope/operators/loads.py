@@ -18,6 +18,7 @@ from readerscope import config, schemas
 from readerscope.operators.features import as_of_timestamp
 from readerscope.operators.identity import resolve_by_email, resolve_by_external_id, user_email_keys
 from readerscope.operators.quality import split_by_constraints
+from readerscope.sources.snapshots import path_exists
 from readerscope.sources.tables import conform_schema
 
 SUBSCRIPTION_STATE = ("user_id", "plan_id", "status", "amount", "billing_cycle_count", "next_billing_date",
@@ -80,10 +81,18 @@ def append_rows(rows: DataFrame, path: str, partition_col: str | None = None, si
 
 
 def quarantine(rejected: DataFrame, path: str, key: str) -> int:
-    """Append rejected rows with their reasons to the quarantine folder; returns how many."""
+    """Append rejected rows with their reasons to the quarantine folder; returns how many.
+
+    A row that is there already, with the same key and reasons, is not added again, so loading an export twice changes nothing.
+    """
     obs = Observation("quarantine")
-    (rejected.withColumn("rejected_key", F.col(key).cast("string"))
-     .observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path))
+    rows = rejected.withColumn("rejected_key", F.col(key).cast("string"))
+    if path_exists(rejected.sparkSession, path):
+        held = rejected.sparkSession.read.parquet(path).select(
+            F.col("rejected_key").alias("_key"), F.col("reasons").alias("_reasons")).distinct()
+        rows = rows.join(held, rows["rejected_key"].eqNullSafe(held["_key"]) & (rows["reasons"] == held["_reasons"]),
+                         "left_anti")
+    (rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path))
     return int(obs.get.get("rows", 0))
 
 

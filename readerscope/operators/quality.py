@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from readerscope import config, schemas
 from readerscope.operators.features import as_of_timestamp, distinct_events
+from readerscope.sources.tables import MALFORMED
 
 CHECK_SCHEMA_TEXT = "check STRING, subject STRING, observed DOUBLE, expected STRING, passed BOOLEAN"
 CHECK_SCHEMA_NUMERIC = "check STRING, subject STRING, observed DOUBLE, expected DOUBLE, passed BOOLEAN"
@@ -217,9 +218,10 @@ def coverage_alerts(users: DataFrame, web_events: DataFrame, demographics: DataF
     """Distinct-user coverage of web activity and of usable demographics."""
     u = users.count()
     ids = users.select("user_id")
-    web_users = ids.join(web_events.select("user_id").filter(F.col("user_id").isNotNull()), "user_id",
-                         "left_semi")
-    demo_users = ids.join(demographics.filter(~F.col("excluded")).select("user_id"), "user_id", "left_semi")
+    # Distinct ids first: a busy user's events become one row before anything is shuffled.
+    active = web_events.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+    web_users = ids.join(active, "user_id", "left_semi")
+    demo_users = ids.join(demographics.filter(~F.col("excluded")).select("user_id").distinct(), "user_id", "left_semi")
 
     def row(df: DataFrame, subject: str, minimum: float) -> DataFrame:
         obs = (F.count(F.lit(1)).cast("double") / F.lit(float(u))) if u else F.lit(None).cast("double")
@@ -236,7 +238,8 @@ def constraint_reasons(df: DataFrame, table: str, known_users: DataFrame | None
                        lengths: bool = True) -> DataFrame:
     """Add ``reasons``: sorted distinct codes of every declared constraint the row breaks.
 
-    Codes are ``not_null:<col>``, ``domain:<col>``, ``length:<col>`` and
+    Codes are ``not_null:<col>``, ``domain:<col>``, ``length:<col>``, ``malformed:<col>``
+    (values that :func:`conform_schema` could not read as the declared type) and
     ``foreign_key:user_id`` (a non-null user id absent from ``known_users``).
     ``not_null`` overrides the declared non-null set; ``domains`` and ``lengths``
     switch those checks off for loads that repair such values instead.
@@ -254,13 +257,15 @@ def constraint_reasons(df: DataFrame, table: str, known_users: DataFrame | None
             checks.append(F.when(F.length(F.col(col)) > limit, F.lit(f"length:{col}")))
     out = df
     if known_users is not None and table in schemas.USER_REFERENCES:
-        known = known_users.select(F.col("user_id").alias("_known_user")).distinct()
-        out = out.join(known, out["user_id"] == known["_known_user"], "left")
-        checks.append(F.when(F.col("user_id").isNotNull() & F.col("_known_user").isNull(),
-                             F.lit("foreign_key:user_id")))
-    reasons = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
-    out = out.withColumn("reasons", reasons)
-    return out.drop("_known_user") if "_known_user" in out.columns else out
+        # Only distinct ids are held against the users; the rows themselves meet the few unknown ones.
+        unknown = (df.select(F.col("user_id").alias("_unknown_user")).filter("_unknown_user is not null").distinct()
+                   .join(known_users.select(F.col("user_id").alias("_unknown_user")), "_unknown_user", "left_anti"))
+        out = out.join(unknown, out["user_id"] == unknown["_unknown_user"], "left")
+        checks.append(F.when(F.col("_unknown_user").isNotNull(), F.lit("foreign_key:user_id")))
+    found = F.array_compact(F.array(*checks))
+    if MALFORMED in df.columns:
+        found = F.concat(found, F.transform(MALFORMED, lambda c: F.concat(F.lit("malformed:"), c)))
+    return out.withColumn("reasons", F.array_sort(F.array_distinct(found))).drop("_unknown_user", MALFORMED)
 
 
 def split_by_constraints(df: DataFrame, table: str, known_users: DataFrame | None,

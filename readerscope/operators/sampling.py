@@ -38,8 +38,7 @@ def hash_rank(df: DataFrame, keys: Sequence[str], seed: int, stratum: str | None
     cond = work["_b"] == offsets["_o_b"]
     if stratum:
         cond = cond & work[stratum].eqNullSafe(offsets[f"_o{stratum}"])
-    # Offsets hold at most 2**bucket_bits rows per stratum: a bounded broadcast.
-    joined = work.join(F.broadcast(offsets), cond, "inner")
+    joined = work.join(offsets, cond, "inner")
     local = Window.partitionBy(*group).orderBy("_h", *keys)
     ranked = joined.withColumn(rank_col, F.col("_offset") + F.row_number().over(local) - 1)
     return ranked.drop("_h", "_b", "_offset", *[f"_o{g}" for g in group])

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerscope import config, schemas
+from readerscope.operators.graph import connected_components
 from readerscope.operators.sampling import hash_rank
 from readerscope.sources.snapshots import checkpointed
 
@@ -504,14 +505,13 @@ def cluster_ensemble(runs: Sequence[DataFrame], best: int = 0) -> DataFrame:
     return winner.withColumn("agreement", F.col("votes") / F.lit(len(runs))).drop("votes")
 
 
-def density_discovery(scaled: DataFrame, eps: float = 1.0, min_points: int = 5, dims: int = 3,
-                      max_rounds: int = 50) -> DataFrame:
+def density_discovery(scaled: DataFrame, eps: float = 1.0, min_points: int = 5, dims: int = 3) -> DataFrame:
     """Grid-density clusters over a low-dimensional projection, with noise users marked.
 
     Vectors are projected onto their leading principal components and binned
     into cubes of side ``eps``. Cubes holding at least ``min_points`` users are
     dense; dense cubes that touch (including diagonally) form one cluster,
-    found by label propagation over cube adjacency (each cube has at most
+    found as connected components of cube adjacency (each cube has at most
     3^dims − 1 neighbours, so no all-pairs step exists). Users in a sparse cube
     next to a dense one join that cluster; the rest are noise (``-1``).
     The number of clusters is a suggestion for k.
@@ -529,18 +529,10 @@ def density_discovery(scaled: DataFrame, eps: float = 1.0, min_points: int = 5,
     neighbours = dense.select("cell", F.explode(offset_arr).alias("off")).select(
         "cell", F.zip_with("cell", "off", lambda a, b: a + b).alias("other"))
     edges = neighbours.join(dense.select(F.col("cell").alias("other")), "other").select("cell", "other")
-    labels = dense.select("cell", F.col("cell").cast("string").alias("label"))
-    for _ in range(max_rounds):
-        incoming = edges.join(labels.select(F.col("cell").alias("other"), F.col("label").alias("l2")), "other")
-        best = incoming.groupBy("cell").agg(F.min("l2").alias("l2"))
-        new = (labels.join(best, "cell", "left")
-               .select("cell", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        new = checkpointed(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "cell").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    own = F.col("cell").cast("string")
+    groups = connected_components(edges.select(own.alias("a"), F.col("other").cast("string").alias("b")))
+    labels = checkpointed(dense.join(groups, own == F.col("node"), "left")
+                          .select("cell", F.coalesce("component", own).alias("label")))
     border = (counts.filter(F.col("n") < min_points).select("cell")
               .select("cell", F.explode(offset_arr).alias("off"))
               .select("cell", F.zip_with("cell", "off", lambda a, b: a + b).alias("other"))

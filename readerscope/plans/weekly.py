@@ -146,10 +146,13 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
     log.append(("segment and score", "passed" if model_ok else "failed",
                 spark.read.parquet(staged["feature_store"]).count()))
 
-    cache = ps.persona_export(spark.read.parquet(staged["feature_store"]))
-    cache_path = f"{ws}/persona_cache"
-    cache.write.mode("errorifexists").json(cache_path)
-    log.append(("persona export", "written", spark.read.json(cache_path).count()))
+    if valid and model_ok:
+        cache = ps.persona_export(spark.read.parquet(staged["feature_store"]))
+        cache_path = f"{ws}/persona_cache"
+        cache.write.mode("errorifexists").json(cache_path)
+        log.append(("persona export", "written", spark.read.json(cache_path).count()))
+    else:
+        log.append(("persona export", "held back by a failed gate", 0))
 
     if valid and model_ok:
         catalog.commit(staged, note="weekly refresh")

@@ -50,20 +50,30 @@ class Tables:
         return scan_table(self.spark, self.root, name)
 
 
+#: Column that lists, per row, the columns whose value could not be read as the declared type.
+MALFORMED = "_malformed"
+
+
 def conform_schema(df: DataFrame, table: str, defaults: dict[str, object] | None = None) -> DataFrame:
     """Cast to the declared types and order; absent columns become their default or null.
 
-    Casts use ``try_cast``-like semantics through ``try_cast`` so one malformed value
-    does not fail the load; the constraint checks then reject such rows.
+    A value that can't be read as the declared type becomes null, so it does not fail the load; its column is
+    named in ``MALFORMED``, by which the constraint checks reject the row. That column is there only if a type differs.
     """
     defaults = defaults or {}
     present = set(df.columns)
-    cols = []
+    cols, read = [], {}
     for name, typ in schemas.column_types(table).items():
         if name in present:
-            cols.append(F.col(name).try_cast(typ).alias(name))
+            read[name] = F.col(name).try_cast(typ)
+            cols.append(read[name].alias(name))
         elif name in defaults:
             cols.append(F.lit(defaults[name]).cast(typ).alias(name))
         else:
             cols.append(F.lit(None).cast(typ).alias(name))
+    given, declared = dict(df.dtypes), dict(df.select(*cols).dtypes)
+    failed = [F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name))
+              for name, value in read.items() if given[name] != declared[name]]
+    if failed:
+        cols.append(F.array_compact(F.array(*failed)).alias(MALFORMED))
     return df.select(*cols)

@@ -75,14 +75,24 @@ def stream_identity_bridge(spark: SparkSession, landing: str, bridge: SnapshotTa
     """Grow the bridge from newly landed web events only, merging each batch into a new snapshot.
 
     The merge is the batch form (stored bridge + these events), so one batch over
-    everything equals the batch build, and replaying a batch leaves it unchanged.
+    everything equals the batch build, and replaying a batch leaves it unchanged. Ids that
+    have not signed in yet wait in a table beside the bridge with their first and last event, and bring
+    those times along when they do.
     """
+    waiting = SnapshotTable(spark, f"{bridge.path}_not_signed_in")
     source = (spark.readStream.schema(schemas.SCHEMAS["web_events"])
               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        merged = idn.build_identity_bridge(bridge.read(), batch)
-        bridge.publish(merged, note=f"batch {epoch}")
+        events = batch.select("user_pseudo_id", "user_id", "event_timestamp")
+        if waiting.exists():
+            events = events.unionByName(waiting.read().select(*events.columns))
+        bridge.publish(idn.build_identity_bridge(bridge.read(), events), note=f"batch {epoch}")
+        unsigned = events.join(bridge.read().select("user_pseudo_id"), "user_pseudo_id", "left_anti")
+        times = unsigned.groupBy("user_pseudo_id").agg(
+            F.array_distinct(F.array(F.min("event_timestamp"), F.max("event_timestamp"))).alias("times"))
+        waiting.publish(times.select("user_pseudo_id", F.lit(None).cast("long").alias("user_id"),
+                                     F.explode("times").alias("event_timestamp")), note=f"batch {epoch}")
 
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     _run(writer, available_now, processing_time)

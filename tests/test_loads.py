@@ -42,7 +42,7 @@ def test_ingest_is_idempotent_and_quarantines(spark, tmp_path):
     first = ingest_export(spark, export, _users(spark), "web_events", target, quarantine, "event_date")
     again = ingest_export(spark, export, _users(spark), "web_events", target, quarantine, "event_date")
     assert (first.appended, again.appended) == (2, 0)
-    assert first.quarantined == 3
+    assert (first.quarantined, again.quarantined) == (3, 0)
     stored = spark.read.schema(schemas.SCHEMAS["web_events"]).parquet(target)
     assert sorted(r.event_id for r in stored.collect()) == ["e1", "e2"]
     reasons = {r.event_id: list(r.reasons) for r in spark.read.parquet(quarantine).collect()}
@@ -146,3 +146,16 @@ def test_bridge_never_reassigns(spark):
     assert rows["p1"].first_seen_at == ts("2025-12-01 00:00:00")
     assert rows["p9"].user_id == 1 and rows["p9"].bridge_id == 101
     assert rows["p9"].first_seen_at == ts("2026-01-15 00:00:00")
+
+
+def test_malformed_amount_is_quarantined(spark, tmp_path):
+    # Made-up clicks as text, one with a decimal comma.
+    clicks = table(spark, "affiliate_clicks", [
+        {"click_id": i, "user_id": 1, "advertiser_id": "a", "click_timestamp": ts("2026-05-01 10:00:00"), "converted": True,
+         "created_at": ts("2026-05-01 11:00:00")} for i in (1, 2)])
+    amount = F.when(F.col("click_id") == 1, "12.50").otherwise("12,50")
+    target, rejected = str(tmp_path / "clicks"), str(tmp_path / "rejected")
+    report = ingest_export(spark, clicks.withColumn("transaction_amount", amount), _users(spark), "affiliate_clicks", target, rejected)
+    assert (report.appended, report.quarantined) == (1, 1)
+    assert spark.read.parquet(target).first()["transaction_amount"] == D("12.50")
+    assert spark.read.parquet(rejected).first()["reasons"] == ["malformed:transaction_amount"]

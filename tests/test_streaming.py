@@ -73,3 +73,17 @@ def test_subscription_state_ignores_arrival_order(spark, tmp_path):
     state = SnapshotTable(spark, str(tmp_path / "state"))
     out = flows.stream_subscription_state(spark, str(landing), state, str(tmp_path / "ckpt")).collect()
     assert len(out) == 1 and out[0].status == "canceled" and out[0].change_id == 2
+
+
+def test_bridge_remembers_events_from_before_the_sign_in(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    days = [[_ev(1, None, "2026-05-01 12:00:00", user_pseudo_id="p")],
+            [_ev(2, 2, "2026-05-02 12:00:00", user_pseudo_id="p", event_timestamp=ts("2026-05-02 10:00:00"))]]
+    _land(spark, landing, days)
+    stored = table(spark, "identity_bridge", [{"bridge_id": 7, "user_pseudo_id": "q", "user_id": 1}])
+    bridge = SnapshotTable(spark, str(tmp_path / "bridge"))
+    bridge.publish(stored)
+    flows.stream_identity_bridge(spark, landing, bridge, str(tmp_path / "ckpt"))
+    row = bridge.read().filter("user_pseudo_id = 'p'").first()
+    assert (row["user_id"], row["first_seen_at"], row["last_seen_at"]) == (
+        2, ts("2026-05-01 10:00:00"), ts("2026-05-02 10:00:00"))
