@@ -15,38 +15,39 @@ import numpy as np
 
 BLOCK = 1024
 SLOTS = 1024
+_NONE = np.uint16(65_535)
 _ID = np.arange(1 << 16)
 # Class of an id: number of bits of id + 1, and the next bit after the first; then come the bits left.
 _WIDTH = np.floor(np.log2(_ID + 1)).astype(np.int64)
 _SPARE = np.maximum(_WIDTH - 1, 0)
-_CLASS = (2 * _WIDTH + (((_ID + 1) >> _SPARE) & 1)).astype(np.int64)
+_CLASS = (2 * _WIDTH + (((_ID + 1) >> _SPARE) & 1)).astype(np.int8)
 _CLASSES = int(_CLASS.max()) + 1
 _FIRST = np.array([np.argmax(_CLASS == c) if (_CLASS == c).any() else 0 for c in range(_CLASSES)], np.int64)
 _BITS = np.array([_SPARE[f] for f in _FIRST], np.uint64)
-_SCALE = 1 << 15
-_LEAST = 16 * np.arange(_CLASSES + 1, dtype=np.int32)
-_ROOM = _SCALE - int(_LEAST[-1])
-_TARGETS = np.where(np.arange(_CLASSES + 1)[None, :] > np.arange(_CLASSES)[:, None], _ROOM, 0).astype(np.int32)
+# Where classes start, in 32,768ths: each has 16 at least, and the rest of the room goes to those that come up.
+_EDGE = np.arange(_CLASSES + 1, dtype=np.int8)[:, None]
+_LEAST = 16 * _EDGE.astype(np.int16)
+_ROOM = np.int16((1 << 15) - 1 - int(_LEAST[-1, 0]))
 
 
 class _Model:
-    """What each block has learned so far."""
+    """What each block has learned so far. Small integers keep the tables of all blocks within a core's cache."""
 
     def __init__(self, blocks: int):
         self.row = np.arange(blocks)
-        self.after = np.full((2, blocks * SLOTS), -1, np.int32)  # last follower, by one and by two previous ids
+        self.after = np.full((2, blocks * SLOTS), _NONE, np.uint16)  # last follower, by one and by two previous ids
         self.trust = np.full((2, blocks), 1 << 14, np.int64)
-        self.classes = np.tile(np.linspace(0, _ROOM, _CLASSES + 1).astype(np.int32), (blocks, 1))
+        self.classes = np.repeat(np.linspace(0, _ROOM, _CLASSES + 1).astype(np.int16)[:, None] + _LEAST, blocks, axis=1)
         self.previous = np.zeros((2, blocks), np.int64)
         self._look()
 
     def _look(self) -> None:
         one, two = self.previous
-        self.slot = (self.row * SLOTS + one * 40_503 % 65_521 % SLOTS,
-                     self.row * SLOTS + (one * 40_503 + two * 30_011 + 7) % 65_521 % SLOTS)
+        start, mixed = self.row * SLOTS, one * 40_503
+        self.slot = start + ((mixed & 0xFFFF) >> 6), start + ((mixed + two * 30_011 & 0xFFFF) >> 6)
         self.guess = self.after[0][self.slot[0]], self.after[1][self.slot[1]]
-        share_two = np.where(self.guess[1] >= 0, self.trust[1], 0)
-        share_one = np.where((self.guess[0] >= 0) & (self.guess[0] != self.guess[1]),
+        share_two = np.where(self.guess[1] != _NONE, self.trust[1], 0)
+        share_one = np.where((self.guess[0] != _NONE) & (self.guess[0] != self.guess[1]),
                              (65_536 - share_two) * self.trust[0] >> 16, 0)
         # Order 0 keeps enough of the range for every class to have some.
         share_one = np.minimum(share_one, 65_536 - 2_048 - share_two)
@@ -55,21 +56,26 @@ class _Model:
 
     def bounds(self, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of the code range of a class of ids."""
-        low = self.classes[self.row, kind] + _LEAST[kind]
-        high = self.classes[self.row, kind + 1] + _LEAST[kind + 1]
+        low, high = self.classes[kind, self.row], self.classes[kind + 1, self.row]
         return self.ends[1] + (low * self.rest >> 15), self.ends[1] + (high * self.rest >> 15)
 
     def find_class(self, value: np.ndarray) -> np.ndarray:
-        edges = (self.classes[:, 1:-1] + _LEAST[1:-1]) * self.rest.astype(np.int32)[:, None] >> 15
-        return np.count_nonzero(edges <= (value - self.ends[1])[:, None], axis=1)
+        """The class whose code range holds the value: the last one that starts at it or before."""
+        last = ((value - self.ends[1] + 1 << 15) - 1) // self.rest
+        begun = self.classes[1:-1] <= np.clip(last, -1, 32_767).astype(np.int16)
+        return begun.view(np.uint8).sum(0, dtype=np.uint8).astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
         for order in (0, 1):
             guess = self.guess[order]
             right = np.where(guess == ids, 61_000, 600)
-            self.trust[order] += np.where(guess >= 0, (right - self.trust[order]) >> 4, 0)
+            self.trust[order] += np.where(guess != _NONE, (right - self.trust[order]) >> 4, 0)
             self.after[order][self.slot[order]] = ids
-        self.classes += (_TARGETS[_CLASS[ids]] - self.classes) >> 5
+        change = (_EDGE > _CLASS[ids]) * _ROOM
+        change += _LEAST
+        change -= self.classes
+        change >>= 5
+        self.classes += change
         self.previous = np.stack([ids, self.previous[0]])
         self._look()
 
@@ -96,7 +102,7 @@ def encode(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, np.iinfo(np.uint64).max)
     words, used = np.zeros((blocks, 3 * BLOCK + 8), ">u2"), np.zeros(blocks, np.int64)
     for now in padded[:min(BLOCK, len(ids))]:
-        kind = _CLASS[now]
+        kind = _CLASS[now].astype(np.int64)
         start, end = model.bounds(kind)
         by_two, by_one = now == model.guess[1], now == model.guess[0]
         known = by_two | by_one

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from readerscope.llm import token_codec
 from readerscope.llm.tokens import encoder
 
-IDS_PER_RUN = 3_000_000
+IDS_PER_RUN = 6_000_000
 _SCHEMA = ("part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary, "
            "sizes array<long>, checks array<long>")
 
