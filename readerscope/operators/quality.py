@@ -29,6 +29,15 @@ def _check_row(df: DataFrame, check: str, subject: str, observed: Column, expect
         expected.alias("expected"), passed.alias("passed"))
 
 
+def _violations(df: DataFrame, check: str, counts: dict[str, Column]) -> DataFrame:
+    """A row per subject with its number of violations, all counted in one pass over the table."""
+    found = F.array(*[F.struct(F.lit(subject).alias("subject"), n.cast("double").alias("observed"))
+                      for subject, n in counts.items()])
+    return df.agg(found.alias("found")).select(F.inline("found")).select(
+        F.lit(check).alias("check"), "subject", "observed", F.lit("0").alias("expected"),
+        (F.col("observed") == 0).alias("passed"))
+
+
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     out = None
     for f in frames:
@@ -161,12 +170,11 @@ def check_unique(tables: dict[str, DataFrame], keys: Iterable[tuple[str, str]] =
 
 def check_domains(tables: dict[str, DataFrame], domains: dict | None = None) -> DataFrame:
     """Rows whose non-null coded value is not exactly in its allowed list; copies count."""
-    domains = domains or schemas.DOMAINS
-    frames = []
-    for (table, col), allowed in domains.items():
+    counts: dict[str, dict[str, Column]] = {}
+    for (table, col), allowed in (domains or schemas.DOMAINS).items():
         bad = F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*allowed))
-        frames.append(_check_row(tables[table], "domain", f"{table}.{col}", bad, F.lit("0"), F.lit(True)))
-    return _union(frames).withColumn("passed", F.col("observed") == 0)
+        counts.setdefault(table, {})[f"{table}.{col}"] = bad
+    return _union(_violations(tables[table], "domain", found) for table, found in counts.items())
 
 
 _HASH_FORMAT = "^[0-9a-f]{64}$"
@@ -190,26 +198,19 @@ def check_invariants(users: DataFrame, web_events: DataFrame, demographics: Data
                 .agg(F.bool_or("is_bounce").alias("b"), F.count(F.lit(1)).alias("n")))
     rate_bad = ((F.col("open_rate") < 0) | (F.col("open_rate") > 1) | (F.col("click_through_rate") < 0)
                 | (F.col("click_through_rate") > 1))
-    rows = [
-        _check_row(users, "invariant", "account_age_range",
-                   F.count_if(~F.col("account_age_days").between(1, 3650)), F.lit("0"), F.lit(True)),
-        _check_row(users, "invariant", "users_hash_format", F.count_if(hashed_bad), F.lit("0"), F.lit(True)),
-        _check_row(demographics, "invariant", "demographics_hash_format", F.count_if(hashed_bad), F.lit("0"),
-                   F.lit(True)),
-        _check_row(web_events, "invariant", "future_events",
-                   F.countDistinct(F.when(F.col("event_timestamp") > cut, F.col("event_id"))), F.lit("0"),
-                   F.lit(True)),
-        _check_row(sessions, "invariant", "bounce_single_event", F.count_if(F.col("b") & (F.col("n") > 1)),
-                   F.lit("0"), F.lit(True)),
-        _check_row(newsletter, "invariant", "newsletter_count_flags",
-                   F.count_if(F.col("newsletter_count") != flags), F.lit("0"), F.lit(True)),
-        _check_row(newsletter, "invariant", "newsletter_score_rate",
-                   F.count_if(F.col("email_engagement_score") != derived_email_score(F.col("open_rate"))),
-                   F.lit("0"), F.lit(True)),
-        _check_row(newsletter, "invariant", "newsletter_rate_range", F.count_if(rate_bad), F.lit("0"),
-                   F.lit(True)),
+    per_table = [
+        (users, {"account_age_range": F.count_if(~F.col("account_age_days").between(1, 3650)),
+                 "users_hash_format": F.count_if(hashed_bad)}),
+        (demographics, {"demographics_hash_format": F.count_if(hashed_bad)}),
+        (web_events, {"future_events": F.countDistinct(F.when(F.col("event_timestamp") > cut, F.col("event_id")))}),
+        (sessions, {"bounce_single_event": F.count_if(F.col("b") & (F.col("n") > 1))}),
+        (newsletter, {
+            "newsletter_count_flags": F.count_if(F.col("newsletter_count") != flags),
+            "newsletter_score_rate":
+                F.count_if(F.col("email_engagement_score") != derived_email_score(F.col("open_rate"))),
+            "newsletter_rate_range": F.count_if(rate_bad)}),
     ]
-    return _union(rows).withColumn("passed", F.col("observed") == 0)
+    return _union(_violations(table, "invariant", counts) for table, counts in per_table)
 
 
 def coverage_alerts(users: DataFrame, web_events: DataFrame, demographics: DataFrame,

@@ -163,14 +163,15 @@ def _finish(algorithm: str, k: int, seed: int, scaled: DataFrame, centers_raw: l
 
 
 def cluster_kmeans(scaled: DataFrame, k: int = config.DEFAULT_K, seed: int = config.SEED, n_init: int = 3,
-                   max_iter: int = 20, exact: bool = True) -> ClusterRun:
+                   max_iter: int = 20, exact: bool = True, most_iter: int = 10_000) -> ClusterRun:
     """K-means, best of ``n_init`` seeded starts by total within-cluster squared distance.
 
     Starts run with MLlib's default tolerance. With ``exact``, the winning seed
     is fitted again from the same initialisation down to a fixed point
     (tolerance 0), so every centroid is the mean of its members and every user
     sits with its nearest centroid. Cluster ids run 0..k−1 by size descending,
-    ties by smallest member id.
+    ties by smallest member id. A fit that has no fixed point after ``most_iter``
+    passes is an error.
     """
     v = _vectors(scaled)
 
@@ -182,7 +183,9 @@ def cluster_kmeans(scaled: DataFrame, k: int = config.DEFAULT_K, seed: int = con
     starts = [(seed + i, run(seed + i, max_iter, 1e-4)) for i in range(n_init)]
     best_seed, model = min(starts, key=lambda s: float(s[1].summary.trainingCost))
     if exact:
-        model = run(best_seed, 300, 0.0)
+        model = run(best_seed, most_iter, 0.0)
+        if model.summary.numIter >= most_iter:
+            raise RuntimeError(f"k-means with k = {k} has not converged after {most_iter} passes")
     raw = model.transform(v).select("user_id", "raw")
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     return _finish("kmeans", k, seed, scaled, centers, raw, float(model.summary.trainingCost))

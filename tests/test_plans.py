@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from readerscope import schemas
 from readerscope.operators import features as fe
 from readerscope.operators import reports as rp
+from readerscope.plans import jobs
 from readerscope.sources import Tables
 
 
@@ -35,3 +37,11 @@ def test_share_window_runs_on_grouped_rows_only(spark, data_root):
     window_at = plan.find("Window")
     assert window_at >= 0
     assert "HashAggregate" in plan[window_at:]
+
+
+def test_checks_read_each_table_once(spark, data_root):
+    """However many columns are checked, a table is scanned once; sessions need a pass of their own."""
+    root = f"{data_root}/sf0.001"
+    for report, scans in ((jobs.check_domains(spark, root), len({table for table, _ in schemas.DOMAINS})),
+                          (jobs.check_invariants(spark, root), 5)):
+        assert report._jdf.queryExecution().optimizedPlan().collectLeaves().size() == scans

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from readerscope import schemas
 from readerscope.operators import scoring as sc
@@ -58,6 +59,30 @@ def test_kmeans_recovers_planted_clusters(spark):
         assert abs(dists[r.cluster_id] - r.distance) < 1e-9
 
 
+def test_kmeans_without_a_fixed_point_is_an_error(spark):
+    df, _, _ = _blobs(spark, spread=4.0)
+    with pytest.raises(RuntimeError, match="not converged"):
+        sg.cluster_kmeans(df, k=5, n_init=1, most_iter=1)
+
+
+def test_bisecting_recovers_planted_clusters(spark):
+    df, truth, _ = _blobs(spark)
+    run = sg.cluster_bisecting(df, k=3)
+    rows = run.assignments.collect()
+    assert {(truth[r.user_id], r.cluster_id) for r in rows} == {(0, 0), (1, 1), (2, 2)}  # ids go by size
+    for r in rows:
+        assert r.distance == pytest.approx(np.linalg.norm(np.array(r.scaled) - np.array(run.centers[r.cluster_id])))
+
+
+def test_mixture_recovers_planted_clusters_with_memberships(spark):
+    df, truth, _ = _blobs(spark, sizes=(200, 150, 100))
+    rows = sg.cluster_gmm(df, k=3).assignments.collect()
+    assert {(truth[r.user_id], r.cluster_id) for r in rows} == {(0, 0), (1, 1), (2, 2)}
+    for r in rows:
+        assert sum(r.membership) == pytest.approx(1.0)
+        assert int(np.argmax(r.membership)) == r.cluster_id
+
+
 def test_silhouette_matches_brute_force(spark):
     df, truth, x = _blobs(spark, sizes=(30, 20, 1, 15), spread=2.5, seed=3)
     labels = np.array([truth[i] for i in range(len(x))])
