@@ -22,9 +22,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score(docs, model).filter("toxicity < 0.5").select(*docs.columns)
 
 
+#: Jaccard similarity, in a hundred, from which two documents of the corpus count as near-duplicates.
+NEAR_PERCENT = 80
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates; repeated rows stay once."""
-    dropped = near_duplicates.link_near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_id"))
+    dropped = near_duplicates.link_near_duplicates(docs, NEAR_PERCENT).filter("not kept").select(F.col("doc_id").alias("_id"))
     return docs.join(dropped.distinct(), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti").distinct()
 
 

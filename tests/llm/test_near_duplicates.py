@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from readerscope.llm import near_duplicates, near_vectors
 from readerscope.llm.words import shingles
 
@@ -57,11 +58,23 @@ def test_documents_equal_all_pairs(spark):
 def test_signatures_within_the_distance_share_an_index_key():
     rng = np.random.default_rng(0)
     a = rng.integers(0, 1 << 16, near_duplicates.VALUES, dtype=np.uint16)
-    for _ in range(200):
-        b = a.copy()
-        b[rng.choice(len(b), near_duplicates.DISTANCE, replace=False)] ^= np.uint16(1)
-        keys = near_duplicates.index_keys(np.stack([a, b]))
-        assert (keys[0] == keys[1]).any()
+    for percent in (80, 85):
+        distance = near_duplicates.search_distance(percent)
+        for _ in range(200):
+            b = a.copy()
+            b[rng.choice(len(b), distance, replace=False)] ^= np.uint16(1)
+            keys = near_duplicates.index_keys(np.stack([a, b]), distance)
+            assert (keys[0] == keys[1]).any()
+
+
+def test_corpus_keeps_one_of_texts_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for changed in ((), (20, 60, 100, 140), (20, 50, 80, 110, 140, 170)):  # Jaccard 176/216 and 166/226 with the first
+        texts.append(" ".join("new" + w if i in changed else w for i, w in enumerate(words)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["doc_id"] for r in near_duplicates.link_near_duplicates(docs).filter("kept").orderBy("doc_id").collect()] == [0, 1, 2]
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").orderBy("doc_id").collect()] == [0, 2]
 
 
 def test_no_documents(spark):
