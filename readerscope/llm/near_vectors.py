@@ -5,6 +5,10 @@ every node gets edges to close nodes, pruned so that they lead in different dire
 has in its shards are united. Each node is then searched for in its shards: a greedy walk from the shard's medoids, which
 widens to all neighbours within range once it gets there. Links are confirmed in double precision. An audit compares the
 links of some nodes with all there are; if too few were found, the search is repeated with more overlap.
+
+A dense group of different vectors can hold more centres than a node has shards, and then most of its pairs never meet. If the
+audit still fails with the most overlap, the nodes around such centres are compared with all that can link with them, pair
+by pair of bounded blocks, and if even that leaves too few links, all nodes are compared with each other.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ SHARD_NODES, MOST_SHARDS, SAMPLE_NODES = 1_500, 4_096, 20_000
 CLOSE, DEGREE, SPREAD = 64, 24, 1.2
 BEAM, STARTS = 8, 32
 AUDITED, RECALL = 200, 0.95
+BLOCK_BYTES = 16_000_000
+# A node this near to a centre has all its links within twice the angle.
+REACH = 2 * COSINE ** 2 - 1
 
 
 def link_near_vectors(vectors: DataFrame, overlaps: tuple[int, ...] = (3, 6, 12)) -> DataFrame:
@@ -46,6 +53,10 @@ def link_near_vectors(vectors: DataFrame, overlaps: tuple[int, ...] = (3, 6, 12)
             found = checkpointed(_search(_shards(nodes, centres, overlap)))
             if _recall(nodes, found) >= RECALL:
                 break
+        else:
+            found = _recounted(found, _dense_groups(nodes, centres))
+            if _recall(nodes, found) < RECALL:
+                found = _recounted(found, nodes.select(F.lit(0).alias("group"), "node", "copies", "unit", F.lit(True).alias("own")))
     per_node = found.groupBy("node").agg(F.sum("others").alias("others"))
     edges = found.select("node", F.explode("linked").alias("other"))
     components = connected_components(edges, "node", "other").join(nodes.select("node", "vec_id"), "node")
@@ -238,8 +249,84 @@ def _in_range(units: np.ndarray, graph: tuple[np.ndarray, np.ndarray], starts: n
     return queries[row[other]], node[other]
 
 
+def _dense_groups(nodes: DataFrame, centres: np.ndarray) -> DataFrame:
+    """(group, node, copies, unit, own): the nodes around centres that are near-duplicates of each other.
+
+    A group's own nodes have their nearest such centre in it and within range; with them stand all nodes that can link with one of them.
+    """
+    lengths = np.linalg.norm(centres, axis=1, keepdims=True)
+    centres = centres / np.where(lengths > 0, lengths, 1)
+    near = centres @ centres.T >= COSINE
+    np.fill_diagonal(near, False)
+    dense = near.any(1)
+    centres, near = centres[dense], near[np.ix_(dense, dense)]
+    group = np.arange(len(centres))
+    for k in range(len(centres)):
+        group[np.isin(group, group[near[k]])] = group[k]
+    firsts, order = np.unique(group), np.argsort(group, kind="stable")
+    starts = np.searchsorted(group[order], firsts)
+
+    def assign(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame) and len(firsts):
+                cosines = np.maximum.reduceat(_matrix(frame["unit"], centres.shape[1]) @ centres[order].T, starts, axis=1)
+                row, column = np.nonzero(cosines >= REACH - 1e-9)
+                own = (cosines[row, column] >= COSINE) & (cosines.argmax(1)[row] == column)
+                yield frame.iloc[row].assign(group=column, own=own)
+
+    return nodes.select("node", "copies", "unit").mapInPandas(assign, "group int, node long, copies long, unit binary, own boolean")
+
+
+def _recounted(found: DataFrame, members: DataFrame) -> DataFrame:
+    """``found`` with exact numbers for each group's own nodes, which are compared with all members of the group."""
+    members = checkpointed(members)
+    blocks = members.groupBy("group").agg(F.ceil(F.sum(F.length("unit")) / F.lit(BLOCK_BYTES)).cast("int").alias("n_blocks"))
+    pairs = (members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks").cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+             .withColumn("x", F.least("block", "with")).withColumn("y", F.greatest("block", "with")))
+    exact = (pairs.select("group", "x", "y", "block", "node", "copies", "unit", "own").repartition("group", "x", "y")
+             .sortWithinPartitions("group", "x", "y", "block", "node")
+             .mapInPandas(_compare, "node long, others long, linked array<long>"))
+    own = members.filter("own").select("node", F.lit(True).alias("own"))
+    rest = found.join(own, "node", "left").select("node", F.when(F.col("own"), 0).otherwise(F.col("others")).alias("others"), "linked")
+    return checkpointed(rest.unionByName(exact))
+
+
+def _compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The links between two blocks, or within one: how many rows each own node links with, and enough links to connect them."""
+    for members in sorted_groups(frames, ["group", "x", "y"]):
+        nodes, copies = members["node"].to_numpy(np.int64), members["copies"].to_numpy(np.int64)
+        own = members["own"].to_numpy(bool)
+        units = _matrix(members["unit"], len(members["unit"].iloc[0]) // 8)
+        within = members["x"].iloc[0] == members["y"].iloc[0]
+        cut = 0 if within else int((members["block"] == members["x"].iloc[0]).sum())
+        left, right = slice(0, len(nodes) if within else cut), slice(cut, len(nodes))
+        others, linked = np.zeros(len(nodes), np.int64), [[] for _ in nodes]
+        label = np.arange(len(nodes))
+        for start in range(0, left.stop, 256):
+            rows = np.arange(start, min(start + 256, left.stop))
+            near = units[rows] @ units[right].T >= COSINE
+            if within:
+                near[np.arange(len(rows)), rows] = False
+            near &= own[rows, None] | own[None, right]
+            others[rows] += near @ copies[right]
+            if not within:
+                others[right] += copies[rows] @ near
+            for k in np.flatnonzero(near.any(1)):
+                labels = label[right][near[k]]
+                apart = np.unique(labels[labels != label[rows[k]]])
+                if len(apart):
+                    linked[rows[k]] += nodes[apart].tolist()
+                    label[np.isin(label, apart)] = label[rows[k]]
+        yield pd.DataFrame({"node": nodes, "others": np.where(own, others, 0), "linked": linked})
+
+
 def _recall(nodes: DataFrame, found: DataFrame) -> float:
-    """Share of all links of some nodes that the search found; the nodes are compared with every other node."""
+    """Share of all links of some nodes that the search found; the nodes are compared with every other node.
+
+    The smaller of the share of all these links and the mean of the nodes' own shares, so that neither a large group hides what
+    small ones lack nor the other way round.
+    """
     some = nodes.orderBy(F.xxhash64("digest")).limit(AUDITED).select("node", "unit").toPandas()
     width = len(some["unit"].iloc[0]) // 8
     queries, ids = _matrix(some["unit"], width), some["node"].to_numpy(np.int64)
@@ -251,8 +338,13 @@ def _recall(nodes: DataFrame, found: DataFrame) -> float:
                 near = _matrix(frame["unit"], width) @ queries.T >= COSINE
                 near &= frame["node"].to_numpy(np.int64)[:, None] != ids
                 total += (near * frame["copies"].to_numpy(np.int64)[:, None]).sum(0)
-        yield pd.DataFrame({"true": [int(total.sum())]})
+        yield pd.DataFrame({"node": ids, "others": total})
+
+    def totals(counts: DataFrame) -> np.ndarray:
+        per_node = dict(counts.groupBy("node").agg(F.sum("others")).collect())
+        return np.array([per_node.get(node, 0) for node in ids.tolist()])
 
-    true = nodes.mapInPandas(compare, "true long").agg(F.sum("true")).first()[0]
-    hit = found.filter(F.col("node").isin(ids.tolist())).agg(F.sum("others")).first()[0] or 0
-    return hit / true if true else 1.0
+    true = totals(nodes.mapInPandas(compare, "node long, others long"))
+    hit = totals(found.filter(F.col("node").isin(ids.tolist())))[true > 0]
+    true = true[true > 0]
+    return min(hit.sum() / true.sum(), (hit / true).mean()) if len(true) else 1.0

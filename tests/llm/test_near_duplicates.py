@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from readerscope.llm import near_duplicates, near_vectors
@@ -98,3 +99,22 @@ def test_vectors_equal_all_pairs(spark):
     got = {r["vec_id"]: r for r in near_vectors.link_near_vectors(vectors).collect()}
     assert [got[i]["component_id"] for i in range(len(rows))] == expected
     assert [got[i]["n_links"] for i in range(len(rows))] == [*(near.sum(1) - 1), 0, 0, 0, 0, 0]
+
+
+@pytest.mark.parametrize("recall", [0.95, 1.01])  # the second is never reached, so all nodes are compared
+def test_dense_group_over_many_shards_keeps_its_links(spark, monkeypatch, recall):
+    monkeypatch.setattr(near_vectors, "RECALL", recall)
+    monkeypatch.setattr(near_vectors, "SHARD_NODES", 20)
+    monkeypatch.setattr(near_vectors, "BLOCK_BYTES", 60_000)
+    rng = np.random.default_rng(8)
+    dense = rng.normal(size=32) + rng.normal(size=(1_200, 32)) * 0.25
+    pairs = np.repeat(rng.normal(size=(400, 32)), 2, axis=0) + rng.normal(size=(800, 32)) * 0.1
+    rows = np.concatenate([dense, pairs])
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    true = (units @ units.T >= 0.9).sum(1) - 1
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in near_vectors.link_near_vectors(vectors, overlaps=(2,)).collect()}
+    n_links = np.array([got[i]["n_links"] for i in range(len(rows))])
+    assert (n_links <= true).all()
+    assert n_links[:1_200].tolist() == true[:1_200].tolist()
+    assert n_links[1_200:].sum() >= min(recall, 1) * true[1_200:].sum()
