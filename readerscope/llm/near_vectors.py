@@ -1,6 +1,6 @@
 """Near-duplicate vectors found by searching robust-pruned graphs.
 
-Equal vectors are one node. Nodes go to the shards of their nearest cluster centres, so shards overlap. In each shard
+Equal vectors are one node. Each vector length has shards of its own. Nodes go to the shards of their nearest cluster centres, so shards overlap. In each shard
 every node gets edges to close nodes, pruned so that they lead in different directions; the edges that a node
 has in its shards are united. Each node is then searched for in its shards: a greedy walk from the shard's medoids, which
 widens to all neighbours within range once it gets there. Links are confirmed in double precision. An audit compares the
@@ -46,9 +46,8 @@ def link_near_vectors(vectors: DataFrame, overlaps: tuple[int, ...] = (3, 6, 12)
                          .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit"))
                          .withColumn("node", F.monotonically_increasing_id()))
     found = nodes.select("node", F.lit(0).cast("long").alias("others"), F.array().cast("array<long>").alias("linked")).limit(0)
-    n_nodes = nodes.count()
-    if n_nodes:
-        centres = _centres(nodes, n_nodes)
+    centres = _centres(nodes)
+    if centres:
         for overlap in overlaps:
             found = checkpointed(_search(_shards(nodes, centres, overlap)))
             if _recall(nodes, found) >= RECALL:
@@ -56,7 +55,7 @@ def link_near_vectors(vectors: DataFrame, overlaps: tuple[int, ...] = (3, 6, 12)
         else:
             found = _recounted(found, _dense_groups(nodes, centres))
             if _recall(nodes, found) < RECALL:
-                found = _recounted(found, nodes.select(F.lit(0).alias("group"), "node", "copies", "unit", F.lit(True).alias("own")))
+                found = _recounted(found, nodes.select(F.length("unit").alias("group"), "node", "copies", "unit", F.lit(True).alias("own")))
     per_node = found.groupBy("node").agg(F.sum("others").alias("others"))
     edges = found.select("node", F.explode("linked").alias("other"))
     components = connected_components(edges, "node", "other").join(nodes.select("node", "vec_id"), "node")
@@ -84,22 +83,31 @@ def _units(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"vec_id": frame["vec_id"], "digest": digests, "unit": units})
 
 
-def _matrix(units: Iterable[bytes], width: int) -> np.ndarray:
-    """Vectors of the usual length; others become zero and so link with nothing here."""
-    blank = bytes(8 * width)
-    return np.frombuffer(b"".join(u if len(u) == 8 * width else blank for u in units)).reshape(-1, width)
+def _matrix(units: Iterable[bytes]) -> np.ndarray:
+    """Vectors of one length."""
+    units = list(units)
+    return np.frombuffer(b"".join(units)).reshape(len(units), -1)
 
 
-def _centres(nodes: DataFrame, n_nodes: int) -> np.ndarray:
+def _by_length(frame: pd.DataFrame) -> Iterable[tuple[int, pd.DataFrame]]:
+    """The rows of each vector length, after that length."""
+    return frame.groupby(frame["unit"].map(len) // 8)
+
+
+def _centres(nodes: DataFrame) -> dict[int, np.ndarray]:
+    """The cluster centres of each vector length; one without a direction where all nodes fit in one shard."""
+    counts = nodes.groupBy((F.length("unit") / 8).cast("int").alias("width")).count().orderBy("width").collect()
+    return {width: np.zeros((1, width)) if n < SHARD_NODES else _clustered(nodes.filter(F.length("unit") == 8 * width), n)
+            for width, n in counts}
+
+
+def _clustered(nodes: DataFrame, n_nodes: int) -> np.ndarray:
     """Cluster centres by a few k-means passes over a bounded sample of the nodes."""
     share = min(1.0, SAMPLE_NODES / n_nodes)
     chosen = F.pmod(F.xxhash64("digest"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
-    units = nodes.filter(chosen).select("unit").limit(SAMPLE_NODES).toPandas()["unit"]
-    lengths = [len(u) // 8 for u in units]
-    width = max(set(lengths), key=lengths.count) if lengths else 1
-    sample = _matrix(units, width)
-    k = min(MOST_SHARDS, n_nodes // SHARD_NODES + 1, max(1, len(sample)))
-    centres = sample[np.random.default_rng(0).permutation(len(sample))[:k]] if len(sample) else np.zeros((1, width))
+    sample = _matrix(nodes.filter(chosen).select("unit").limit(SAMPLE_NODES).toPandas()["unit"])
+    k = min(MOST_SHARDS, n_nodes // SHARD_NODES + 1, len(sample))
+    centres = sample[np.random.default_rng(0).permutation(len(sample))[:k]]
     for _ in range(8 if k > 1 else 0):
         nearest = (sample @ centres.T).argmax(1)
         sums = np.zeros_like(centres)
@@ -109,13 +117,15 @@ def _centres(nodes: DataFrame, n_nodes: int) -> np.ndarray:
     return centres
 
 
-def _shards(nodes: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
+def _shards(nodes: DataFrame, centres: dict[int, np.ndarray], overlap: int) -> DataFrame:
     """(shard, node, copies, unit, shards): each node in the shards of its ``overlap`` nearest centres."""
+    firsts = dict(zip(centres, np.cumsum([0, *map(len, centres.values())]).tolist(), strict=False))
+
     def assign(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            if len(frame):
-                near = np.argsort(-(_matrix(frame["unit"], centres.shape[1]) @ centres.T), axis=1, kind="stable")
-                yield frame.assign(shards=list(np.sort(near[:, :overlap].astype(np.int32), axis=1)))
+            for width, rows in _by_length(frame):
+                near = np.argsort(-(_matrix(rows["unit"]) @ centres[width].T), axis=1, kind="stable")
+                yield rows.assign(shards=list(np.sort((firsts[width] + near[:, :overlap]).astype(np.int32), axis=1)))
 
     return (nodes.select("node", "copies", "unit")
             .mapInPandas(assign, "node long, copies long, unit binary, shards array<int>")
@@ -138,7 +148,7 @@ def _build(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pruned edges of each shard in both directions, so that every node can be reached."""
     for group in sorted_groups(frames, ["shard"]):
         nodes = group["node"].to_numpy(np.int64)
-        units = _matrix(group["unit"], len(group["unit"].iloc[0]) // 8)
+        units = _matrix(group["unit"])
         edges = [np.empty((2, 0), np.int64)]
         for start in range(0, len(nodes), 256):
             cosines = units[start:start + 256] @ units.T
@@ -170,7 +180,7 @@ def _prune(cosines: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 def _walk(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for group in sorted_groups(frames, ["shard"]):
         nodes, copies = group["node"].to_numpy(np.int64), group["copies"].to_numpy(np.int64)
-        units = _matrix(group["unit"], len(group["unit"].iloc[0]) // 8)
+        units = _matrix(group["unit"])
         # Of the united edges, those within the shard: neighbours of node k are there[ends[k]:ends[k + 1]].
         here = np.repeat(np.arange(len(nodes)), [len(n) for n in group["neighbours"]])
         ids = np.concatenate([*group["neighbours"], np.empty(0, np.int64)]).astype(np.int64)
@@ -178,14 +188,14 @@ def _walk(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inside = nodes[there] == ids
         graph = np.searchsorted(here[inside], np.arange(len(nodes) + 1)), there[inside]
         mine = np.stack(group["shards"])
-        shard = group["shard"].iloc[0]
+        shard, none = group["shard"].iloc[0], np.iinfo(np.int32).max
         starts = _medoids(units)
         others, linked = np.zeros(len(nodes), np.int64), [[] for _ in nodes]
         parent = np.arange(len(nodes))
         for start in range(0, len(nodes), 512):
             left, right = _in_range(units, graph, starts, np.arange(start, min(start + 512, len(nodes))))
             common = (mine[left, :, None] == mine[right, None, :]).any(2)
-            first = np.where(common, mine[left], MOST_SHARDS).min(1, initial=MOST_SHARDS)
+            first = np.where(common, mine[left], none).min(1, initial=none)
             np.add.at(others, left[first == shard], copies[right[first == shard]])
             for a, b in zip(left.tolist(), right.tolist(), strict=True):
                 while parent[a] != a:
@@ -249,11 +259,28 @@ def _in_range(units: np.ndarray, graph: tuple[np.ndarray, np.ndarray], starts: n
     return queries[row[other]], node[other]
 
 
-def _dense_groups(nodes: DataFrame, centres: np.ndarray) -> DataFrame:
+def _dense_groups(nodes: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
     """(group, node, copies, unit, own): the nodes around centres that are near-duplicates of each other.
 
     A group's own nodes have their nearest such centre in it and within range; with them stand all nodes that can link with one of them.
     """
+    dense = {width: found for width, own in centres.items() if len((found := _dense_centres(own))[1])}
+
+    def assign(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for width, rows in _by_length(frame):
+                if width in dense:
+                    among, starts = dense[width]
+                    cosines = np.maximum.reduceat(_matrix(rows["unit"]) @ among.T, starts, axis=1)
+                    row, column = np.nonzero(cosines >= REACH - 1e-9)
+                    own = (cosines[row, column] >= COSINE) & (cosines.argmax(1)[row] == column)
+                    yield rows.iloc[row].assign(group=width * MOST_SHARDS + column, own=own)
+
+    return nodes.select("node", "copies", "unit").mapInPandas(assign, "group long, node long, copies long, unit binary, own boolean")
+
+
+def _dense_centres(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centres with another one in range, those that are connected side by side, and where each such group starts."""
     lengths = np.linalg.norm(centres, axis=1, keepdims=True)
     centres = centres / np.where(lengths > 0, lengths, 1)
     near = centres @ centres.T >= COSINE
@@ -263,18 +290,8 @@ def _dense_groups(nodes: DataFrame, centres: np.ndarray) -> DataFrame:
     group = np.arange(len(centres))
     for k in range(len(centres)):
         group[np.isin(group, group[near[k]])] = group[k]
-    firsts, order = np.unique(group), np.argsort(group, kind="stable")
-    starts = np.searchsorted(group[order], firsts)
-
-    def assign(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame) and len(firsts):
-                cosines = np.maximum.reduceat(_matrix(frame["unit"], centres.shape[1]) @ centres[order].T, starts, axis=1)
-                row, column = np.nonzero(cosines >= REACH - 1e-9)
-                own = (cosines[row, column] >= COSINE) & (cosines.argmax(1)[row] == column)
-                yield frame.iloc[row].assign(group=column, own=own)
-
-    return nodes.select("node", "copies", "unit").mapInPandas(assign, "group int, node long, copies long, unit binary, own boolean")
+    order = np.argsort(group, kind="stable")
+    return centres[order], np.unique(group[order], return_index=True)[1]
 
 
 def _recounted(found: DataFrame, members: DataFrame) -> DataFrame:
@@ -297,7 +314,7 @@ def _compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for members in sorted_groups(frames, ["group", "x", "y"]):
         nodes, copies = members["node"].to_numpy(np.int64), members["copies"].to_numpy(np.int64)
         own = members["own"].to_numpy(bool)
-        units = _matrix(members["unit"], len(members["unit"].iloc[0]) // 8)
+        units = _matrix(members["unit"])
         within = members["x"].iloc[0] == members["y"].iloc[0]
         cut = 0 if within else int((members["block"] == members["x"].iloc[0]).sum())
         left, right = slice(0, len(nodes) if within else cut), slice(cut, len(nodes))
@@ -328,16 +345,18 @@ def _recall(nodes: DataFrame, found: DataFrame) -> float:
     small ones lack nor the other way round.
     """
     some = nodes.orderBy(F.xxhash64("digest")).limit(AUDITED).select("node", "unit").toPandas()
-    width = len(some["unit"].iloc[0]) // 8
-    queries, ids = _matrix(some["unit"], width), some["node"].to_numpy(np.int64)
+    ids = some["node"].to_numpy(np.int64)
+    queries = {width: (rows.index.to_numpy(), _matrix(rows["unit"])) for width, rows in _by_length(some)}
 
     def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(ids), np.int64)
         for frame in frames:
-            if len(frame):
-                near = _matrix(frame["unit"], width) @ queries.T >= COSINE
-                near &= frame["node"].to_numpy(np.int64)[:, None] != ids
-                total += (near * frame["copies"].to_numpy(np.int64)[:, None]).sum(0)
+            for width, rows in _by_length(frame):
+                if width in queries:
+                    at, units = queries[width]
+                    near = _matrix(rows["unit"]) @ units.T >= COSINE
+                    near &= rows["node"].to_numpy(np.int64)[:, None] != ids[at]
+                    total[at] += (near * rows["copies"].to_numpy(np.int64)[:, None]).sum(0)
         yield pd.DataFrame({"node": ids, "others": total})
 
     def totals(counts: DataFrame) -> np.ndarray:

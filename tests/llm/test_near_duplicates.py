@@ -118,3 +118,11 @@ def test_dense_group_over_many_shards_keeps_its_links(spark, monkeypatch, recall
     assert (n_links <= true).all()
     assert n_links[:1_200].tolist() == true[:1_200].tolist()
     assert n_links[1_200:].sum() >= min(recall, 1) * true[1_200:].sum()
+
+
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rng = np.random.default_rng(2)
+    rows = [(1 + rng.normal(size=width) * 0.05).tolist() for width in (3, 16, 5) for _ in range(20)]
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = near_vectors.link_near_vectors(vectors).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in got] == [(19, i // 20 * 20) for i in range(60)]
