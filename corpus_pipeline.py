@@ -28,8 +28,9 @@ NEAR_PERCENT = 80
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates; repeated rows stay once."""
-    dropped = near_duplicates.link_near_duplicates(docs, NEAR_PERCENT).filter("not kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped.distinct(), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti").distinct()
+    dropped = near_duplicates.link_near_duplicates(docs, NEAR_PERCENT).filter("not kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti").distinct()
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,13 +66,14 @@ def index_keys(signatures: np.ndarray, distance: int) -> np.ndarray:
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
+    """(doc_id, text_hash, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
 
     Texts are linked from a Jaccard similarity of ``percent`` in a hundred on.
     ``component_id`` is the smallest doc_id that the document reaches over links,
     itself included, and ``kept`` marks the document with that id. Null and empty texts have no
     shingles and no links. Repeated rows are links of each other and each give a
     row; rows without an id take part but never lend their id to a component.
+    ``text_hash`` (``xxhash64(text)``) tells apart different texts with one id.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     summaries = checkpointed(docs.mapInPandas(
@@ -91,8 +92,8 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     per_set = (nodes.select("digest", "doc_id")
                .join(linked.join(lowest, "component").select("digest", "lowest"), "digest", "left")
                .select("digest", F.coalesce("lowest", "doc_id").alias("component_id")))
-    return (summaries.select("doc_id", "n_shingles", "digest").join(per_set, "digest", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return (summaries.select("doc_id", "text_hash", "n_shingles", "digest").join(per_set, "digest", "left")
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

@@ -16,7 +16,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document with the smallest doc_id of its group of near-duplicates."""
-    return near_duplicates.link_near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates.link_near_duplicates(_table(spark, folder, "documents")).drop("text_hash")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

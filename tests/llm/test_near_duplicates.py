@@ -78,6 +78,14 @@ def test_corpus_keeps_one_of_texts_four_fifths_alike(spark):
     assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").orderBy("doc_id").collect()] == [0, 2]
 
 
+def test_corpus_drops_only_the_near_copy_of_rows_that_share_an_id(spark):
+    words = [f"w{i}" for i in range(200)]
+    text, copy, clean, other = " ".join(words), " ".join([*words[:-1], "new"]), " ".join(words[::-1]), " ".join(words[::3])
+    docs = spark.createDataFrame([(1, text), (None, copy), (None, clean), (7, copy), (7, other)], "doc_id long, text string")
+    got = {tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert got == {(1, text), (None, clean), (7, other)}
+
+
 def test_no_documents(spark):
     assert near_duplicates.link_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert near_vectors.link_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
