@@ -26,6 +26,8 @@ FURNITURE_WORDS = ("ad", "ads", "advert", "advertisement", "banner", "breadcrumb
                    "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related",
                    "replies", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget")
 ARTICLE = ("article", "main")
+# Elements that hold the article, whatever their class says of what else is on the page.
+HOLDERS = ("html", "body", *ARTICLE)
 # Elements without an end tag.
 VOID = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr")
 # Elements that run on within a line.
@@ -83,18 +85,22 @@ def read_blocks(page: str | None) -> list[tuple[bool, str]]:
             if name == "p" and open_elements and open_elements[-1][0] == "p":
                 open_elements.pop()
                 _, furniture, article = open_elements[-1] if open_elements else ("", False, False)
-            furniture = furniture or name in FURNITURE or (name == "header" and not article) or _is_furniture(tag[3])
+            furniture = furniture or name in FURNITURE or (name == "header" and not article) or _is_furniture(name, tag[3])
             article = article or name in ARTICLE
             open_elements.append((name, furniture, article))
     end_block()
     return blocks
 
 
-def _is_furniture(attributes: str) -> bool:
+def _is_furniture(name: str, attributes: str) -> bool:
     if not attributes:
         return False
+    if _HIDDEN.search(attributes):
+        return True
+    if name in HOLDERS:
+        return False
     words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
-    return not words.isdisjoint(FURNITURE_WORDS) or bool(_HIDDEN.search(attributes))
+    return not words.isdisjoint(FURNITURE_WORDS)
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:

@@ -127,3 +127,10 @@ def test_shared_lines_are_a_longest_common_subsequence():
         shared = html_text.shared_lines(a, b)
         rest = iter(b)
         assert len(shared) == table[-1][-1] and all(a[k] in rest for k in sorted(shared))
+
+
+def test_class_of_a_page_or_article_does_not_drop_its_text():
+    for page in ("<body class='has-sidebar'><p>Text</p></body>", "<main class='no-nav'><p>Text</p></main>",
+                 "<html id='search'><article class='share'><p>Text</p><div class='share'>Menu</div></article></html>"):
+        assert [text for _, text in html_text.read_blocks(page)] == ["Text"]
+    assert html_text.read_blocks("<article hidden>Text</article>") == []
