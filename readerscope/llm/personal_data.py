@@ -6,7 +6,7 @@ no shuffle, no Python. Positions count code points, ends are exclusive.
 Kinds, in order: ``email``, ``ip`` (four parts up to 255), ``card`` (12 to 19 digits that pass the Luhn
 check), ``phone`` (a plus sign and 9 to 15 digits), ``iban`` (mod-97 check) and ``national_id`` (three, two
 and four digits). The first four need no context. An account number or national id
-counts if its score, which nearby words raise, reaches ``MIN_SCORE``.
+counts if its score, which words before or after it raise, reaches ``MIN_SCORE``.
 """
 
 from __future__ import annotations
@@ -122,7 +122,8 @@ def _matches(kind: str, text: Column, possible: Column, searched: Column, patter
 
     def scored(span: Column) -> Column:
         before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        context = F.lower(F.substring(text, before + 1, span["start"] - before))
+        context = F.lower(F.concat_ws(" ", F.substring(text, before + 1, span["start"] - before),
+                                      F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))))
         bonus = F.when(context.rlike(f"\\b(?:{CONTEXT_WORDS[kind]})"), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"),
                         span["end"].alias("end"), F.lit(kind).alias("kind"),

@@ -121,3 +121,10 @@ def test_url_lists_by_time(spark):
     got = url_lists.apply_lists(captures.unionByName(captures), entries).orderBy("page_id").collect()
     assert [r["lists"] for r in got] == [c[2] for c in cases for _ in range(2)]
     assert all(r["blocked"] == bool(r["lists"]) for r in got)
+
+
+def test_context_counts_after_a_national_id_too(spark):
+    # Made up for the test.
+    docs = spark.createDataFrame([(1, "078-05-1120 is his social security number"), (2, "078-05-1120 is a part number")], "doc_id long, text string")
+    got = [r["text"] for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert got == ["[NATIONAL_ID] is his social security number", "078-05-1120 is a part number"]
