@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerscope.llm import contamination, html_text, near_duplicates, near_vectors, packing, personal_data, token_files, toxicity
+from readerscope.llm import contamination, html_text, language, near_duplicates, near_vectors, packing, personal_data, token_files, toxicity
 from readerscope.llm.tokens import read_vocabulary
 from readerscope.sources import new_workspace
 
@@ -72,3 +72,11 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """One row per vector with its number of near-duplicates and the smallest vec_id of its group."""
     return near_vectors.link_near_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a fifth of the documents stays out of training."""
+    docs = _table(spark, folder, "documents")
+    model = language.train(docs, ~is_held_out())
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "row.doc_id", F.coalesce(is_held_out("row.doc_id"), F.lit(False)).alias("held_out"), "lang_pred", "score")
