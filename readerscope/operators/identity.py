@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from readerscope import config
 from readerscope.operators.features import distinct_events, hash_email
 from readerscope.operators.sampling import dense_ids
+from readerscope.operators.timeline import Nearest, look_around
 
 BRIDGE_COLUMNS = ("bridge_id", "user_pseudo_id", "user_id", "first_seen_at", "last_seen_at")
 
@@ -101,6 +102,39 @@ def session_summary(web_events: DataFrame, bounce_msec: int = 10_000) -> DataFra
     return g.withColumn("bounced", F.coalesce(bounced, F.lit(False)))
 
 
+def sessionize_events(web_events: DataFrame, gap_minutes: int = 30, bounce_msec: int = 10_000) -> DataFrame:
+    """One row per visit over all events, also those delivered without a session id.
+
+    Events of one browser that lack a session and follow each other within ``gap_minutes`` form a run. A run joins the session
+    of the event right before it, else of the one right after it, if that lies within the gap; else it is a visit of
+    its own, with a null session. ``added_events`` counts the events without a session id.
+    """
+    ev = distinct_events(web_events.select("event_id", "user_pseudo_id", "session_id", "user_id", "event_timestamp",
+                                           "engagement_time_msec"))
+    ev = look_around(ev, "user_pseudo_id", "event_timestamp", ["event_id"], before=Nearest("event_timestamp", itself=False),
+                     after=Nearest("event_timestamp", after=True, itself=False))
+    has_session, limit = F.col("session_id").isNotNull(), gap_minutes * 60_000_000
+
+    def apart(earlier: str, later: str):
+        return F.coalesce(F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later)) > limit, F.lit(True))
+
+    # A run ends at an event with a session or at a gap, so the nearest such place tells what the run can join.
+    bound = F.struct("session_id", "event_timestamp", "event_id")
+    ev = ev.withColumn("start", F.when(has_session | apart("before", "event_timestamp"), bound))
+    ev = ev.withColumn("end", F.when(has_session | apart("event_timestamp", "after"), bound)).drop("before", "after")
+    ev = look_around(ev, "user_pseudo_id", "event_timestamp", ["event_id"], opened=Nearest("start"), closed=Nearest("end", after=True))
+    session = F.coalesce("session_id", "opened.session_id", "closed.session_id")
+    g = ev.groupBy("user_pseudo_id", session.alias("session_id"), F.when(session.isNull(), F.col("opened.event_id")).alias("_run")).agg(
+        F.min("event_timestamp").alias("first_event_at"),
+        F.max("event_timestamp").alias("last_event_at"),
+        F.min("user_id").alias("user_id"),
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(~has_session).alias("added_events"),
+        F.sum("engagement_time_msec").cast("bigint").alias("total_engagement_msec"))
+    bounced = (F.col("event_count") == 1) & (F.col("total_engagement_msec") < bounce_msec)
+    return g.drop("_run").withColumn("bounced", F.coalesce(bounced, F.lit(False)))
+
+
 def resolve_by_email(profiles: DataFrame, users: DataFrame) -> DataFrame:
     """Fill a null ``user_id`` from the user whose trimmed, lower-cased email matches (smallest id)."""
     norm = users.select(F.lower(F.trim("email")).alias("_email"), "user_id").groupBy("_email").agg(

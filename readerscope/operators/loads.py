@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from readerscope import config, schemas
 from readerscope.operators.features import as_of_timestamp
 from readerscope.operators.identity import resolve_by_email, resolve_by_external_id, user_email_keys
-from readerscope.operators.quality import split_by_constraints
+from readerscope.operators.quality import constraint_reasons, split_by_constraints
 from readerscope.sources.snapshots import path_exists
 from readerscope.sources.tables import conform_schema
 
@@ -107,6 +107,46 @@ def refresh_newsletter(export: DataFrame, users: DataFrame) -> tuple[DataFrame,
     return table.select(*schemas.columns("newsletter")), rejected
 
 
+#: Longest values, in characters, that a registration may bring.
+REGISTRATION_LENGTHS = {"email": 254, "first_name": 100, "last_name": 100, "hashed_email": 64}
+
+
+def prepare_registrations(export: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A registration export as (accepted user rows, rejected rows with their reasons).
+
+    A missing age is 0 days, a missing registration flag is true, and a missing ``user_id`` is made from the email's SHA-256, so
+    the same person gets the same id in each delivery. An email must be unique: rows are rejected if another row of the
+    export or another stored user has it. Of several rows for one user, the one changed last counts.
+    """
+    made_id = F.conv(F.left(F.sha2(F.col("email").cast("string"), 256), F.lit(15)), 16, 10)
+    rows = conform_schema(export.distinct(), "users", {"account_age_days": 0, "is_registered": True, "user_id": made_id})
+    marked = constraint_reasons(rows, "users", not_null=("email", "registration_date"), lengths=REGISTRATION_LENGTHS)
+    repeated = marked.groupBy(F.col("email").alias("_repeated")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    taken = (marked.select("user_id", "email").join(stored.select("email", F.col("user_id").alias("_holder")), "email")
+             .filter(F.col("_holder") != F.col("user_id")).select(F.col("email").alias("_taken")).distinct())
+    joined = (marked.join(repeated, marked["email"] == F.col("_repeated"), "left")
+              .join(taken, marked["email"] == F.col("_taken"), "left"))
+    doubled = F.when(F.coalesce("_repeated", "_taken").isNotNull(), F.array(F.lit("unique:email"))).otherwise(F.array())
+    marked = joined.withColumn("reasons", F.array_sort(F.concat("reasons", doubled))).drop("_repeated", "_taken")
+    others = [c for c in schemas.columns("users") if c != "user_id"]
+    accepted = (marked.filter(F.size("reasons") == 0).groupBy("user_id")
+                .agg(F.max_by(F.struct(*others), F.struct("updated_at", "email")).alias("r"))
+                .select("user_id", *[F.col(f"r.{c}").alias(c) for c in others]))
+    return accepted, marked.filter(F.size("reasons") > 0)
+
+
+def without_users(rows: DataFrame, table: str, request: DataFrame) -> DataFrame:
+    """``rows`` of a table after the deletion of the requested users (distinct ``user_id``).
+
+    Their rows go, or stay without the user id where the schema keeps them.
+    """
+    if table in schemas.DELETE_CASCADE:
+        return rows.join(request, "user_id", "left_anti").select(*rows.columns)
+    marked = rows.join(request.select(F.col("user_id").alias("_gone")), F.col("user_id") == F.col("_gone"), "left")
+    return marked.select(*[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c == "user_id" else F.col(c)
+                           for c in rows.columns])
+
+
 DEMOGRAPHIC_ATTRIBUTES = ("age_range", "gender", "income_range", "has_children", "home_ownership", "education",
                           "address_state", "address_zip")
 

@@ -9,7 +9,7 @@ every write and splits rows into accepted and rejected.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -236,14 +236,14 @@ def coverage_alerts(users: DataFrame, web_events: DataFrame, demographics: DataF
 
 def constraint_reasons(df: DataFrame, table: str, known_users: DataFrame | None = None,
                        not_null: Iterable[str] | None = None, domains: bool = True,
-                       lengths: bool = True) -> DataFrame:
+                       lengths: bool | Mapping[str, int] = True) -> DataFrame:
     """Add ``reasons``: sorted distinct codes of every declared constraint the row breaks.
 
     Codes are ``not_null:<col>``, ``domain:<col>``, ``length:<col>``, ``malformed:<col>``
     (values that :func:`conform_schema` could not read as the declared type) and
     ``foreign_key:user_id`` (a non-null user id absent from ``known_users``).
     ``not_null`` overrides the declared non-null set; ``domains`` and ``lengths``
-    switch those checks off for loads that repair such values instead.
+    switch those checks off for loads that repair such values instead. ``lengths`` may also give other limits.
     """
     checks: list[Column] = []
     for col in (schemas.NOT_NULL.get(table, ()) if not_null is None else not_null):
@@ -254,7 +254,7 @@ def constraint_reasons(df: DataFrame, table: str, known_users: DataFrame | None
                 checks.append(F.when(F.col(col).isNotNull() & ~F.col(col).isin(*allowed),
                                      F.lit(f"domain:{col}")))
     if lengths:
-        for col, limit in schemas.MAX_LENGTHS.get(table, {}).items():
+        for col, limit in (schemas.MAX_LENGTHS.get(table, {}) if lengths is True else lengths).items():
             checks.append(F.when(F.length(F.col(col)) > limit, F.lit(f"length:{col}")))
     out = df
     if known_users is not None and table in schemas.USER_REFERENCES:

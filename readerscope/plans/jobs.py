@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from readerscope import config, schemas
+from readerscope.operators import audiences as au
 from readerscope.operators import features as fe
+from readerscope.operators import loads as ld
 from readerscope.operators import quality as qa
 from readerscope.operators import reports as rp
 from readerscope.sources import SnapshotTable, Tables, new_workspace
@@ -299,3 +301,30 @@ def persona_transitions(spark: SparkSession, root: str) -> DataFrame:
 def subscriber_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Engagement of this week's build per subscription status and plan."""
     return rp.subscriber_engagement(current_features(spark, root), Tables(spark, root).subscriptions)
+
+
+# Audiences -------------------------------------------------------------------------------------
+
+def commerce_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Affiliate clicks and revenue by the content viewed last before each click."""
+    t = Tables(spark, root)
+    return au.commerce_attribution(t.affiliate_clicks, au.page_views(t.web_events, t.identity_bridge))
+
+
+def subscription_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many subscriptions of each plan and start month are left after each further 30 days."""
+    t = Tables(spark, root)
+    return au.subscription_retention(ld.merge_subscription_updates(t.subscriptions, t.subscription_updates))
+
+
+def newsletter_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Newsletters to suggest to each reader, best first."""
+    t = Tables(spark, root)
+    return au.newsletter_recommendations(ld.refresh_newsletter(t.newsletter, t.users)[0], t.feature_store)
+
+
+def audience_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Readers and recent page views by persona, age band and push opt-in."""
+    t = Tables(spark, root)
+    return au.audience_inventory(t.feature_store, ld.refresh_demographics(t.demographics, t.users)[0], t.push_subscribers,
+                                 au.page_views(t.web_events, t.identity_bridge))

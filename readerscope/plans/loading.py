@@ -147,6 +147,11 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return idn.session_summary(Tables(spark, root).web_events)
 
 
+def sessionize_events(spark: SparkSession, root: str) -> DataFrame:
+    """Visits over all web events, with or without a session id."""
+    return idn.sessionize_events(Tables(spark, root).web_events)
+
+
 def rederive_newsletter_fields(spark: SparkSession, root: str) -> DataFrame:
     return fe.rederive_newsletter_fields(Tables(spark, root).newsletter)
 

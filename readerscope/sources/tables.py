@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,23 +54,23 @@ class Tables:
 MALFORMED = "_malformed"
 
 
-def conform_schema(df: DataFrame, table: str, defaults: dict[str, object] | None = None) -> DataFrame:
-    """Cast to the declared types and order; absent columns become their default or null.
+def conform_schema(df: DataFrame, table: str, defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Cast to the declared types and order; absent columns and nulls become their default, if there is one.
 
-    A value that can't be read as the declared type becomes null, so it does not fail the load; its column is
+    A default is a value, or a column over the given rows, such as a key made from other values. A value that can't be read as the declared type becomes null, so it does not fail the load; its column is
     named in ``MALFORMED``, by which the constraint checks reject the row. That column is there only if a type differs.
     """
     defaults = defaults or {}
     present = set(df.columns)
     cols, read = [], {}
     for name, typ in schemas.column_types(table).items():
+        default = F.lit(defaults.get(name)).cast(typ)
         if name in present:
             read[name] = F.col(name).try_cast(typ)
-            cols.append(read[name].alias(name))
-        elif name in defaults:
-            cols.append(F.lit(defaults[name]).cast(typ).alias(name))
+            cols.append((F.when(F.col(name).isNull(), default).otherwise(read[name]) if name in defaults else read[name])
+                        .alias(name))
         else:
-            cols.append(F.lit(None).cast(typ).alias(name))
+            cols.append(default.alias(name))
     given, declared = dict(df.dtypes), dict(df.select(*cols).dtypes)
     failed = [F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name))
               for name, value in read.items() if given[name] != declared[name]]
