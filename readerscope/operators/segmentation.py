@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,9 @@ from readerscope.sources.snapshots import checkpointed
 
 FEATURE_INDEX = {name: i for i, name in enumerate(schemas.MODEL_FEATURES)}
 
+#: All personas that a cluster can be named after.
+PERSONAS = (*(label for label, _, _ in config.PERSONA_RULES), config.DEFAULT_PERSONA)
+
 
 # Matrix and scaling ----------------------------------------------------------------------------
 
@@ -237,6 +241,22 @@ def cluster_gmm(scaled: DataFrame, k: int = config.DEFAULT_K, seed: int = config
     return ClusterRun("gmm", k, seed, out, None, None)
 
 
+def soft_persona_scores(memberships: DataFrame, names: DataFrame) -> DataFrame:
+    """(user_id, scores): how much of each user's membership falls to each persona, in the order of ``PERSONAS``.
+
+    ``memberships`` has the cluster probabilities of a mixture (``user_id``, ``membership``), ``names`` the persona of
+    each cluster. A persona that no cluster has scores 0.
+    """
+    label = {int(r["cluster_id"]): r["persona_label"] for r in names.collect()}  # one row per cluster
+    sums = [sum((F.col("membership")[c] for c, found in sorted(label.items()) if found == persona), F.lit(0.0)) for persona in PERSONAS]
+    return memberships.select("user_id", F.array(*[F.least(s, F.lit(1.0)) for s in sums]).alias("scores"))
+
+
+def persona_json(scores: Column) -> Column:
+    """The scores of all personas as one JSON object, rounded to six decimals."""
+    return F.to_json(F.map_from_arrays(F.array(*[F.lit(p) for p in PERSONAS]), F.transform(scores, lambda s: F.round(s, 6))))
+
+
 # Quality of a clustering -----------------------------------------------------------------------
 
 def silhouette_score(assigned: DataFrame, sample_size: int = config.SILHOUETTE_SAMPLE,
@@ -366,7 +386,7 @@ def fit(algorithm: str, scaled: DataFrame, k: int, seed: int = config.SEED, n_in
     if algorithm == "bisecting_kmeans":
         return cluster_bisecting(scaled, k, seed)
     if algorithm == "gmm":
-        return cluster_gmm(scaled, k, seed)
+        return cluster_gmm(scaled, k, seed, max_iter=100 if exact else 20)
     raise ValueError(f"unknown algorithm {algorithm!r}")
 
 
@@ -442,7 +462,7 @@ def interpretability(names: DataFrame, k: int, default: str = config.DEFAULT_PER
 
 # Model selection, ensembles and density --------------------------------------------------------
 
-def select_model(scaled: DataFrame, algorithms: Sequence[str] = ("kmeans", "bisecting_kmeans"),
+def select_model(scaled: DataFrame, algorithms: Sequence[str] = ("kmeans", "bisecting_kmeans", "gmm"),
                  k_values: Sequence[int] = config.K_RANGE, seed: int = config.SEED,
                  stability_seeds: Sequence[int] = (42, 43, 44), sample_size: int = config.SILHOUETTE_SAMPLE,
                  weights: dict = config.SELECTION_WEIGHTS, parallelism: int = 8) -> DataFrame:
@@ -464,8 +484,8 @@ def select_model(scaled: DataFrame, algorithms: Sequence[str] = ("kmeans", "bise
             run = runs[(algorithm, k, seed)]
             sil = silhouette_score(run.assignments, sample_size, seed).collect()[0]["silhouette"] or 0.0
             interp = interpretability(name_personas(cluster_profile(run.assignments)), k)
-            aris = [adjusted_rand_index(contingency(run.assignments, runs[(algorithm, k, s)].assignments))
-                    for s in seeds[1:]]
+            aris = [adjusted_rand_index(contingency(runs[(algorithm, k, a)].assignments, runs[(algorithm, k, b)].assignments))
+                    for a, b in combinations(seeds, 2)]
             stab = float(np.mean(aris)) if aris else 1.0
             total = (weights["silhouette"] * sil + weights["interpretability"] * interp
                      + weights["stability"] * stab)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerscope import config
+from readerscope.operators import features as fe
 from readerscope.operators import loads as ld
 from readerscope.operators import personas as ps
 from readerscope.operators import scoring as sc
@@ -33,6 +37,14 @@ def previous_cluster_score(features: DataFrame) -> float | None:
     return float(rows[0]["cluster_score"]) if rows else None
 
 
+def previous_choice(features: DataFrame) -> tuple[str, int]:
+    """(algorithm, number of clusters) of the stored run, which the last model selection chose; the defaults if there is none."""
+    rows = (features.filter(F.col("algorithm_used").isin("kmeans", "bisecting_kmeans", "gmm")).groupBy("algorithm_used")
+            .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("cluster_id").alias("k"))
+            .orderBy(F.desc("n"), "algorithm_used").limit(1).collect())
+    return (rows[0]["algorithm_used"], max(2, rows[0]["k"])) if rows else ("bisecting_kmeans", config.DEFAULT_K)
+
+
 def _centroids(assigned: DataFrame) -> list[tuple[int, str, list[float]]]:
     profile = sg.cluster_profile(assigned)
     return sg.named_centroids(profile, sg.name_personas(profile))
@@ -189,4 +201,35 @@ def persona_export(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("cache_key STRING, payload STRING, expires_at TIMESTAMP_NTZ").json(path)
 
 
+def soft_persona_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each clustered reader's score for every persona; also written as JSON into a new version of the feature table."""
+    features = stored_features(spark, root)
+    scaled = checkpointed(sg.scaled_features(features))
+    assigned = checkpointed(sg.cluster_gmm(scaled).assignments.select("user_id", "cluster_id", "scaled", "membership"))
+    scores = checkpointed(sg.soft_persona_scores(assigned, sg.name_personas(sg.cluster_profile(assigned))))
+    table = SnapshotTable(spark, f"{new_workspace(spark, 'soft_personas')}/feature_store")
+    found = scores.select("user_id", sg.persona_json(F.col("scores")).alias("_json"))
+    table.publish(features.join(found, "user_id", "left").withColumn(
+        "soft_persona_scores", F.coalesce("_json", "soft_persona_scores")).select(*features.columns), note="soft persona scores")
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in sg.PERSONAS]).alias("persona_label"), F.col("scores").alias("score"))
+    return scores.select("user_id", F.inline(pairs)).toDF("user_id", "persona_label", "score")
+
+
+BACKTEST_DAYS = (_dt.date(2025, 12, 1), *(_dt.date(2026, month, 1) for month in range(1, 6)))
 
+
+def churn_backtest(spark: SparkSession, root: str, days=BACKTEST_DAYS) -> DataFrame:
+    """The churn score replayed at past dates, against who canceled within the next 30 days; one row per date."""
+    t = Tables(spark, root)
+    subscriptions = checkpointed(ld.merge_subscription_updates(t.subscriptions, t.subscription_updates))
+    rest = {name: t[name].limit(0) for name in ("subscriptions", "newsletter", "social_events", "affiliate_clicks", "demographics")}
+
+    def replay(day: _dt.date) -> tuple:
+        # The score depends on visits and billing alone, so the other sources stay unread.
+        features = checkpointed(fe.feature_store_as_of(t.users, t.web_events, as_of=day, **rest))
+        return day, *sc.churn_backtest(features, sc.billing_before(subscriptions, day, config.AS_OF)).first()
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = list(pool.map(replay, days))
+    return spark.createDataFrame(rows, "as_of DATE, subscribers BIGINT, canceled BIGINT, canceled_mean_score DOUBLE, "
+                                       "kept_mean_score DOUBLE, auc DOUBLE")

@@ -23,19 +23,20 @@ from readerscope.operators import quality as qa
 from readerscope.operators import scoring as sc
 from readerscope.operators import segmentation as sg
 from readerscope.plans.loading import ingest_export
-from readerscope.plans.models import previous_cluster_score
+from readerscope.plans.models import previous_choice, previous_cluster_score
 from readerscope.sources import SnapshotCatalog, Tables, checkpointed, new_workspace
 
 SEGMENT_COLUMNS = ("user_id", *schemas.MODEL_OUTPUTS)
 
 
-def segment(features: DataFrame, previous_score: float | None, algorithms=("kmeans", "bisecting_kmeans"),
+def segment(features: DataFrame, previous_score: float | None, algorithms=("kmeans", "bisecting_kmeans", "gmm"),
             k_values=config.K_RANGE, sample_size: int = config.SILHOUETTE_SAMPLE,
             as_of=config.AS_OF) -> tuple[DataFrame, DataFrame]:
     """Cluster, name, label, score and gate one feature table.
 
     Returns (feature table with the ten model columns set, gate rows). Users
-    below the session threshold get cold-start labels and null model columns.
+    below the session threshold get cold-start labels and null model columns. Soft persona scores come from
+    a Gaussian mixture with as many clusters as the chosen run.
     """
     spark = features.sparkSession
     matrix = sg.feature_matrix(features)
@@ -45,6 +46,10 @@ def segment(features: DataFrame, previous_score: float | None, algorithms=("kmea
     best = sweep.filter("selected").collect()[0]
     run = sg.fit(best["algorithm"], scaled, best["k"], config.SEED)
     assigned = checkpointed(run.assignments.select("user_id", "cluster_id", "scaled"))
+    mixture = run if run.algorithm == "gmm" else sg.cluster_gmm(scaled, best["k"])
+    members = checkpointed(mixture.assignments.select("user_id", "cluster_id", "scaled", "membership"))
+    soft = sg.soft_persona_scores(members, sg.name_personas(sg.cluster_profile(members))).select(
+        "user_id", sg.persona_json(F.col("scores")).alias("soft_persona_scores"))
     profile = sg.cluster_profile(assigned)
     names = sg.name_personas(profile)
     centroids = sg.named_centroids(profile, names)
@@ -60,7 +65,7 @@ def segment(features: DataFrame, previous_score: float | None, algorithms=("kmea
     for cid, text in top.items():
         top_json = F.when(F.col("cluster_id") == cid, F.lit(text)).otherwise(top_json)
     labels = assigned.select("user_id", "cluster_id").join(F.broadcast(names), "cluster_id")
-    clustered = (labels.join(sub, "user_id").join(churn, "user_id").join(com, "user_id")
+    clustered = (labels.join(sub, "user_id").join(churn, "user_id").join(com, "user_id").join(soft, "user_id")
                  .select("user_id", "persona_label", F.col("cluster_id").cast("smallint").alias("cluster_id"),
                          F.lit(best["algorithm"]).alias("algorithm_used"),
                          F.lit(sil).cast("decimal(6,4)").alias("cluster_score"),
@@ -68,7 +73,7 @@ def segment(features: DataFrame, previous_score: float | None, algorithms=("kmea
                          F.round("sub", 4).cast("decimal(6,4)").alias("subscription_propensity_score"),
                          F.round("churn", 4).cast("decimal(6,4)").alias("churn_propensity_score"),
                          F.round("com", 4).cast("decimal(6,4)").alias("commerce_propensity_score"),
-                         F.lit(None).cast("string").alias("soft_persona_scores"),
+                         "soft_persona_scores",
                          top_json.alias("cluster_top_features")))
     cold = ps.cold_start_persona(features).select("user_id", F.col("persona_label").alias("_cold"))
     base = features.drop(*schemas.MODEL_OUTPUTS)
@@ -139,8 +144,8 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
     valid = qa.gate_passed(checks)
     log.append(("validate features", "passed" if valid else "failed", features.count()))
 
-    scored, gate = segment(features, previous_cluster_score(t.feature_store), algorithms=("bisecting_kmeans",),
-                           k_values=(config.DEFAULT_K,))
+    algorithm, k = previous_choice(t.feature_store)
+    scored, gate = segment(features, previous_cluster_score(t.feature_store), algorithms=(algorithm,), k_values=(k,))
     staged["feature_store"] = catalog.stage("feature_store", scored)
     model_ok = qa.gate_passed(gate)
     log.append(("segment and score", "passed" if model_ok else "failed",
