@@ -37,13 +37,14 @@ def observed_identities(web_events: DataFrame) -> DataFrame:
     )
 
 
-def build_identity_bridge(stored: DataFrame, web_events: DataFrame, seed: int = config.SEED) -> DataFrame:
+def build_identity_bridge(stored: DataFrame, web_events: DataFrame, seed: int = config.SEED,
+                          last_id: int | None = None) -> DataFrame:
     """Grow the stored bridge from web events without ever reassigning an existing mapping.
 
     Stored rows keep ``bridge_id`` and ``user_id``; their first and last seen
     times widen to cover the events. Anonymous ids seen signed in for the first
     time get the user of their earliest signed-in event (ties to the smaller
-    user id) and a fresh id above the largest stored one.
+    user id) and a fresh id above the largest stored one, or above ``last_id`` if ``stored`` is only a part of the bridge.
     """
     obs = observed_identities(web_events)
     st = stored.select(*BRIDGE_COLUMNS)
@@ -56,7 +57,7 @@ def build_identity_bridge(stored: DataFrame, web_events: DataFrame, seed: int =
         F.least(F.col("first_seen_at"), F.col("ev_first")).alias("first_seen_at"),
         F.greatest(F.col("last_seen_at"), F.col("ev_last")).alias("last_seen_at"),
     )
-    start = (stored.agg(F.max("bridge_id")).collect()[0][0] or 0) + 1
+    start = (last_id if last_id is not None else stored.agg(F.max("bridge_id")).first()[0] or 0) + 1
     fresh = dense_ids(merged.filter(F.col("bridge_id").isNull()).drop("bridge_id"), "user_pseudo_id", start, seed,
                       "bridge_id")
     kept = merged.filter(F.col("bridge_id").isNotNull())

@@ -9,11 +9,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerscope import schemas
+from readerscope import config, schemas
+from readerscope.operators import features as fe
 from readerscope.operators import loads as ld
 from readerscope.operators import quality as qa
 from readerscope.sources import Tables, checkpointed, conform_schema, new_workspace
-from readerscope.sources.lasting import LastingTables
+from readerscope.sources.lasting import BucketedTable, LastingTables
 
 #: Sources that arrive in weekly loads, with the column that says when an activity took place.
 WEEKLY_SOURCES = {"web_events": "event_timestamp", "social_events": "engaged_at", "affiliate_clicks": "click_timestamp"}
@@ -170,3 +171,37 @@ def erase_from_history(tables: LastingTables, request: DataFrame) -> DataFrame:
     return tables.spark.createDataFrame([counts for counts, _, _ in done.values()],
                                         "table_name STRING, version DATE, rows_before BIGINT, rows_removed BIGINT, "
                                         "rows_nulled BIGINT, rows_after BIGINT")
+
+
+ACTIVITY_SOURCES = ("web_events", "social_events", "affiliate_clicks")
+
+
+def refresh_touched_readers(features: BucketedTable, sources: Mapping[str, DataFrame], load: Mapping[str, DataFrame],
+                            as_of: _dt.date = config.AS_OF) -> DataFrame:
+    """Renew the stored feature rows of the readers that a load of new activity touches; everybody else's rows stay.
+
+    ``sources`` are all tables of the feature build with the load in them, ``load`` holds the new rows of the
+    activity tables. Only the touched readers' history is aggregated, and only buckets with a changed row are rewritten, in
+    one step. Returns (user_id, loaded_rows) with the reader's new feature row. The same load again changes nothing.
+    """
+    loaded = None
+    for name, rows in load.items():
+        # Copies of a delivered row count once.
+        mine = rows.select(schemas.PRIMARY_KEYS[name], "user_id").distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("loaded_rows"))
+        loaded = mine if loaded is None else loaded.unionByName(mine)
+    touched = checkpointed(loaded.groupBy("user_id").agg(F.sum("loaded_rows").alias("loaded_rows"))
+                           .join(sources["users"].select("user_id"), "user_id"))
+    ids = touched.select("user_id")
+    theirs = {name: rows.join(ids, "user_id", "left_semi") for name, rows in sources.items()}
+    renewed = checkpointed(fe.build_feature_store(as_of=as_of, **theirs))
+    buckets = features.touched(renewed)
+    stored = features.read(buckets)
+    if stored is not None:
+        changed = renewed.join(stored, [renewed[c].eqNullSafe(stored[c]) for c in renewed.columns], "left_anti")
+        buckets = features.touched(changed)
+        stored = features.read(buckets) if buckets else None
+    if buckets:
+        inside = renewed.filter(features.bucket().isin(*buckets))
+        merged = inside if stored is None else stored.join(ids, "user_id", "left_anti").select(*inside.columns).unionByName(inside)
+        features.tables.finish(f"refresh {_dt.datetime.now(_dt.timezone.utc).isoformat()}", *features.stage(merged, buckets))
+    return touched.join(renewed, "user_id")

@@ -161,8 +161,7 @@ def upsert_feature_store(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     update = current_features(spark, root).drop(*schemas.MODEL_OUTPUTS)
     snap = SnapshotTable(spark, f"{new_workspace(spark, 'upsert')}/feature_store")
-    stored = snap.publish(t.feature_store, note="stored").read()
-    merged = snap.publish(ld.upsert_features(stored, update), note="upsert")
+    merged = snap.publish(ld.upsert_features(t.feature_store, update), note="upsert")
     cols = ["user_id", "updated_at", "total_sessions", "total_pageviews", "days_since_last_visit",
             "has_subscription", "open_rate", "social_engagement_score", "conversion_rate", "age_score",
             "persona_label", "cluster_id", "last_updated", "churn_propensity_score"]

@@ -60,11 +60,15 @@ class LastingTables:
             self._schemas[name] = self.spark.read.parquet(folders[-1]).schema
         return self.spark.read.schema(self._schemas[name]).parquet(*folders)
 
-    def write(self, name: str, rows: DataFrame, **figures: Column) -> tuple[str, dict[str, int]]:
-        """Write rows to a new folder of a table; returns it with the asked figures about the rows. Readers don't see it before :meth:`finish`."""
+    def write(self, name: str, rows: DataFrame, partition_by: Iterable[str] = (), **figures: Column) -> tuple[str, dict[str, int]]:
+        """Write rows to a new folder of a table; returns it with the asked figures about the rows.
+
+        Readers don't see it before :meth:`finish`.
+        """
         folder = f"{self.path}/{name}/{uuid.uuid4().hex}"
         seen = Observation()
-        rows.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(k) for k, c in figures.items()]).write.parquet(folder)
+        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(k) for k, c in figures.items()])
+        rows.write.partitionBy(*partition_by).parquet(folder)
         self._written.add(folder)
         self._schemas[name] = rows.schema
         return folder, {k: int(v or 0) for k, v in seen.get.items()}
@@ -94,3 +98,54 @@ class LastingTables:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
             self._written.discard(folder)
         return left
+
+
+class BucketedTable:
+    """A table split by a hash of its key, so that a change rewrites only the buckets whose keys it touches.
+
+    More buckets mean smaller rewrites and more files; their number stays as it was when the table was begun. Keys must have the same type in each call.
+    """
+
+    def __init__(self, tables: LastingTables, name: str, key: str, buckets: int = 32):
+        self.tables, self.name, self.key, self.buckets = tables, name, key, buckets
+        others = {n.rpartition("/")[0] for n in tables.names() if n.startswith(f"{name}/")} - {f"{name}/{buckets}"}
+        if others:
+            raise ValueError(f"{name} was begun with another number of buckets than {buckets}: {sorted(others)}")
+
+    def _part(self, bucket: int) -> str:
+        return f"{self.name}/{self.buckets}/{bucket}"
+
+    def bucket(self) -> Column:
+        """The number of a row's bucket."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return any(self.tables.folders(self._part(b)) for b in range(self.buckets))
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold or would hold the keys of ``rows``."""
+        return sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """The rows of some or all buckets; None if they have none."""
+        found = [f for b in (range(self.buckets) if buckets is None else buckets) for f in self.tables.folders(self._part(b))]
+        if not found:
+            return None
+        return self.tables.spark.read.schema(self.schema()).parquet(*found)
+
+    def schema(self) -> StructType:
+        """The columns of the table's newest rows."""
+        if self.name not in self.tables._schemas:
+            newest = next(f[-1] for b in range(self.buckets) if (f := self.tables.folders(self._part(b))))
+            self.tables._schemas[self.name] = self.tables.spark.read.parquet(newest).schema
+        return self.tables._schemas[self.name]
+
+    def stage(self, rows: DataFrame, buckets: Iterable[int] | None = None) -> tuple[dict[str, list[str]], list[str]]:
+        """Write ``rows`` in place of the given buckets (all unless given); returns what :meth:`LastingTables.finish` is to add and remove."""
+        buckets = list(range(self.buckets) if buckets is None else buckets)
+        schema = rows.schema
+        folder, _ = self.tables.write(self.name, rows.withColumn("key_bucket", self.bucket()).repartition("key_bucket"), ["key_bucket"])
+        self.tables._schemas[self.name] = schema
+        filled = {b for b in buckets if path_exists(self.tables.spark, f"{folder}/key_bucket={b}")}
+        return ({self._part(b): [f"{folder}/key_bucket={b}"] for b in sorted(filled)},
+                [f for b in buckets for f in self.tables.folders(self._part(b))])

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from readerscope import config, schemas
 from readerscope.operators import identity as idn
 from readerscope.operators import loads as ld
-from readerscope.sources import SnapshotTable, path_exists
+from readerscope.sources import checkpointed, path_exists
+from readerscope.sources.lasting import BucketedTable
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame | None:
@@ -69,30 +70,41 @@ def stream_web_events(spark: SparkSession, landing: str, users: DataFrame, out:
     return _read(spark, target, "web_events")
 
 
-def stream_identity_bridge(spark: SparkSession, landing: str, bridge: SnapshotTable, checkpoint: str,
+def stream_identity_bridge(spark: SparkSession, landing: str, bridge: BucketedTable, checkpoint: str,
                            files_per_trigger: int = 1, available_now: bool = True,
                            processing_time: str | None = None) -> DataFrame:
-    """Grow the bridge from newly landed web events only, merging each batch into a new snapshot.
+    """Grow the bridge from newly landed web events only; each batch rewrites just the buckets of the browsers it names.
 
     The merge is the batch form (stored bridge + these events), so one batch over
     everything equals the batch build, and replaying a batch leaves it unchanged. Ids that
     have not signed in yet wait in a table beside the bridge with their first and last event, and bring
-    those times along when they do.
+    those times along when they do. Both tables change in one step.
     """
-    waiting = SnapshotTable(spark, f"{bridge.path}_not_signed_in")
+    waiting = BucketedTable(bridge.tables, f"{bridge.name}_not_signed_in", "user_pseudo_id", bridge.buckets)
     source = (spark.readStream.schema(schemas.SCHEMAS["web_events"])
               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        events = batch.select("user_pseudo_id", "user_id", "event_timestamp")
-        if waiting.exists():
-            events = events.unionByName(waiting.read().select(*events.columns))
-        bridge.publish(idn.build_identity_bridge(bridge.read(), events), note=f"batch {epoch}")
-        unsigned = events.join(bridge.read().select("user_pseudo_id"), "user_pseudo_id", "left_anti")
-        times = unsigned.groupBy("user_pseudo_id").agg(
+        # Few rows a browser are left, so the batch is read once.
+        events = checkpointed(batch.groupBy("user_pseudo_id", "user_id").agg(
             F.array_distinct(F.array(F.min("event_timestamp"), F.max("event_timestamp"))).alias("times"))
-        waiting.publish(times.select("user_pseudo_id", F.lit(None).cast("long").alias("user_id"),
-                                     F.explode("times").alias("event_timestamp")), note=f"batch {epoch}")
+            .select("user_pseudo_id", "user_id", F.explode("times").alias("event_timestamp")))
+        touched = bridge.touched(events)
+        if not touched:
+            return
+        earlier, everything, stored = waiting.read(touched), bridge.read(), bridge.read(touched)
+        if earlier is not None:
+            events = events.unionByName(earlier)
+        if stored is None:
+            stored = spark.createDataFrame([], schemas.SCHEMAS["identity_bridge"]).select(*idn.BRIDGE_COLUMNS)
+        last = everything.agg(F.max("bridge_id")).first()[0] if everything is not None else None
+        grown = checkpointed(idn.build_identity_bridge(stored, events, last_id=last or 0))
+        times = events.join(grown.select("user_pseudo_id"), "user_pseudo_id", "left_anti").groupBy("user_pseudo_id").agg(
+            F.array_distinct(F.array(F.min("event_timestamp"), F.max("event_timestamp"))).alias("times"))
+        unsigned = times.select("user_pseudo_id", F.lit(None).cast("long").alias("user_id"),
+                                F.explode("times").alias("event_timestamp"))
+        (added, removed), (more, gone) = bridge.stage(grown, touched), waiting.stage(unsigned, touched)
+        bridge.tables.finish(f"{bridge.name}, batch {epoch}", added | more, removed + gone)
 
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     _run(writer, available_now, processing_time)
@@ -103,7 +115,7 @@ STATE_COLUMNS = ("change_id", "user_id", "plan_id", "status", "amount", "billing
                  "next_billing_date", "started_at", "canceled_at", "payment_method", "updated_at")
 
 
-def stream_subscription_state(spark: SparkSession, landing: str, state: SnapshotTable, checkpoint: str,
+def stream_subscription_state(spark: SparkSession, landing: str, state: BucketedTable, checkpoint: str,
                               files_per_trigger: int = 1, available_now: bool = True,
                               processing_time: str | None = None) -> DataFrame:
     """Keep the latest state of every subscription from the billing change stream.
@@ -111,7 +123,7 @@ def stream_subscription_state(spark: SparkSession, landing: str, state: Snapshot
     A streaming aggregation keeps, per subscription, the maximum of
     (``updated_at``, ``change_id``, state): arrival order plays no part, a late
     older change never wins, and replayed copies change nothing. Each batch's
-    updated rows replace their stored rows in a new snapshot of the state table.
+    updated rows replace their stored rows; buckets without an updated subscription keep their files.
     """
     source = (spark.readStream.schema(schemas.SCHEMAS["subscription_updates"])
               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
@@ -122,12 +134,15 @@ def stream_subscription_state(spark: SparkSession, landing: str, state: Snapshot
 
     def sink(batch: DataFrame, epoch: int) -> None:
         updated = batch.select("subscription_id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS])
-        if state.exists():
-            kept = state.read().join(updated.select("subscription_id"), "subscription_id", "left_anti")
-            merged = kept.select(*columns).unionByName(updated.select(*columns))
-        else:
-            merged = updated.select(*columns)
-        state.publish(merged, note=f"batch {epoch}")
+        updated = checkpointed(updated.select(*columns))
+        touched = state.touched(updated)
+        if not touched:
+            return
+        stored = state.read(touched)
+        merged = updated if stored is None else stored.join(
+            updated.select("subscription_id"), "subscription_id", "left_anti").select(*columns).unionByName(updated)
+        added, removed = state.stage(merged, touched)
+        state.tables.finish(f"{state.name}, batch {epoch}", added, removed)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     _run(writer, available_now, processing_time)

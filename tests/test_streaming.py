@@ -6,8 +6,9 @@ import os
 import time
 
 from readerscope import schemas
+from readerscope.operators.identity import BRIDGE_COLUMNS
 from readerscope.plans.loading import ingest_export
-from readerscope.sources import SnapshotTable
+from readerscope.sources.lasting import BucketedTable, LastingTables
 from readerscope.streaming import flows
 from tests.conftest import d, table, ts
 
@@ -22,6 +23,10 @@ def _ev(i, user, created, **kw):
     return row
 
 
+def _files(folder) -> set[str]:
+    return {str(p) for p in folder.rglob("*.parquet")}
+
+
 def _land(spark, folder, batches):
     for i, rows in enumerate(batches):
         path = os.path.join(folder, f"day={i}")
@@ -70,7 +75,7 @@ def test_subscription_state_ignores_arrival_order(spark, tmp_path):
         table(spark, "subscription_updates", [r]).coalesce(1).write.parquet(path)
         for name in os.listdir(path):
             os.utime(os.path.join(path, name), (time.time() - 100 + i,) * 2)
-    state = SnapshotTable(spark, str(tmp_path / "state"))
+    state = BucketedTable(LastingTables(spark, str(tmp_path / "tables")), "state", "subscription_id")
     out = flows.stream_subscription_state(spark, str(landing), state, str(tmp_path / "ckpt")).collect()
     assert len(out) == 1 and out[0].status == "canceled" and out[0].change_id == 2
 
@@ -81,9 +86,15 @@ def test_bridge_remembers_events_from_before_the_sign_in(spark, tmp_path):
             [_ev(2, 2, "2026-05-02 12:00:00", user_pseudo_id="p", event_timestamp=ts("2026-05-02 10:00:00"))]]
     _land(spark, landing, days)
     stored = table(spark, "identity_bridge", [{"bridge_id": 7, "user_pseudo_id": "q", "user_id": 1}])
-    bridge = SnapshotTable(spark, str(tmp_path / "bridge"))
-    bridge.publish(stored)
+    tables = LastingTables(spark, str(tmp_path / "tables"))
+    bridge = BucketedTable(tables, "bridge", "user_pseudo_id")
+    tables.finish("stored", *bridge.stage(stored.select(*BRIDGE_COLUMNS)))
+    before = _files(tmp_path / "tables" / "bridge")
     flows.stream_identity_bridge(spark, landing, bridge, str(tmp_path / "ckpt"))
     row = bridge.read().filter("user_pseudo_id = 'p'").first()
     assert (row["user_id"], row["first_seen_at"], row["last_seen_at"]) == (
         2, ts("2026-05-01 10:00:00"), ts("2026-05-02 10:00:00"))
+    assert row["bridge_id"] == 8
+    # The stored browser q is in another bucket, whose file is still in use.
+    used = {f for name in tables.names() if name.startswith("bridge/") for f in tables.folders(name)}
+    assert len(before) == 1 and any(path.startswith(folder) for path in before for folder in used)
