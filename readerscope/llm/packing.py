@@ -36,8 +36,8 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity:
         encode = encoder(vocabulary)
         for frame in frames:
             rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                ids = encode(text, end_id).astype("<u4")
+            for doc_id, ids in zip(frame["doc_id"], encode(frame["text"], end_id), strict=True):
+                ids = ids.astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):

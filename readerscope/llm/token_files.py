@@ -40,8 +40,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
                                  "checks": [checks]})
 
         for frame in frames:
-            for doc_id, text, part in zip(frame["doc_id"], frame["text"], frame["part"], strict=True):
-                held.append(encode(text, end_id))
+            for doc_id, ids, part in zip(frame["doc_id"], encode(frame["text"], end_id), frame["part"], strict=True):
+                held.append(ids)
                 doc_ids.append(None if doc_id != doc_id or doc_id is None else int(doc_id))
                 total += len(held[-1])
                 if total >= IDS_PER_RUN:

@@ -1,9 +1,9 @@
 """Token ids of whole texts, for use inside tasks.
 
-Byte-pair encoding is slow on text with many rare words, but a text repeats most
-of its words. The encoder here cuts texts at white space, where the vocabularies'
-own splitting rules cut them too, encodes each distinct chunk once and
-remembers its ids.
+Byte-pair encoding is slow on text with many rare words, but texts repeat most
+of their words. The encoder here cuts texts at white space, where the vocabularies'
+own splitting rules cut them too, and remembers the ids of each word. New words of many texts are
+encoded together; most are letters and perhaps a punctuation mark, which the vocabularies cut off as well.
 """
 
 from __future__ import annotations
@@ -11,14 +11,18 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 # White space that an ordinary word can't hold; a word may start with one line break.
 _UNUSUAL = re.compile("(?!^\n[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])"
                       "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_MARKS = ".,;:!?"
 _MAX_REMEMBERED = 700_000
+_CHARS_AT_ONCE = 1_000_000
+_CHARS_A_CALL = 4_000
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -31,44 +35,95 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts to ids exactly as the vocabulary's tokenizer does, without special tokens.
+    """Encodes texts to ids exactly as the vocabulary's tokenizer does with ``add_special_tokens=False``.
 
-    For vocabularies that split at white space and keep at most one space before a word.
-    The names of special tokens inside a text are ordinary text.
+    For vocabularies that split at white space and between letters and punctuation, and keep at most one space before a
+    word. Texts that hold the name of a special token go through the tokenizer as a whole.
     """
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         # Ids of each word after a space, or after the line break it starts with. None: encode the text as a whole.
         self._known: dict[str, bytes | None] = {}
-
-    def __call__(self, text: str | None, end_id: int) -> np.ndarray:
-        """Ids of the text with ``end_id`` after them, as unsigned 16-bit integers; null is an empty text."""
-        first, *words = (text or "").replace("\n", " \n").split(" ")
-        new = set(words).difference(self._known)
-        if new:
-            if len(self._known) > _MAX_REMEMBERED:
-                self._known.clear()
-                new = set(words)
-            self._learn(new)
+        # Ids of words and marks with nothing before them.
+        self._bare: dict[str, bytes] = {}
+        # Whether a token ends a word, or else begins one after a space, tells where the ids of words in a row part.
+        names = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._ends_words = any(name.endswith("</w>") for name in names)
+        self._parts = np.zeros(1 << 16, bool)
+        self._parts[[i for name, i in names.items() if (name.endswith("</w>") if self._ends_words else name[0] == "\u0120")]] = True
+
+    def __call__(self, texts: Iterable[str | None], end_id: int) -> Iterator[np.ndarray]:
+        """Ids of each text with ``end_id`` after them, as unsigned 16-bit integers; null is an empty text."""
+        held, chars = [], 0
+        for text in texts:
+            held.append(text or "")
+            chars += len(held[-1])
+            if chars > _CHARS_AT_ONCE:
+                yield from self._encode(held, end_id)
+                held, chars = [], 0
+        yield from self._encode(held, end_id)
+
+    def _encode(self, texts: list[str], end_id: int) -> Iterator[np.ndarray]:
+        cut = [text.replace("\n", " \n").split(" ") for text in texts]
+        if len(self._known) > _MAX_REMEMBERED:
+            self._known.clear()
+            self._bare.clear()
+        self._learn_bare({words[0] for words in cut})
+        self._learn(set().union(*[words[1:] for words in cut]).difference(self._known))
         end = np.uint16(end_id).tobytes()
-        try:
-            ids = b"".join([self._plain(first), *map(self._known.__getitem__, words), end])
-        except TypeError:
-            ids = self._plain(text) + end
-        return np.frombuffer(ids, np.uint16)
+        for text, (first, *words) in zip(texts, cut, strict=True):
+            ids = [self._bare[first], *map(self._known.__getitem__, words), end]
+            if None in ids or "<" in text and any(name in text for name in self._special):
+                ids = [self._ids(self._tokenizer.encode(text, add_special_tokens=False)), end]
+            yield np.frombuffer(b"".join(ids), np.uint16)
+
+    @staticmethod
+    def _ids(encoding: Encoding) -> bytes:
+        return np.array(encoding.ids, np.uint16).tobytes()
 
-    def _plain(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
+    def _learn_bare(self, words: set[str]) -> None:
+        new = list(words.difference(self._bare))
+        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self._bare.update(zip(new, map(self._ids, found), strict=True))
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words in one text and cut its ids where the words start."""
+        marked = {}
+        plain, others = set(), []
+        for word in words:
+            if word.isalpha():
+                plain.add(word)
+            elif (stem := word.rstrip(_MARKS)).isalpha():
+                marked[word] = stem
+                if stem not in self._known:
+                    plain.add(stem)
+            else:
+                others.append(word)
+        self._learn_plain(list(plain))
+        self._learn_bare({word[len(stem):] for word, stem in marked.items()})
+        for word, stem in marked.items():
+            self._known[word] = self._known[stem] + self._bare[word[len(stem):]]
+        self._learn_others(others)
+
+    def _learn_plain(self, words: list[str]) -> None:
+        """Encode words of letters alone in rows and part their ids."""
+        rows = ["".join([" " + word for word in words[i:i + _CHARS_A_CALL // 8]]) for i in range(0, len(words), _CHARS_A_CALL // 8)]
+        ids = [found.ids for found in self._tokenizer.encode_batch_fast(rows, add_special_tokens=False)]
+        joined = np.array([i for row in ids for i in row], np.uint16)
+        cuts = np.flatnonzero(self._parts[joined])
+        cuts = (np.concatenate([[0], cuts + 1]) if self._ends_words else np.append(cuts, len(joined))) * 2
+        found, cuts = joined.tobytes(), cuts.tolist()
+        for word, start, end in zip(words, cuts[:-1], cuts[1:], strict=True):
+            self._known[word] = found[start:end]
+
+    def _learn_others(self, words: list[str]) -> None:
+        """Encode any words in one text and cut its ids where the words start."""
         usual = [w for w in words if w and not _UNUSUAL.search(w)]
         self._known.update(dict.fromkeys(words))
         parts = [w if w[0] == "\n" else " " + w for w in usual]
         encoding = self._tokenizer.encode("".join(parts), add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint16).tobytes()
+        ids = self._ids(encoding)
         ends = np.cumsum([len(p) for p in parts])
         starts = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding.offsets))
         cuts = [0, *(np.searchsorted(starts, ends) * 2).tolist()]

@@ -19,7 +19,6 @@ TEXTS = [None, "", " ", "a", "Hello  world\n\n\nagain \n x", "It's <|endoftext|>
 
 def plain_ids(name: str, text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -27,8 +26,11 @@ def plain_ids(name: str, text: str | None) -> list[int]:
 def test_encoder_equals_tokenizer(name):
     rng, encode = random.Random(0), TextEncoder(read_vocabulary(name))
     pieces = [" ", "  ", "\n", "\t", "\x1c", " ", "́", "é", "ab", "'s", "12", "!", "\r\n", "ΑΣ", "<|endoftext|>"]
-    for text in TEXTS + ["".join(rng.choices(pieces, k=20)) for _ in range(300)]:
-        assert encode(text, 7).tolist() == [*plain_ids(name, text), 7]
+    pieces += [" Wörter,", " ab.", " ΑΣ:", "ª", "漢字"]
+    texts = TEXTS + ["".join(rng.choices(pieces, k=rng.choice([2, 5, 20]))) for _ in range(900)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    for text, ids in zip(texts, encode(texts, 7), strict=True):
+        assert ids.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7]
 
 
 @pytest.mark.parametrize("size", [0, 1, 1023, 1024, 5000])
