@@ -70,31 +70,34 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Texts are linked from a Jaccard similarity of ``percent`` in a hundred on.
     ``component_id`` is the smallest doc_id that the document reaches over links,
-    itself included, and ``kept`` marks the document with that id. Null and empty texts have no
-    shingles and no links. Repeated rows are links of each other and each give a
-    row; rows without an id take part but never lend their id to a component.
+    itself included, and ``kept`` marks that document: one text of each component, also where different
+    texts share an id or have none. Null and empty texts have no shingles and no links, and are kept. Repeated rows each give a
+    row; rows without an id take part but lend their id to a component only if no other has one.
     ``text_hash`` (``xxhash64(text)``) tells apart different texts with one id.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    summaries = checkpointed(docs.mapInPandas(
-        _summaries, "doc_id long, text_hash long, n_shingles long, digest string, signature binary"))
+    # Ids travel as text: pandas would round large numbers in a batch with a null.
+    summaries = checkpointed(docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        _summaries, "doc_id string, text_hash long, n_shingles long, digest string, signature binary")
+        .withColumn("doc_id", F.col("doc_id").cast("long")))
     # Equal sets are one node, however many documents have them.
     nodes = checkpointed(
         summaries.filter("n_shingles > 0").groupBy("digest")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"),
              F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "first.doc_id", "first.text_hash",
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "first", "first.doc_id", "first.text_hash",
                 "signature", "n_shingles"))
     groups = connected_components(_meetings(nodes, search_distance(percent)), "node", "other")
     links = _confirmed(docs, nodes, groups, percent)
-    linked = connected_components(links, "node", "other").join(nodes.select("node", "digest", "doc_id"), "node")
-    lowest = linked.groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    per_set = (nodes.select("digest", "doc_id")
+    linked = connected_components(links, "node", "other").join(nodes.select("node", "digest", "first"), "node")
+    lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
+    per_set = (nodes.select("digest", "first")
                .join(linked.join(lowest, "component").select("digest", "lowest"), "digest", "left")
-               .select("digest", F.coalesce("lowest", "doc_id").alias("component_id")))
+               .select("digest", F.coalesce("lowest", "first").alias("lowest")))
+    is_lowest = F.col("doc_id").eqNullSafe(F.col("lowest.doc_id")) & F.col("text_hash").eqNullSafe(F.col("lowest.text_hash"))
     return (summaries.select("doc_id", "text_hash", "n_shingles", "digest").join(per_set, "digest", "left")
-            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("lowest.doc_id", "doc_id").alias("component_id"),
+                    (F.col("lowest").isNull() | is_lowest).alias("kept")))
 
 
 def _summaries(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

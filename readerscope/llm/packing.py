@@ -45,8 +45,10 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity:
                     start = end
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    # Ids travel as text: pandas would round large numbers in a batch with a null.
+    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+            .mapInPandas(pieces, "doc_id string, piece int, start long, length long, ids_crc32 long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -148,8 +150,10 @@ def _match(waiting: DataFrame, gaps: DataFrame) -> DataFrame:
                      (F.col("last") - F.col("rank") + F.col("first")).alias("rank")))
     gap_left = swept.filter("rank is not null and gap is not null").select("range", "rank", "gap", "gap_size")
     columns = ["unit", "unit_size", "gap", "gap_size"]
-    return checkpointed(swept.filter("rank is null").select(*columns)
-                        .unionByName(keyed.join(gap_left, ["range", "rank"], "full").select(*columns)))
+    # Units that no gap is dealt to have no part in the join.
+    alone = keyed.filter("range is null").select("unit", "unit_size", *[F.lit(None).cast("long").alias(c) for c in columns[2:]])
+    return checkpointed(swept.filter("rank is null").select(*columns).unionByName(alone)
+                        .unionByName(keyed.filter("range is not null").join(gap_left, ["range", "rank"], "full").select(*columns)))
 
 
 def _sweep(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -42,7 +42,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
         for frame in frames:
             for doc_id, ids, part in zip(frame["doc_id"], encode(frame["text"], end_id), frame["part"], strict=True):
                 held.append(ids)
-                doc_ids.append(None if doc_id != doc_id or doc_id is None else int(doc_id))
+                doc_ids.append(None if doc_id is None else int(doc_id))
                 total += len(held[-1])
                 if total >= IDS_PER_RUN:
                     yield finished()
@@ -51,7 +51,9 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
             yield finished()
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .withColumn("part", F.spark_partition_id()).mapInPandas(runs, _SCHEMA).write.parquet(path))
+     .withColumn("part", F.spark_partition_id())
+     # Ids travel as text: pandas would round large numbers in a batch with a null.
+     .withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(runs, _SCHEMA).write.parquet(path))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -59,7 +59,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_
     """Fit the classifier on ``docs`` (doc_id, text) whose ``labels`` (doc_id, toxic) say 0 or 1.
 
     ``usable`` is a condition on ``doc_id``. At most ``max_rows`` labelled documents are
-    used, half of them from either class if there are as many, chosen by a hash of their id; they are
+    used, half of them from either class if there are as many, chosen by a hash of their id; the ``n_features``
+    n-grams that tell the classes apart best get a weight. Documents are
     weighted so that the classes count as often as among all labels. A document with
     both labels counts as toxic. None if there are no texts of one class.
     """
@@ -71,7 +72,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_
     # Bounded by max_rows, so it may go to every executor.
     sample = checkpointed(docs.select("doc_id", "text")
                           .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-                          .select("toxic", "text").coalesce(8))
+                          .select("toxic", "text").repartition(8))
     counts = (sample.mapInPandas(_count_features, "feature int, toxic long, clean long")
               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     n_toxic, n_clean = (sample.filter(F.col("toxic") == y).count() for y in (1, 0))

@@ -134,3 +134,15 @@ def test_vectors_of_each_length_link_among_themselves(spark):
     vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
     got = near_vectors.link_near_vectors(vectors).orderBy("vec_id").collect()
     assert [(r["n_links"], r["component_id"]) for r in got] == [(19, i // 20 * 20) for i in range(60)]
+
+
+def test_one_text_is_kept_of_copies_that_share_an_id_or_have_none(spark):
+    words = [f"word{i}" for i in range(60)]
+    texts = [" ".join(words + [end]) for end in ("a", "b", "c")]
+    large = 9_007_199_254_740_993  # not a whole number for a double
+    docs = spark.createDataFrame([(5, texts[0]), (5, texts[1]), (None, texts[2]), (None, "alone"), (large, "also alone"), (8, None)],
+                                 "doc_id long, text string")
+    found = near_duplicates.link_near_duplicates(docs).collect()
+    assert sum(r["kept"] for r in found if r["n_shingles"] > 50) == 1
+    assert {(r["doc_id"], r["component_id"], r["kept"]) for r in found if r["n_shingles"] < 50} == {
+        (None, None, True), (large, large, True), (8, 8, True)}
