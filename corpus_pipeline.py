@@ -7,19 +7,20 @@ packed into sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerscope.llm import contamination, near_duplicates, packing, personal_data, toxicity
 from readerscope.llm.queries import is_held_out
 from readerscope.llm.tokens import read_vocabulary
-from readerscope.sources import new_workspace
+from readerscope.sources import checkpointed, new_workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is under one half."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~is_held_out())
-    return toxicity.score(docs, model).filter("toxicity < 0.5").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return toxicity.score(rows, model).filter("toxicity < 0.5").select("row.*")
 
 
 #: Jaccard similarity, in a hundred, from which two documents of the corpus count as near-duplicates.
@@ -28,9 +29,19 @@ NEAR_PERCENT = 80
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates; repeated rows stay once."""
-    dropped = near_duplicates.link_near_duplicates(docs, NEAR_PERCENT).filter("not kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti").distinct()
+    found = checkpointed(near_duplicates.link_near_duplicates(docs, NEAR_PERCENT).select("doc_id", "text_hash", "kept"))
+    # Only rows that occur more than once are compared as a whole.
+    repeated = checkpointed(found.filter("kept").groupBy("doc_id", "text_hash").count().filter("count > 1").drop("count"))
+    dropped = found.filter("not kept").select("doc_id", "text_hash").distinct()
+    docs = docs.alias("doc")
+
+    def same(rows: str) -> Column:
+        return F.col("doc.doc_id").eqNullSafe(F.col(f"{rows}.doc_id")) & F.xxhash64("doc.text").eqNullSafe(F.col(f"{rows}.text_hash"))
+
+    if repeated.isEmpty():
+        return docs.join(dropped.alias("gone"), same("gone"), "left_anti")
+    once = docs.join(repeated.alias("twice"), same("twice"), "left_semi").distinct()
+    return docs.join(dropped.unionByName(repeated).alias("gone"), same("gone"), "left_anti").unionByName(once)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

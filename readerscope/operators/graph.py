@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerscope.sources import checkpointed
+from readerscope.sources import Relay
 
 
 def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     ignored, which also leaves out nodes without other edges.
     """
     a, b = F.col(left), F.col(right)
-    links = checkpointed(edges.filter(a != b)
+    kept = Relay(edges.sparkSession, "components")
+    links = kept.hand_on(edges.filter(a != b)
                          .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct())
     state = _fingerprint(links)
     while True:
@@ -29,7 +30,7 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
         lowest = jumped.groupBy("hi").agg(F.min("lo").alias("root"))
         hooked = (jumped.join(lowest, "hi").filter(F.col("lo") != F.col("root"))
                   .select(F.col("lo").alias("hi"), F.col("root").alias("lo")))
-        links = checkpointed(hooked.unionByName(lowest.withColumnRenamed("root", "lo")).distinct())
+        links = kept.hand_on(hooked.unionByName(lowest.withColumnRenamed("root", "lo")).distinct())
         previous, state = state, _fingerprint(links)
         if state == previous:
             break

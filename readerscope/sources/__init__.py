@@ -1,6 +1,7 @@
 """Reading source tables and writing snapshot tables."""
 
 from readerscope.sources.snapshots import (
+    Relay,
     SnapshotCatalog,
     SnapshotTable,
     checkpointed,
@@ -11,6 +12,7 @@ from readerscope.sources.snapshots import (
 from readerscope.sources.tables import Tables, conform_schema, scan_table, table_path
 
 __all__ = [
+    "Relay",
     "SnapshotCatalog",
     "SnapshotTable",
     "Tables",

@@ -142,6 +142,27 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     return df.checkpoint(eager=eager)
 
 
+class Relay:
+    """A table that a loop writes anew in each pass, in the session's shared folder.
+
+    The version before is deleted as soon as the next one is written, so a loop takes the room of two
+    versions however many passes it needs.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._folder = spark, new_workspace(spark, label)
+        self._passes = 0
+
+    def hand_on(self, df: DataFrame) -> DataFrame:
+        """Write the next version and return it as read back; data frames over the version before can't be used any more."""
+        df.write.parquet(f"{self._folder}/{self._passes}")
+        if self._passes:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._passes - 1}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._passes += 1
+        return self._spark.read.schema(df.schema).parquet(f"{self._folder}/{self._passes - 1}")
+
+
 _CATALOG_SCHEMA = "seq BIGINT, tables MAP<STRING, STRING>, published_at STRING, note STRING"
 
 
