@@ -268,7 +268,8 @@ def silhouette_score(assigned: DataFrame, sample_size: int = config.SILHOUETTE_S
     Returns one row (``silhouette``, ``sample_size``).
     """
     spark = assigned.sparkSession
-    base = assigned.select("user_id", F.col("cluster_id").cast("int").alias("cluster_id"), "scaled")
+    # Kept once, as the passes below read it several times.
+    base = checkpointed(assigned.select("user_id", F.col("cluster_id").cast("int").alias("cluster_id"), "scaled"))
     n = base.count()
     m = min(n, sample_size)
     if m == 0:
@@ -285,7 +286,7 @@ def silhouette_score(assigned: DataFrame, sample_size: int = config.SILHOUETTE_S
                                 "sample_idx INT, own_cluster INT")
     sizes = base.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
     bc = spark.sparkContext.broadcast(vectors)
-    chunk_cells = 32_000_000
+    chunk_cells = 4_000_000  # distances held at once: 32 MB a block
 
     def partial(batches):
         # Runs on executors; self-contained so only NumPy and pandas are needed there.

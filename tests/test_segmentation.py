@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 
@@ -196,3 +198,65 @@ def test_segment_writes_model_columns(spark):
     assert out[0].total_pageviews == 100
     checks = {r.check: r for r in gate.collect()}
     assert checks["silhouette_min"].passed and checks["gate"].passed
+    for r in clustered:
+        soft = json.loads(r.soft_persona_scores)
+        assert set(soft) == set(sg.PERSONAS) and sum(soft.values()) == pytest.approx(1, abs=1e-5)
+    assert all(out[1000 + i].soft_persona_scores is None for i in range(5))
+
+
+def test_soft_scores_add_up_memberships_by_persona(spark):
+    members = spark.createDataFrame([(1, [0.5, 0.3, 0.2]), (2, [0.0, 0.0, 1.0])], "user_id BIGINT, membership ARRAY<DOUBLE>")
+    names = spark.createDataFrame([(0, "loyalist"), (1, "casual_reader"), (2, "loyalist")], "cluster_id INT, persona_label STRING")
+    found = {r.user_id: dict(zip(sg.PERSONAS, r.scores)) for r in sg.soft_persona_scores(members, names).collect()}
+    assert found[1]["loyalist"] == pytest.approx(0.7) and found[1]["casual_reader"] == pytest.approx(0.3)
+    assert found[2]["loyalist"] == 1.0 and found[2]["sports_focused"] == 0.0 and len(found[2]) == 9
+
+
+def test_density_finds_planted_groups_and_outliers(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in np.eye(DIMS)[(i % 3) * 3] * 12 + rng.normal(0, 0.05, DIMS)]) for i in range(150)]
+    # Outliers lie on the groups' axes, so the projection keeps all distances.
+    rows += [(1000 + i, [float(x) for x in np.eye(DIMS)[(i % 3) * 3] * (60 + 20 * i)]) for i in range(5)]
+    found = {r.user_id: r for r in sg.density_discovery(
+        spark.createDataFrame(rows, "user_id BIGINT, scaled ARRAY<DOUBLE>"), eps=6.0).collect()}
+    groups = [{found[i].density_cluster for i in range(g, 150, 3)} for g in range(3)]
+    assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+    assert all(found[1000 + i].is_noise for i in range(5)) and not any(found[i].is_noise for i in range(150))
+
+
+def test_clear_groups_are_stable_and_selected(spark):
+    df, _, _ = _blobs(spark)
+    stability = sg.cluster_stability(df, k=3, algorithm="bisecting_kmeans").collect()
+    assert len(stability) == 4 and all(r.passed and r.adjusted_rand_index == 1.0 for r in stability)
+    runs = sg.select_model(df, k_values=(2, 3), weights={"silhouette": 1.0, "interpretability": 0.0, "stability": 0.2}).collect()
+    assert {(r.algorithm, r.k) for r in runs} == {(a, k) for a in ("kmeans", "bisecting_kmeans", "gmm") for k in (2, 3)}
+    best = [r for r in runs if r.selected]
+    assert len(best) == 1 and best[0].k == 3 and best[0].stability == 1.0
+
+
+def test_propensities_follow_their_inputs(spark):
+    """Users near a persona's centroid score higher; so do those with more of the features that count."""
+    def user(i, **values):
+        vector = [0.0] * DIMS
+        for name, value in values.items():
+            vector[sg.FEATURE_INDEX[name]] = value
+        return i, vector
+
+    scaled = spark.createDataFrame([user(0), user(1, newsletter_count=2.0, ratio_shopping=2.0), user(2, days_since_last_visit=2.0)],
+                                   "user_id BIGINT, scaled ARRAY<DOUBLE>")
+    distances = spark.createDataFrame([(0, 1.0, 3.0), (1, 1.0, 3.0), (2, 1.0, 9.0)],
+                                      "user_id BIGINT, dist_subscription_focused DOUBLE, dist_high_value_shopper DOUBLE")
+    sub = {r.user_id: r.score for r in sc.subscription_propensity(scaled, distances).collect()}
+    com = {r.user_id: r.score for r in sc.commerce_propensity(scaled, distances).collect()}
+    assert sub[0] == pytest.approx(0.5) and sub[1] == pytest.approx(1 / (1 + np.exp(-0.6))) and sub[2] == pytest.approx(1 / (1 + np.exp(0.5)))
+    far = (9.0 - 5.0) / np.std([3.0, 3.0, 9.0])
+    assert com[2] == pytest.approx(1 / (1 + np.exp(0.35 * far))) and com[1] > com[0] > com[2]
+
+
+def test_separation_equals_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    rows = [(bool(rng.random() < 0.3), float(round(rng.random(), 2))) for _ in range(300)]
+    found = sc.separation(spark.createDataFrame(rows, "canceled BOOLEAN, score DOUBLE")).first()
+    pairs = [(a > b) + (a == b) / 2 for gone, a in rows if gone for kept, b in rows if not kept]
+    assert found.auc == pytest.approx(np.mean(pairs)) and found.subscribers == 300
+    assert sc.separation(spark.createDataFrame([(False, 0.5)], "canceled BOOLEAN, score DOUBLE")).first().auc is None
