@@ -9,11 +9,13 @@ only the events that lack a user id, and leaves signed-in events untouched.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerscope import config
-from readerscope.operators.features import distinct_events, hash_email
+from readerscope.operators.features import as_of_timestamp, distinct_events, hash_email
 from readerscope.operators.sampling import dense_ids
 from readerscope.operators.timeline import Nearest, look_around
 
@@ -38,30 +40,36 @@ def observed_identities(web_events: DataFrame) -> DataFrame:
 
 
 def build_identity_bridge(stored: DataFrame, web_events: DataFrame, seed: int = config.SEED,
-                          last_id: int | None = None) -> DataFrame:
+                          last_id: int | None = None, as_of: _dt.date | str = config.AS_OF) -> DataFrame:
     """Grow the stored bridge from web events without ever reassigning an existing mapping.
 
     Stored rows keep ``bridge_id`` and ``user_id``; their first and last seen
     times widen to cover the events. Anonymous ids seen signed in for the first
     time get the user of their earliest signed-in event (ties to the smaller
     user id) and a fresh id above the largest stored one, or above ``last_id`` if ``stored`` is only a part of the bridge.
+    If the stored rows say when they were created and updated, so do the new ones; ``as_of`` is the day of the change.
     """
     obs = observed_identities(web_events)
-    st = stored.select(*BRIDGE_COLUMNS)
+    stamps = [c for c in ("created_at", "updated_at") if c in stored.columns]
+    st = stored.select(*BRIDGE_COLUMNS, *stamps)
     j = st.join(obs, "user_pseudo_id", "full_outer")
     j = j.filter(F.col("bridge_id").isNotNull() | F.col("derived_user_id").isNotNull())
+    seen_before = F.coalesce((F.col("ev_first") >= F.col("first_seen_at")) & (F.col("ev_last") <= F.col("last_seen_at")), F.lit(True))
     merged = j.select(
         "user_pseudo_id",
         "bridge_id",
         F.coalesce(F.col("user_id"), F.col("derived_user_id")).alias("user_id"),
         F.least(F.col("first_seen_at"), F.col("ev_first")).alias("first_seen_at"),
         F.greatest(F.col("last_seen_at"), F.col("ev_last")).alias("last_seen_at"),
+        *[F.when(F.col("bridge_id").isNotNull() & (F.lit(c == "created_at") | seen_before), F.col(c)).otherwise(as_of_timestamp(as_of)).alias(c)
+          for c in stamps],
     )
     start = (last_id if last_id is not None else stored.agg(F.max("bridge_id")).first()[0] or 0) + 1
     fresh = dense_ids(merged.filter(F.col("bridge_id").isNull()).drop("bridge_id"), "user_pseudo_id", start, seed,
                       "bridge_id")
     kept = merged.filter(F.col("bridge_id").isNotNull())
-    return kept.select(*BRIDGE_COLUMNS).unionByName(fresh.select(*BRIDGE_COLUMNS))
+    columns = (*BRIDGE_COLUMNS, *stamps)
+    return kept.select(*columns).unionByName(fresh.select(*columns))
 
 
 def stitch_web_events(web_events: DataFrame, bridge: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def ingest_push_subscribers(spark: SparkSession, root: str) -> DataFrame:
 def build_identity_bridge(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     snap = SnapshotTable(spark, f"{new_workspace(spark, 'identity_bridge')}/identity_bridge")
-    return snap.publish(idn.build_identity_bridge(t.identity_bridge, t.web_events)).read()
+    return snap.publish(idn.build_identity_bridge(t.identity_bridge, t.web_events)).read().select(*idn.BRIDGE_COLUMNS)
 
 
 def stitch_web_events(spark: SparkSession, root: str) -> DataFrame:

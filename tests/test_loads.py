@@ -159,3 +159,14 @@ def test_malformed_amount_is_quarantined(spark, tmp_path):
     assert (report.appended, report.quarantined) == (1, 1)
     assert spark.read.parquet(target).first()["transaction_amount"] == D("12.50")
     assert spark.read.parquet(rejected).first()["reasons"] == ["malformed:transaction_amount"]
+
+
+def test_bridge_keeps_when_a_mapping_was_made_and_changed(spark):
+    old = ts("2026-05-01 00:00:00")
+    stored = table(spark, "identity_bridge", [
+        {"bridge_id": i, "user_pseudo_id": f"p{i}", "user_id": i, "first_seen_at": old, "last_seen_at": old, "created_at": old, "updated_at": old}
+        for i in (1, 2)])
+    events = table(spark, "web_events", [_ev(1, 1), _ev(2, 3)])  # p1 is seen again, p3 for the first time
+    found = {r.user_pseudo_id: (r.created_at, r.updated_at) for r in idn.build_identity_bridge(stored, events, as_of="2026-05-09").collect()}
+    now = ts("2026-05-09 00:00:00")
+    assert found == {"p1": (old, now), "p2": (old, old), "p3": (now, now)}
