@@ -12,6 +12,7 @@ import functools
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 from tokenizers import Encoding, Tokenizer
@@ -20,9 +21,9 @@ from tokenizers import Encoding, Tokenizer
 _UNUSUAL = re.compile("(?!^\n[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])"
                       "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _MARKS = ".,;:!?"
-_MAX_REMEMBERED = 700_000
+_MAX_REMEMBERED = 1_000_000
 _CHARS_AT_ONCE = 1_000_000
-_CHARS_A_CALL = 4_000
+_WORDS_A_ROW = 500
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -71,13 +72,16 @@ class TextEncoder:
             self._known.clear()
             self._bare.clear()
         self._learn_bare({words[0] for words in cut})
-        self._learn(set().union(*[words[1:] for words in cut]).difference(self._known))
+        self._learn(set(filterfalse(self._known.__contains__, chain.from_iterable(islice(words, 1, None) for words in cut))))
         end = np.uint16(end_id).tobytes()
         for text, (first, *words) in zip(texts, cut, strict=True):
-            ids = [self._bare[first], *map(self._known.__getitem__, words), end]
-            if None in ids or "<" in text and any(name in text for name in self._special):
-                ids = [self._ids(self._tokenizer.encode(text, add_special_tokens=False)), end]
-            yield np.frombuffer(b"".join(ids), np.uint16)
+            try:
+                if "<" in text and any(name in text for name in self._special):
+                    raise TypeError
+                ids = b"".join([self._bare[first], *map(self._known.__getitem__, words), end])
+            except TypeError:  # also from a word without ids of its own
+                ids = self._ids(self._tokenizer.encode(text, add_special_tokens=False)) + end
+            yield np.frombuffer(ids, np.uint16)
 
     @staticmethod
     def _ids(encoding: Encoding) -> bytes:
@@ -89,33 +93,32 @@ class TextEncoder:
         self._bare.update(zip(new, map(self._ids, found), strict=True))
 
     def _learn(self, words: set[str]) -> None:
-        marked = {}
-        plain, others = set(), []
-        for word in words:
-            if word.isalpha():
-                plain.add(word)
-            elif (stem := word.rstrip(_MARKS)).isalpha():
-                marked[word] = stem
-                if stem not in self._known:
-                    plain.add(stem)
+        plain = set(filter(str.isalpha, words))
+        marked, begun, others = [], [], []
+        for word in words - plain:
+            stem = word.rstrip(_MARKS)
+            if stem.isalpha():
+                marked.append((word, stem, word[len(stem):]))
+            elif word[:1] == "\n" and word[1:].isalpha():
+                begun.append(word)
             else:
                 others.append(word)
+        plain.update(filterfalse(self._known.__contains__, [stem for _, stem, _ in marked]))
         self._learn_plain(list(plain))
-        self._learn_bare({word[len(stem):] for word, stem in marked.items()})
-        for word, stem in marked.items():
-            self._known[word] = self._known[stem] + self._bare[word[len(stem):]]
+        self._learn_bare({mark for _, _, mark in marked}.union(["\n"], [word[1:] for word in begun]))
+        self._known.update([(word, self._known[stem] + self._bare[mark]) for word, stem, mark in marked])
+        self._known.update([(word, self._bare["\n"] + self._bare[word[1:]]) for word in begun])
         self._learn_others(others)
 
     def _learn_plain(self, words: list[str]) -> None:
         """Encode words of letters alone in rows and part their ids."""
-        rows = ["".join([" " + word for word in words[i:i + _CHARS_A_CALL // 8]]) for i in range(0, len(words), _CHARS_A_CALL // 8)]
+        rows = ["".join([" " + word for word in words[i:i + _WORDS_A_ROW]]) for i in range(0, len(words), _WORDS_A_ROW)]
         ids = [found.ids for found in self._tokenizer.encode_batch_fast(rows, add_special_tokens=False)]
-        joined = np.array([i for row in ids for i in row], np.uint16)
+        joined = np.fromiter(chain.from_iterable(ids), np.uint16, sum(map(len, ids)))
         cuts = np.flatnonzero(self._parts[joined])
         cuts = (np.concatenate([[0], cuts + 1]) if self._ends_words else np.append(cuts, len(joined))) * 2
         found, cuts = joined.tobytes(), cuts.tolist()
-        for word, start, end in zip(words, cuts[:-1], cuts[1:], strict=True):
-            self._known[word] = found[start:end]
+        self._known.update(zip(words, map(found.__getitem__, map(slice, cuts[:-1], cuts[1:])), strict=True))
 
     def _learn_others(self, words: list[str]) -> None:
         """Encode any words in one text and cut its ids where the words start."""
