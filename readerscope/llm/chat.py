@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 PART = "struct<kind:string,text:string,uri:string,tokens:int>"
 MEDIA = ("image", "audio", "document")
 _ESCAPE = r"<(\\*)\|"
+# While parts are joined, this character starts a placeholder (with p) or stands for itself (with t).
+_SHIFT = "\x01"
 _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*)<\|im_end\|>\n", re.DOTALL)
 
 
@@ -44,8 +46,14 @@ def format_turns(messages: DataFrame) -> DataFrame:
         return F.regexp_replace(text, _ESCAPE, r"<$1\\|")
 
     def visit(part: Column, place: Column) -> Column:
-        return F.when(part["kind"].isin(*MEDIA), F.concat(F.lit("<|"), part["kind"], F.lit("_"), place, F.lit("|>"))
-                      ).otherwise(escaped(F.coalesce(part["text"], F.lit(""))))
+        text = F.replace(F.coalesce(part["text"], F.lit("")), F.lit(_SHIFT), F.lit(f"{_SHIFT}t"))
+        return F.when(part["kind"].isin(*MEDIA), F.concat(F.lit(f"{_SHIFT}p"), part["kind"], F.lit("_"), place, F.lit("|>"))
+                      ).otherwise(text)
+
+    def flattened(parts: Column) -> Column:
+        # Escaped once joined: a mark may be spread over several parts.
+        joined = escaped(F.array_join(F.transform(parts, visit), ""))
+        return F.replace(F.replace(joined, F.lit(f"{_SHIFT}p"), F.lit("<|")), F.lit(f"{_SHIFT}t"), F.lit(_SHIFT))
 
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
     attachments = F.filter(F.transform(parts, lambda part, place: F.struct(
@@ -56,7 +64,7 @@ def format_turns(messages: DataFrame) -> DataFrame:
     marked = F.replace(escaped(role), F.lit("\n"), F.lit("<|n>"))
     head = F.concat(F.lit("<|im_start|>"), marked, F.lit("\n"))
     turns = messages.select("conv_id", "turn", role.alias("role"), head.alias("head"), attachments.alias("attachments"),
-                            F.array_join(F.transform(parts, visit), "").alias("body"))
+                            flattened(parts).alias("body"))
     is_loss = F.col("role") == "assistant"
     return turns.select(
         "conv_id", "turn", "role",
