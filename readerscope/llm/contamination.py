@@ -7,7 +7,7 @@ only items have sketches: their smallest shingle hashes, looked up in the whole
 shingle set of each document. Items are partitioned by size; the sketches of a
 partition are long enough that a document with the required share of an item
 must hold at least two of its minima (or all that a tiny item has), so no containing document is missed.
-Candidates are then confirmed by counting all shared shingles.
+Only these candidates are compared in full, by counting all shared shingles.
 """
 
 from __future__ import annotations
@@ -59,27 +59,39 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = checkpointed(docs.select("doc_id",
                                      F.xxhash64("text").alias("text_hash"), "text")
                          .mapInPandas(hits, "doc_id long, text_hash long, n_doc long, shingles array<long>"))
-    found = found.select("doc_id", "text_hash", "n_doc", F.explode("shingles").alias("shingle")).distinct()
-    pair = ["doc_id", "text_hash", "item_id", "item_hash"]
-    candidates = (found.join(item_shingles.filter("in_sketch"), "shingle")
-                  .filter(F.col("n_doc") * 100 >= F.col("n_item") * PERCENT)
-                  .groupBy(*pair, "needed").agg(F.count(F.lit(1)).alias("minima"))
-                  .filter("minima >= needed"))
-    shared = (found.join(item_shingles.select("shingle", "item_id", "item_hash", "n_item"), "shingle")
-              .groupBy(*pair, "n_item").agg(F.count(F.lit(1)).alias("n_shared"))
-              .filter(F.col("n_shared") * 100 >= F.col("n_item") * PERCENT))
-    same = [shared[c].eqNullSafe(candidates[c]) for c in pair]
-    return (shared.join(candidates, same, "left_semi")
+    item = ["item_id", "item_hash"]
+    sets = item_shingles.groupBy(*item, "n_item").agg(F.collect_set("shingle").alias("item_shingles"))
+    # A repeated row has the same shingles; so has each text of an item that occurs twice.
+    texts = found.groupBy("doc_id", "text_hash").agg(F.first("shingles").alias("shingles"))
+    meeting = candidates(found, item_shingles)
+    return (meeting.join(texts, meeting["doc_id"].eqNullSafe(texts["doc_id"]) & (meeting["text_hash"] == texts["text_hash"]))
+            .drop(texts["doc_id"]).drop(texts["text_hash"]).alias("met")
+            .join(sets.alias("own"), F.col("met.item_id").eqNullSafe(F.col("own.item_id")) & (F.col("met.item_hash") == F.col("own.item_hash")))
+            .select("doc_id", "text_hash", "met.item_id", "n_item",
+                    F.size(F.array_intersect("shingles", "item_shingles")).cast("long").alias("n_shared"))
+            .filter(F.col("n_shared") * 100 >= F.col("n_item") * PERCENT)
             .groupBy("doc_id", "text_hash", "item_id")
             .agg(F.max("n_shared").alias("n_shared"), F.max("n_item").alias("n_item")))
 
 
+def candidates(found: DataFrame, item_shingles: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, item_id, item_hash) where the document holds as many of the item's minima as a containing one must.
+
+    Only these pairs are compared in full.
+    """
+    return (found.select("doc_id", "text_hash", "n_doc", F.explode("shingles").alias("shingle")).distinct()
+            .join(item_shingles.filter("in_sketch"), "shingle")
+            .filter(F.col("n_doc") * 100 >= F.col("n_item") * PERCENT)
+            .groupBy("doc_id", "text_hash", "item_id", "item_hash", "needed").agg(F.count(F.lit(1)).alias("minima"))
+            .filter("minima >= needed").drop("needed", "minima"))
+
+
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no item, with all their columns."""
-    found = find_benchmark_items(docs, items).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"])
-                     & (F.xxhash64(docs["text"]) == found["_hash"]), "left_anti")
+    found = find_benchmark_items(docs, items).select("doc_id", "text_hash").distinct().alias("found")
+    docs = docs.alias("doc")
+    return docs.join(found, F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id"))
+                     & (F.xxhash64("doc.text") == F.col("found.text_hash")), "left_anti")
 
 
 def _item_shingles(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -42,6 +42,25 @@ def test_benchmark_items_equal_all_pairs(spark):
     assert {r["doc_id"] for r in clean.collect()} == set(range(len(docs))) - {d for d, _ in expected}
 
 
+def test_sketches_decide_which_pairs_are_counted(spark, monkeypatch):
+    words = [f"w{i}" for i in range(400)]
+    items = spark.createDataFrame([(i, " ".join(words[i * 40:i * 40 + 40])) for i in range(10)], "item_id long, text string")
+    # Document 0 contains item 0 and a fifth of each other item; the columns have the names of the operator's own.
+    text = " ".join(words[:40] + [w for i in range(1, 10) for w in [*words[i * 40:i * 40 + 12], "x"]])
+    docs = spark.createDataFrame([(0, text, 1, 2), (None, text, 1, 2), (2, "clean", 1, 2)], "doc_id long, text string, text_hash int, _id int")
+    counted, search = [], contamination.candidates
+
+    def spied(*tables):
+        counted.extend(search(*tables).collect())
+        return search(*tables)
+
+    monkeypatch.setattr(contamination, "candidates", spied)
+    found = contamination.find_benchmark_items(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (None, 0)}
+    assert 2 <= len(counted) < 10  # of 20 pairs that share shingles
+    assert [tuple(r) for r in contamination.without_benchmark_items(docs, items).collect()] == [(2, "clean", 1, 2)]
+
+
 def reference_spans(text: str) -> list[tuple]:
     """The four base kinds by Python's regular expressions."""
     found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
