@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readerscope.llm.streams import unused_name
+
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id")
 MIN_SCORE = 0.6
 CONTEXT_CHARS = 40
@@ -40,32 +42,72 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 _NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
+# Long texts are searched in sections of this many characters or a few more. They end behind a character that no pattern
+# takes, or behind a blank that follows a small letter: a match with blanks has only digits, capitals and signs before them.
+SECTION_CHARS = 4_000
+_BREAK = r"(?:[^A-Za-z0-9._%+@ ()-]|(?<=[a-z]) )"
+
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``spans``: an array of (start, kind_no, end, kind, score) in ``text``, by start and then kind.
 
-    Null and empty texts have an empty array. Spans of different kinds may overlap.
+    Null and empty texts have an empty array. Spans of different kinds may overlap. A column ``spans`` of ``docs`` is replaced.
+    """
+    sections = unused_name("sections", docs)
+    moved = F.transform(sections, lambda c: F.transform(c["spans"], lambda s: F.struct(
+        (s["start"] + c["at"]).alias("start"), s["kind_no"].alias("kind_no"), (s["end"] + c["at"]).alias("end"),
+        s["kind"].alias("kind"), s["score"].alias("score"))))
+    return _with_sections(docs, sections).withColumn("spans", F.flatten(moved)).drop(sections)
+
+
+def _with_sections(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the sections of each text: (at, text, spans), where spans count from the section's start.
+
+    No match crosses the end of a section, so the work grows with the text's length however many matches it has.
     """
-    marks = _JOINT + _DOT + _OPEN + _CLOSE
     own = F.coalesce("text", F.lit(""))
+    cut = F.regexp_extract_all(own, F.lit(f"(?s)\\G(?:.{{{SECTION_CHARS},}}?{_BREAK}|.+)"), F.lit(0))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,text:string>>").alias("done"))
+    placed = F.aggregate(cut, start, lambda so_far, part: F.struct(
+        (so_far["at"] + F.length(part)).alias("at"),
+        F.concat(so_far["done"], F.array(F.struct(so_far["at"].alias("at"), part.alias("text")))).alias("done")),
+        lambda so_far: so_far["done"])
+
+    def prepared(section: Column) -> Column:
+        at, text = section["at"], section["text"]
+        marks = _JOINT + _DOT + _OPEN + _CLOSE
+        before = F.greatest(at - CONTEXT_CHARS, F.lit(0))
+        return F.struct(
+            at.alias("at"), text.alias("text"),
+            F.when(text.rlike(f"[{marks}]"), F.translate(text, marks, _OTHER * 4)).otherwise(text).alias("clean"),
+            F.when(at > 0, F.substring(own, before + 1, at - before)).otherwise("").alias("before"),
+            F.when(F.length(text) < SECTION_CHARS, "").otherwise(
+                F.substring(own, at + F.length(text) + 1, F.lit(CONTEXT_CHARS))).alias("after"))
+
     # A column of its own, so that this is done once for all patterns.
-    texts = docs.withColumn("_text", F.when(own.rlike(f"[{marks}]"), F.translate(own, marks, _OTHER * 4)).otherwise(own))
-    text = F.col("_text")
+    return docs.withColumn(name, F.transform(placed, prepared)).withColumn(name, F.transform(name, lambda c: F.struct(
+        c["at"].alias("at"), c["text"].alias("text"), _spans(c["clean"], c["before"], c["after"]).alias("spans"))))
+
+
+def _spans(text: Column, before: Column, after: Column) -> Column:
+    """The spans of all kinds in a section; ``before`` and ``after`` are the characters around it."""
     dotted = F.regexp_replace(text, r"(?<=[A-Za-z0-9-])\.(?=[A-Za-z0-9-])", _DOT)
     joined = F.regexp_replace(text, "(?<=[0-9])[ -](?=[0-9])", _JOINT)
+    around = F.concat(before, text, after)
+    shift = F.length(before)
     found = [
-        _matches("email", text, text.contains("@"), dotted, _EMAIL, lambda m: F.lit(True)),
-        _matches("ip", text, text.rlike(r"[0-9]\.[0-9]"), text, _IP,
+        _matches("email", around, shift, text.contains("@"), dotted, _EMAIL, lambda m: F.lit(True)),
+        _matches("ip", around, shift, text.rlike(r"[0-9]\.[0-9]"), text, _IP,
                  lambda m: m.rlike(f"^{_BYTE}(?:\\.{_BYTE}){{3}}$")),
-        _matches("card", text, text.rlike("[0-9](?:[ -]?[0-9]){11}"), joined, _CARD,
+        _matches("card", around, shift, text.rlike("[0-9](?:[ -]?[0-9]){11}"), joined, _CARD,
                  lambda m: _luhn(F.replace(m, F.lit(_JOINT), F.lit("")))),
-        _matches("phone", text, text.contains("+"), text, _PHONE,
+        _matches("phone", around, shift, text.contains("+"), text, _PHONE,
                  lambda m: F.length(F.regexp_replace(m, "[^0-9]", "")).between(9, 15)),
-        _matches("iban", text, text.rlike("[A-Z][0-9]{2}"), text, _IBAN,
+        _matches("iban", around, shift, text.rlike("[A-Z][0-9]{2}"), text, _IBAN,
                  lambda m: _mod_97(F.replace(m, F.lit(" "), F.lit("")))),
-        _matches("national_id", text, text.rlike("[0-9]-[0-9]{2}-[0-9]"), text, _NATIONAL_ID, lambda m: F.lit(True)),
+        _matches("national_id", around, shift, text.rlike("[0-9]-[0-9]{2}-[0-9]"), text, _NATIONAL_ID, lambda m: F.lit(True)),
     ]
-    return texts.withColumn("spans", F.array_sort(F.flatten(F.array(*found)))).drop("_text")
+    return F.array_sort(F.flatten(F.array(*found)))
 
 
 def count_kind(spans: Column, kind: str) -> Column:
@@ -101,12 +143,14 @@ def mask(text: Column, spans: Column) -> Column:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` masked; ``n_chars``, if there, follows the new text."""
-    masked = find_personal_data(docs).withColumn("text", mask(F.col("text"), F.col("spans"))).select(*docs.columns)
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+    sections = unused_name("sections", docs)
+    masked = F.array_join(F.transform(sections, lambda c: mask(c["text"], c["spans"])), "")
+    found = _with_sections(docs, sections).withColumn("text", F.when(F.col("text").isNotNull(), masked)).drop(sections)
+    return found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else found
 
 
-def _matches(kind: str, text: Column, possible: Column, searched: Column, pattern: str, confirm) -> Column:
-    """Spans of one kind; ``searched`` is the text with marks in it, as long as the text itself."""
+def _matches(kind: str, around: Column, shift: Column, possible: Column, searched: Column, pattern: str, confirm) -> Column:
+    """Spans of one kind; ``searched`` is the text with marks in it, which begins at ``shift`` of the text ``around`` it."""
     # Split at both ends of each match, every second piece is a match.
     pieces = F.split(F.regexp_replace(searched, pattern, f"{_OPEN}$0{_CLOSE}"), f"[{_OPEN}{_CLOSE}]", -1)
     start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"),
@@ -121,9 +165,10 @@ def _matches(kind: str, text: Column, possible: Column, searched: Column, patter
     confirmed = F.filter(F.aggregate(pieces, start, step, lambda done: done["found"]), lambda s: confirm(s["value"]))
 
     def scored(span: Column) -> Column:
-        before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        context = F.lower(F.concat_ws(" ", F.substring(text, before + 1, span["start"] - before),
-                                      F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))))
+        start = span["start"] + shift
+        before = F.greatest(start - CONTEXT_CHARS, F.lit(0))
+        context = F.lower(F.concat_ws(" ", F.substring(around, before + 1, start - before),
+                                      F.substring(around, span["end"] + shift + 1, F.lit(CONTEXT_CHARS))))
         bonus = F.when(context.rlike(f"\\b(?:{CONTEXT_WORDS[kind]})"), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"),
                         span["end"].alias("end"), F.lit(kind).alias("kind"),

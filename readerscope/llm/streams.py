@@ -1,4 +1,4 @@
-"""Walking through a partition that Spark has sorted, one group of rows at a time."""
+"""Walking through a partition that Spark has sorted, one group of rows at a time; names for columns in passing."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 
 
 def sorted_groups(frames: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -43,3 +44,11 @@ def _starts(frame: pd.DataFrame, keys: list[str]) -> np.ndarray:
         new |= ((column != before) & ~(column.isna() & before.isna())).to_numpy(bool)
     new[0] = True
     return new
+
+
+def unused_name(name: str, table: DataFrame) -> str:
+    """``name``, with as many underscores behind it as it takes to clash with no column of the table."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from readerscope.llm import contamination, personal_data, toxicity, url_lists
@@ -78,7 +79,9 @@ def reference_spans(text: str) -> list[tuple]:
     return sorted(found)
 
 
-def test_personal_data_equals_reference(spark):
+@pytest.mark.parametrize("section", [4_000, 1])
+def test_personal_data_equals_reference(spark, monkeypatch, section):
+    monkeypatch.setattr(personal_data, "SECTION_CHARS", section)
     # All invented: pieces of addresses and numbers, put together at random.
     rng = random.Random(2)
     pieces = ["a.b@c.de", "x@y", "@", ".", "..", "_d@e.f", "-", " ", "  ", "1.2.3.4", ".5", "300.1.1.1", "0001.2.3.4", "4111 1111 1111 1111",
@@ -147,3 +150,11 @@ def test_context_counts_after_a_national_id_too(spark):
     docs = spark.createDataFrame([(1, "078-05-1120 is his social security number"), (2, "078-05-1120 is a part number")], "doc_id long, text string")
     got = [r["text"] for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
     assert got == ["[NATIONAL_ID] is his social security number", "078-05-1120 is a part number"]
+
+
+def test_a_text_full_of_addresses_is_masked_whole(spark):
+    # Invented addresses; the extra columns have the names that the operator itself uses.
+    text = "a.b@c.de " * 60_000
+    docs = spark.createDataFrame([(1, text, "s", "t"), (2, None, "s", "t")], "doc_id long, text string, spans string, sections string")
+    masked = personal_data.mask_personal_data(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in masked] == [(1, "[EMAIL] " * 60_000, "s", "t"), (2, None, "s", "t")]
