@@ -4,7 +4,8 @@ Equal vectors are one node. Each vector length has shards of its own. Nodes go t
 every node gets edges to close nodes, pruned so that they lead in different directions; the edges that a node
 has in its shards are united. Each node is then searched for in its shards: a greedy walk from the shard's medoids, which
 widens to all neighbours within range once it gets there. Links are confirmed in double precision. An audit compares the
-links of some nodes with all there are; if too few were found, the search is repeated with more overlap.
+links of some nodes with all there are; if too few were found, the search is repeated with more overlap. Where hardly any node has
+links, the audit plants near copies of some nodes and counts how many of their links a search of its own finds.
 
 A dense group of different vectors can hold more centres than a node has shards, and then most of its pairs never meet. If the
 audit still fails with the most overlap, the nodes around such centres are compared with all that can link with them, pair
@@ -29,7 +30,7 @@ COSINE = 0.9
 SHARD_NODES, MOST_SHARDS, SAMPLE_NODES = 1_500, 4_096, 20_000
 CLOSE, DEGREE, SPREAD = 64, 24, 1.2
 BEAM, STARTS = 8, 32
-AUDITED, RECALL = 200, 0.95
+AUDITED, LINKED, RECALL = 200, 10, 0.95
 BLOCK_BYTES = 16_000_000
 # A node this near to a centre has all its links within twice the angle.
 REACH = 2 * COSINE ** 2 - 1
@@ -48,13 +49,21 @@ def link_near_vectors(vectors: DataFrame, overlaps: tuple[int, ...] = (3, 6, 12)
     found = nodes.select("node", F.lit(0).cast("long").alias("others"), F.array().cast("array<long>").alias("linked")).limit(0)
     centres = _centres(nodes)
     if centres:
+        spark = nodes.sparkSession
+        some = nodes.orderBy(F.xxhash64("digest")).limit(AUDITED).select("node", "unit").toPandas()
         for overlap in overlaps:
             found = checkpointed(_search(_shards(nodes, centres, overlap)))
-            if _recall(nodes, found) >= RECALL:
+            recall, n_linked = _recall(nodes, found, some)
+            if recall >= RECALL and n_linked < LINKED:
+                planted = _near_copies(some)
+                tried = _search(_shards(nodes.select("node", "copies", "unit").unionByName(spark.createDataFrame(planted, _PLANTED)), centres, overlap))
+                recall, _ = _recall(nodes, checkpointed(tried), planted)
+            if recall >= RECALL:
                 break
         else:
             found = _recounted(found, _dense_groups(nodes, centres))
-            if _recall(nodes, found) < RECALL:
+            recall, n_linked = _recall(nodes, found, some)
+            if recall < RECALL or n_linked < LINKED:
                 found = _recounted(found, nodes.select(F.length("unit").alias("group"), "node", "copies", "unit", F.lit(True).alias("own")))
     per_node = found.groupBy("node").agg(F.sum("others").alias("others"))
     edges = found.select("node", F.explode("linked").alias("other"))
@@ -338,13 +347,29 @@ def _compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes, "others": np.where(own, others, 0), "linked": linked})
 
 
-def _recall(nodes: DataFrame, found: DataFrame) -> float:
-    """Share of all links of some nodes that the search found; the nodes are compared with every other node.
+_PLANTED = "node long, unit binary, copies long"
 
-    The smaller of the share of all these links and the mean of the nodes' own shares, so that neither a large group hides what
-    small ones lack nor the other way round.
+
+def _near_copies(some: pd.DataFrame) -> pd.DataFrame:
+    """For each of these nodes a new one, with a cosine to it between ``COSINE`` and 1; it stands for no row."""
+    rng = np.random.default_rng(3)
+    units = []
+    for unit in some["unit"]:
+        vector = np.frombuffer(unit)
+        aside = rng.normal(size=len(vector))
+        aside -= (aside @ vector) * vector
+        cosine, length = rng.uniform(COSINE + 0.001, 1), np.linalg.norm(aside)
+        near = cosine * vector + np.sqrt(1 - cosine ** 2) * aside / length if length > 1e-6 else vector
+        units.append((near / np.linalg.norm(near)).tobytes())
+    return pd.DataFrame({"node": -1 - some["node"].to_numpy(np.int64), "unit": units, "copies": 0})
+
+
+def _recall(nodes: DataFrame, found: DataFrame, some: pd.DataFrame) -> tuple[float, int]:
+    """Share of all links of ``some`` nodes that the search found, and how many of them have links.
+
+    The nodes are compared with every other node. The share is the smaller of that of all these links and the mean of the nodes'
+    own shares, so that neither a large group hides what small ones lack nor the other way round.
     """
-    some = nodes.orderBy(F.xxhash64("digest")).limit(AUDITED).select("node", "unit").toPandas()
     ids = some["node"].to_numpy(np.int64)
     queries = {width: (rows.index.to_numpy(), _matrix(rows["unit"])) for width, rows in _by_length(some)}
 
@@ -366,4 +391,4 @@ def _recall(nodes: DataFrame, found: DataFrame) -> float:
     true = totals(nodes.mapInPandas(compare, "node long, others long"))
     hit = totals(found.filter(F.col("node").isin(ids.tolist())))[true > 0]
     true = true[true > 0]
-    return min(hit.sum() / true.sum(), (hit / true).mean()) if len(true) else 1.0
+    return (min(hit.sum() / true.sum(), (hit / true).mean()) if len(true) else 1.0), len(true)

@@ -146,3 +146,22 @@ def test_one_text_is_kept_of_copies_that_share_an_id_or_have_none(spark):
     assert sum(r["kept"] for r in found if r["n_shingles"] > 50) == 1
     assert {(r["doc_id"], r["component_id"], r["kept"]) for r in found if r["n_shingles"] < 50} == {
         (None, None, True), (large, large, True), (8, 8, True)}
+
+
+@pytest.mark.parametrize("broken", [False, True])
+def test_few_links_among_many_vectors_are_found_even_if_the_search_finds_nothing(spark, monkeypatch, broken):
+    monkeypatch.setattr(near_vectors, "SHARD_NODES", 500)
+    search, planted = near_vectors._search, []
+
+    def spied(shards):
+        planted.append(shards.filter("node < 0").count())
+        return search(shards).filter("not " + str(broken).lower())
+
+    monkeypatch.setattr(near_vectors, "_search", spied)
+    rng = np.random.default_rng(1)
+    rows = rng.normal(size=(3_000, 32))
+    rows[4:8] = rows[:4] + rng.normal(size=(4, 32)) * 0.1
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = near_vectors.link_near_vectors(vectors, overlaps=(3,)).filter("n_links > 0").orderBy("vec_id").collect()
+    assert [(r["vec_id"], r["component_id"]) for r in got] == [(i, i % 4) for i in range(8)]
+    assert planted == [0, 3 * near_vectors.AUDITED]
