@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from readerscope import config
 from readerscope.operators.features import as_of_timestamp, distinct_events, hash_email
+from readerscope.operators.graph import connected_components
 from readerscope.operators.sampling import dense_ids
 from readerscope.operators.timeline import Nearest, look_around
 
@@ -172,3 +173,25 @@ def resolve_by_external_id(push: DataFrame, users: DataFrame, out_col: str = "re
     ids = ids.groupBy("_uid_text").agg(F.min(out_col).alias(out_col))
     j = push.join(ids, F.trim(push["external_id"]) == ids["_uid_text"], "left")
     return j.drop("_uid_text")
+
+
+def reader_households(users: DataFrame, web_events: DataFrame, bridge: DataFrame) -> DataFrame:
+    """(user_id, household_id, accounts, browsers): accounts connected by shared browsers or equal email addresses.
+
+    ``household_id`` is the smallest user_id of the household. Everyone on a browser is linked with its smallest
+    user_id, not with each other, so a browser that thousands share gives thousands of links.
+    """
+    accounts = users.select("user_id").distinct()
+    seen = (web_events.select("user_pseudo_id", "user_id").unionByName(bridge.select("user_pseudo_id", "user_id"))
+            .dropna().distinct().join(accounts, "user_id"))
+    browsers = seen.groupBy("user_pseudo_id").agg(F.min("user_id").alias("first"))
+    email = F.lower(F.trim("email"))
+    addresses = users.filter(email != "").select(email.alias("email"), "user_id")
+    links = seen.join(browsers, "user_pseudo_id").select("user_id", "first").unionByName(
+        addresses.join(addresses.groupBy("email").agg(F.min("user_id").alias("first")), "email").select("user_id", "first"))
+    linked = connected_components(links, "user_id", "first").select(F.col("node").alias("user_id"), F.col("component").alias("household_id"))
+    members = accounts.join(linked, "user_id", "left").withColumn("household_id", F.coalesce("household_id", "user_id"))
+    owned = (browsers.withColumnRenamed("first", "user_id").join(members, "user_id")
+             .groupBy("household_id").agg(F.count(F.lit(1)).alias("browsers")))
+    sizes = members.groupBy("household_id").agg(F.count(F.lit(1)).alias("accounts")).join(owned, "household_id", "left")
+    return members.join(sizes, "household_id").select("user_id", "household_id", "accounts", F.coalesce("browsers", F.lit(0)).alias("browsers"))

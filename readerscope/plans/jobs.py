@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from readerscope import config, schemas
+from readerscope.operators import access
 from readerscope.operators import audiences as au
 from readerscope.operators import features as fe
+from readerscope.operators import identity as idn
 from readerscope.operators import loads as ld
 from readerscope.operators import quality as qa
 from readerscope.operators import reports as rp
@@ -328,3 +330,26 @@ def audience_inventory(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return au.audience_inventory(t.feature_store, ld.refresh_demographics(t.demographics, t.users)[0], t.push_subscribers,
                                  au.page_views(t.web_events, t.identity_bridge))
+
+
+def reader_households(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts grouped by shared browsers and email addresses, to sell reach in households."""
+    t = Tables(spark, root)
+    return idn.reader_households(t.users, t.web_events, t.identity_bridge)
+
+
+# Data access -----------------------------------------------------------------------------------
+
+def export_reader_data(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    """All stored rows about each reader in ``requests`` (user_id), written with a folder for each reader.
+
+    Without requests, those readers are meant who turned push messages off.
+    """
+    t = Tables(spark, root)
+    if requests is None:
+        requests = t.push_subscribers.filter("not push_is_active").join(t.users, "user_id", "left_semi")
+    path = f"{new_workspace(spark, 'data_access')}/readers"
+    found = access.rows_about(requests, {name: t[name] for name in schemas.TABLES})
+    # By ranges, so that a busy reader's rows are written by several tasks.
+    found.repartitionByRange("user_id", "table_name", "record_key").write.partitionBy("user_id").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)

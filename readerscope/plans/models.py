@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from readerscope import config
 from readerscope.operators import features as fe
 from readerscope.operators import loads as ld
+from readerscope.operators import model_runs as mr
 from readerscope.operators import personas as ps
 from readerscope.operators import scoring as sc
 from readerscope.operators import segmentation as sg
@@ -233,3 +234,30 @@ def churn_backtest(spark: SparkSession, root: str, days=BACKTEST_DAYS) -> DataFr
         rows = list(pool.map(replay, days))
     return spark.createDataFrame(rows, "as_of DATE, subscribers BIGINT, canceled BIGINT, canceled_mean_score DOUBLE, "
                                        "kept_mean_score DOUBLE, auc DOUBLE")
+
+
+def stored_model(features: DataFrame) -> mr.PersonaModel:
+    """The model behind the clustering that a stored feature table holds."""
+    clusters = features.filter(F.col("cluster_id").isNotNull()).select("user_id", "cluster_id")
+    return mr.persona_model(checkpointed(sg.feature_matrix(features)), clusters)
+
+
+def infer_personas(spark: SparkSession, root: str) -> DataFrame:
+    """Persona and propensities of every reader this week, by last week's stored model."""
+    return mr.infer_personas(checkpointed(current_features(spark, root)), stored_model(stored_features(spark, root)))
+
+
+def record_model_run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Measure the stored clustering and add it, with its model, to the runs kept in ``folder`` (by default a new one)."""
+    features = stored_features(spark, root)
+    found = checkpointed(mr.describe_run(checkpointed(stored_assignment(features))))
+    folder = folder or new_workspace(spark, "model_runs")
+    # Each run is a version of its own in both tables; the model comes first, so a listed run can always be restored.
+    SnapshotTable(spark, f"{folder}/models").publish(stored_model(features).to_table(spark).coalesce(1))
+    SnapshotTable(spark, f"{folder}/runs").publish(found.coalesce(1))
+    return found
+
+
+def restore_model(spark: SparkSession, folder: str, run: int | None = None) -> mr.PersonaModel:
+    """The model of a run that :func:`record_model_run` kept in ``folder``: the last one, or by its number from 1 on."""
+    return mr.PersonaModel.from_table(SnapshotTable(spark, f"{folder}/models").read(seq=run))

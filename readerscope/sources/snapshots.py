@@ -81,10 +81,15 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.current_entry() is not None
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        entry = self.current_entry()
+    def read(self, schema: str | None = None, seq: int | None = None) -> DataFrame:
+        """The current version, or an earlier one by its number (the first is 1)."""
+        if seq is None:
+            entry = self.current_entry()
+        else:
+            log = self._log()
+            entry = log.filter(F.col("seq") == seq).first() if log is not None else None
         if entry is None:
-            raise FileNotFoundError(f"no published version under {self.path}")
+            raise FileNotFoundError(f"no published version under {self.path}" + (f" with number {seq}" if seq else ""))
         reader = self.spark.read
         if schema:
             reader = reader.schema(schema)
