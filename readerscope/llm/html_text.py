@@ -36,8 +36,11 @@ INLINE = ("a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "sup", "time", "tt", "u", "var", "br", "img", "wbr")
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Classes of an article within the article that say it is a reader's comment.
+COMMENT_CLASSES = ("comment", "comment-body", "reply")
 
 
 def read_blocks(page: str | None) -> list[tuple[bool, str]]:
@@ -85,22 +88,27 @@ def read_blocks(page: str | None) -> list[tuple[bool, str]]:
             if name == "p" and open_elements and open_elements[-1][0] == "p":
                 open_elements.pop()
                 _, furniture, article = open_elements[-1] if open_elements else ("", False, False)
-            furniture = furniture or name in FURNITURE or (name == "header" and not article) or _is_furniture(name, tag[3])
+            furniture = furniture or name in FURNITURE or (name == "header" and not article) or _is_furniture(name, tag[3], article)
             article = article or name in ARTICLE
             open_elements.append((name, furniture, article))
     end_block()
     return blocks
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
-    if not attributes:
+def _is_furniture(name: str, text: str, in_article: bool) -> bool:
+    if not text:
         return False
-    if _HIDDEN.search(attributes):
+    attributes = {found[1].lower(): found[2] or found[3] or found[4] or "" for found in _ATTRIBUTE.finditer(text)}
+    if ("hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true"
+            or _NOT_SHOWN.search(attributes.get("style", ""))):
         return True
+    classes = attributes.get("class", "").lower()
     if name in HOLDERS:
-        return False
-    words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
-    return not words.isdisjoint(FURNITURE_WORDS)
+        return in_article and not set(classes.split()).isdisjoint(COMMENT_CLASSES)
+    # A heading's id is an anchor made from its text.
+    anchor = "" if name in HEADINGS else attributes.get("id", "")
+    words = re.split(r"[^a-z0-9]+", f"{classes} {anchor} {attributes.get('role', '')}".lower())
+    return not set(words).isdisjoint(FURNITURE_WORDS)
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:

@@ -146,3 +146,10 @@ def test_class_of_a_page_or_article_does_not_drop_its_text():
                  "<html id='search'><article class='share'><p>Text</p><div class='share'>Menu</div></article></html>"):
         assert [text for _, text in html_text.read_blocks(page)] == ["Text"]
     assert html_text.read_blocks("<article hidden>Text</article>") == []
+
+
+def test_only_what_an_attribute_says_of_the_element_counts():
+    page = ("<main><h2 id='related'>Related work</h2><p title='a hidden gem'>One</p><p class='block hidden md:block'>Two</p>"
+            "<p hidden>no</p><p aria-hidden=\"true\">no</p><p style='color:red; display: none'>no</p>"
+            "<article class='post has-comments'>Three</article><article class='comment depth-1'>no</article></main>")
+    assert [text for _, text in html_text.read_blocks(page)] == ["Related work", "One", "Two", "Three"]
