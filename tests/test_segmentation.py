@@ -67,6 +67,15 @@ def test_kmeans_without_a_fixed_point_is_an_error(spark):
         sg.cluster_kmeans(df, k=5, n_init=1, most_iter=1)
 
 
+def test_kmeans_settles_though_sums_differ_in_their_last_digits(spark, monkeypatch):
+    df, _, _ = _blobs(spark)
+    tolerances = []
+    fit = sg.KMeans
+    monkeypatch.setattr(sg, "KMeans", lambda **given: tolerances.append(given["tol"]) or fit(**given))
+    sg.cluster_kmeans(df, k=3, n_init=1)
+    assert 1e-12 < tolerances[-1] < 1e-6
+
+
 def test_bisecting_recovers_planted_clusters(spark):
     df, truth, _ = _blobs(spark)
     run = sg.cluster_bisecting(df, k=3)
