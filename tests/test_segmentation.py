@@ -104,6 +104,20 @@ def test_silhouette_matches_brute_force(spark):
     assert abs(got.silhouette - _brute_silhouette(x, labels)) <= 1e-9 * abs(got.silhouette)
 
 
+def test_silhouettes_of_several_runs_share_the_sample(spark, monkeypatch):
+    df, truth, x = _blobs(spark, spread=2.0)
+    labels = [np.array([truth[i] for i in range(len(x))]), np.arange(len(x)) % 2]
+    assigned = df.join(spark.createDataFrame([(i, int(labels[0][i]), int(labels[1][i])) for i in range(len(x))],
+                                             "user_id BIGINT, a INT, b INT"), "user_id")
+    sent = []
+    broadcast = spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(len(value)) or broadcast(value))
+    got = {r.run: r.silhouette for r in sg.silhouettes(assigned, ["a", "b"]).collect()}
+    assert sent == [len(x)]
+    for run, found in got.items():
+        assert abs(found - _brute_silhouette(x, labels[run])) <= 1e-9
+
+
 def test_silhouette_sample_is_bounded(spark):
     df, truth, x = _blobs(spark, sizes=(80, 70), spread=1.0, seed=5)
     labels = np.array([truth[i] for i in range(len(x))])
