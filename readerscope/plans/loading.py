@@ -40,7 +40,8 @@ def ingest_export(spark: SparkSession, export: DataFrame, users: DataFrame, tabl
                   quarantine_path: str, partition_col: str | None = None) -> LoadReport:
     """One idempotent append: conform, quarantine rejects, skip stored keys, append the rest."""
     key = schemas.PRIMARY_KEYS[table]
-    marked = qa.constraint_reasons(conform_schema(export, table), table, users).persist()
+    # Dealt out by key, so that copies meet without another move and no task holds all rows of a large file.
+    marked = qa.constraint_reasons(conform_schema(export, table).repartition(key), table, users).persist()
     try:
         accepted = marked.filter(F.size("reasons") == 0).drop("reasons")
         quarantined = ld.quarantine(marked.filter(F.size("reasons") > 0), quarantine_path, key)
