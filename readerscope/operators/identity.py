@@ -18,7 +18,7 @@ from readerscope import config
 from readerscope.operators.features import as_of_timestamp, distinct_events, hash_email
 from readerscope.operators.graph import connected_components
 from readerscope.operators.sampling import dense_ids
-from readerscope.operators.timeline import Nearest, look_around
+from readerscope.operators.timeline import Nearest, by_day, look_around
 
 BRIDGE_COLUMNS = ("bridge_id", "user_pseudo_id", "user_id", "first_seen_at", "last_seen_at")
 
@@ -119,8 +119,9 @@ def sessionize_events(web_events: DataFrame, gap_minutes: int = 30, bounce_msec:
     of the event right before it, else of the one right after it, if that lies within the gap; else it is a visit of
     its own, with a null session. ``added_events`` counts the events without a session id.
     """
-    ev = distinct_events(web_events.select("event_id", "user_pseudo_id", "session_id", "user_id", "event_timestamp",
-                                           "engagement_time_msec"))
+    # Copies have the same browser and day, so the events move once for everything up to the visits.
+    ev = distinct_events(by_day(web_events.select("event_id", "user_pseudo_id", "session_id", "user_id", "event_timestamp",
+                                                  "engagement_time_msec"), "user_pseudo_id", "event_timestamp"))
     ev = look_around(ev, "user_pseudo_id", "event_timestamp", ["event_id"], before=Nearest("event_timestamp", itself=False),
                      after=Nearest("event_timestamp", after=True, itself=False))
     has_session, limit = F.col("session_id").isNotNull(), gap_minutes * 60_000_000
@@ -134,7 +135,7 @@ def sessionize_events(web_events: DataFrame, gap_minutes: int = 30, bounce_msec:
     ev = ev.withColumn("end", F.when(has_session | apart("event_timestamp", "after"), bound)).drop("before", "after")
     ev = look_around(ev, "user_pseudo_id", "event_timestamp", ["event_id"], opened=Nearest("start"), closed=Nearest("end", after=True))
     session = F.coalesce("session_id", "opened.session_id", "closed.session_id")
-    g = ev.groupBy("user_pseudo_id", session.alias("session_id"), F.when(session.isNull(), F.col("opened.event_id")).alias("_run")).agg(
+    g = ev.groupBy(F.col("user_pseudo_id_day.key").alias("user_pseudo_id"), session.alias("session_id"), F.when(session.isNull(), F.col("opened.event_id")).alias("_run")).agg(
         F.min("event_timestamp").alias("first_event_at"),
         F.max("event_timestamp").alias("last_event_at"),
         F.min("user_id").alias("user_id"),
