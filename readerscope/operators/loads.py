@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from readerscope import config, schemas
 from readerscope.operators.features import as_of_timestamp
 from readerscope.operators.identity import resolve_by_email, resolve_by_external_id, user_email_keys
-from readerscope.operators.quality import constraint_reasons, split_by_constraints
-from readerscope.sources.snapshots import path_exists
+from readerscope.operators.quality import MOST_SENT_IDS, constraint_reasons, split_by_constraints
+from readerscope.sources.snapshots import checkpointed, path_exists
 from readerscope.sources.tables import conform_schema
 
 SUBSCRIPTION_STATE = ("user_id", "plan_id", "status", "amount", "billing_cycle_count", "next_billing_date",
@@ -54,6 +54,25 @@ def new_rows(accepted: DataFrame, stored: DataFrame | None, key: str, partition_
     return batch.join(existing, key, "left_anti")
 
 
+def new_rows_in_place(accepted: DataFrame, stored: DataFrame | None, key: str, partition_col: str,
+                      partition_values: list) -> DataFrame | None:
+    """Like :func:`new_rows`, but rows stay where they are unless their key may have come before.
+
+    Only hashes of the keys are dealt out, to find those that repeat within the batch or are stored; rows with such a
+    hash are then compared in full. None if too many keys repeat to send them to every task.
+    """
+    mark = F.xxhash64(key).alias("_repeated")
+    marks = accepted.select(mark)
+    if stored is not None:
+        marks = marks.unionAll(stored.filter(F.col(partition_col).isin(*partition_values)).select(mark))
+    repeated = checkpointed(marks.groupBy("_repeated").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_repeated"))
+    if repeated.count() > MOST_SENT_IDS:
+        return None
+    again = F.xxhash64(accepted[key]) == repeated["_repeated"]
+    compared = new_rows(accepted.join(F.broadcast(repeated), again, "left_semi"), stored, key, partition_col, partition_values)
+    return accepted.join(F.broadcast(repeated), again, "left_anti").unionByName(compared)
+
+
 def append_rows(rows: DataFrame, path: str, partition_col: str | None = None, sizes: dict | None = None,
                 rows_per_file: int = 5_000_000, key: str | None = None) -> int:
     """Append rows to a Parquet table and return how many were written.

@@ -60,8 +60,13 @@ def stream_web_events(spark: SparkSession, landing: str, users: DataFrame, out:
             sizes = ld.partition_sizes(accepted, "event_date")
             if sizes:
                 stored = _read(spark, target, "web_events")
-                rows = ld.new_rows(accepted, stored, "event_id", "event_date", list(sizes))
-                ld.append_rows(rows, target, "event_date", sizes, key="event_id")
+                rows = ld.new_rows_in_place(accepted, stored, "event_id", "event_date", list(sizes))
+                if rows is not None:
+                    # A file of an export spans few dates, so its rows are written from where they are.
+                    ld.append_rows(rows, target, "event_date")
+                else:
+                    rows = ld.new_rows(accepted, stored, "event_id", "event_date", list(sizes))
+                    ld.append_rows(rows, target, "event_date", sizes, key="event_id")
         finally:
             batch.unpersist()
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from readerscope import schemas
+from readerscope.operators import loads
 from readerscope.operators.identity import BRIDGE_COLUMNS
 from readerscope.plans.loading import ingest_export
 from readerscope.sources.lasting import BucketedTable, LastingTables
@@ -98,3 +101,25 @@ def test_bridge_remembers_events_from_before_the_sign_in(spark, tmp_path):
     # The stored browser q is in another bucket, whose file is still in use.
     used = {f for name in tables.names() if name.startswith("bridge/") for f in tables.folders(name)}
     assert len(before) == 1 and any(path.startswith(folder) for path in before for folder in used)
+
+
+def test_new_events_stay_where_they_are(spark, tmp_path):
+    # Made-up events: 2 comes twice, 3 is stored, 4 comes twice with different contents.
+    stored = table(spark, "web_events", [_ev(3, 1, "2026-05-01 12:00:00")])
+    batch = table(spark, "web_events", [_ev(i, 1, "2026-05-01 12:00:00") for i in (1, 2, 2, 3, 4)]
+                  + [_ev(4, 2, "2026-05-01 12:00:00")]).repartition(3).withColumn("part", F.spark_partition_id())
+    before = {(r.event_id, r.part) for r in batch.collect()}
+    plain = batch.drop("part")
+    for known, expected in ((stored, ["e1", "e2", "e4", "e4"]), (None, ["e1", "e2", "e3", "e4", "e4"])):
+        rows = loads.new_rows_in_place(plain, known, "event_id", "event_date", [d("2026-05-01")])
+        found = rows.withColumn("part", F.spark_partition_id()).collect()
+        assert sorted(r.event_id for r in found) == expected
+        assert {(r.event_id, r.part) for r in found if r.event_id == "e1"} <= before
+
+
+def test_stream_with_more_repeated_events_than_are_sent(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "MOST_SENT_IDS", 0)
+    users = table(spark, "users", [{"user_id": 1, "email": "1@example.com"}])
+    _land(spark, str(tmp_path / "landing"), [[_ev(1, 1, "2026-05-01 12:00:00")] * 2, [_ev(i, 1, "2026-05-01 12:00:00") for i in (1, 2)]])
+    found = flows.stream_web_events(spark, str(tmp_path / "landing"), users, str(tmp_path / "out"))
+    assert sorted(r.event_id for r in found.collect()) == ["e1", "e2"]
