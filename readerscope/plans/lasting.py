@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +15,12 @@ from readerscope.operators import loads as ld
 from readerscope.operators import quality as qa
 from readerscope.sources import Tables, checkpointed, conform_schema, new_workspace
 from readerscope.sources.lasting import BucketedTable, LastingTables
+from readerscope.sources.snapshots import delete_folder
 
 #: Sources that arrive in weekly loads, with the column that says when an activity took place.
 WEEKLY_SOURCES = {"web_events": "event_timestamp", "social_events": "engaged_at", "affiliate_clicks": "click_timestamp"}
 LATE_DAYS = 7
+LOAD_WEEK = "load_week"
 
 
 def quarantine_name(table: str) -> str:
@@ -86,17 +88,35 @@ def load_week(tables: LastingTables, exports: Mapping[str, DataFrame], users: Da
     return bool(added)
 
 
+def _lay_out(export: DataFrame, weeks: Iterable[_dt.date | None], folder: str) -> DataFrame:
+    """The export's rows of the given weeks, written by week to a new folder, so that a week is read without the others."""
+    known = [w for w in weeks if w is not None]
+    wanted = F.col(LOAD_WEEK).isin(known) if known else F.lit(False)
+    if None in weeks:
+        wanted |= F.col(LOAD_WEEK).isNull()
+    rows = export.withColumn(LOAD_WEEK, _week()).filter(wanted)
+    rows.write.partitionBy(LOAD_WEEK).parquet(folder)
+    return export.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def catch_up(tables: LastingTables, exports: Mapping[str, DataFrame], users: DataFrame) -> DataFrame:
     """Load all weeks that aren't loaded yet, in order, each on what the week before left; returns one row per source and week.
 
-    After a stop, a new call goes on with the first unfinished week.
+    After a stop, a new call goes on with the first unfinished week. The exports are read once and laid out by week for the time of the call.
     """
     weeks = set()
     for export in exports.values():
         weeks.update(r[0] for r in export.select(_week().alias("week")).distinct().collect())
-    for week in sorted(weeks, key=lambda w: w or _dt.date.min):
-        if f"week {week}" not in tables.steps:
-            load_week(tables, exports, users, week)
+    missing = sorted((w for w in weeks if f"week {w}" not in tables.steps), key=lambda w: w or _dt.date.min)
+    if missing:
+        folder = new_workspace(tables.spark, "exports_by_week")
+        try:
+            laid_out = {name: _lay_out(export, missing, f"{folder}/{name}") for name, export in exports.items()}
+            for week in missing:
+                of_week = F.col(LOAD_WEEK).eqNullSafe(F.lit(week).cast("date"))
+                load_week(tables, {name: rows.filter(of_week).drop(LOAD_WEEK) for name, rows in laid_out.items()}, users, week)
+        finally:
+            delete_folder(tables.spark, folder)
     counts = ("delivered", "repeated", "rejected", "appended", "late", "stored_after")
     rows = [(table, week, *[figures[c] for c in counts]) for week in weeks
             for table, figures in tables.steps[f"week {week}"].items()]

@@ -12,6 +12,7 @@ from readerscope import schemas
 from readerscope.operators.sql import load_sql
 from readerscope.plans import lasting
 from readerscope.sources.lasting import LastingTables
+from readerscope.sources.snapshots import shared_dir
 from tests.conftest import d, table, ts
 from tests.oracle import compare, duckdb_connection
 
@@ -117,3 +118,19 @@ def test_files_of_other_runs_are_not_deleted(spark, tmp_path):
     later = LastingTables(spark, str(tmp_path))
     lasting.erase_from_history(later, spark.createDataFrame([(1,)], "user_id long"))
     assert later.read("users/2026-06-01").count() == 1 and later.discard([folder]) == [folder] and Path(folder).exists()
+
+
+def test_a_week_is_read_without_the_other_weeks(spark, tmp_path, monkeypatch):
+    events = table(spark, "web_events", [_event(1, 4), _event(2, 11), _event(3, 18), _event(4, 18, created_at=None)])
+    users = table(spark, "users", [{"user_id": 1}]).select("user_id")
+    load, read = lasting._load_source, {}
+
+    def watched(tables, export, known, name, week):
+        read[week] = export.count()
+        return load(tables, export, known, name, week)
+
+    monkeypatch.setattr(lasting, "_load_source", watched)
+    lasting.catch_up(LastingTables(spark, str(tmp_path)), {"web_events": events}, users)
+    assert read == {None: 1, d("2026-05-04"): 1, d("2026-05-11"): 1, d("2026-05-18"): 1}
+    # What was laid out for the call is gone.
+    assert not list(Path(shared_dir(spark).removeprefix("file:"), "readerscope").glob("exports_by_week*"))
