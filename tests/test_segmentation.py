@@ -283,3 +283,19 @@ def test_separation_equals_all_pairs(spark):
     pairs = [(a > b) + (a == b) / 2 for gone, a in rows if gone for kept, b in rows if not kept]
     assert found.auc == pytest.approx(np.mean(pairs)) and found.subscribers == 300
     assert sc.separation(spark.createDataFrame([(False, 0.5)], "canceled BOOLEAN, score DOUBLE")).first().auc is None
+
+
+def test_a_sweep_of_mixtures_fits_one_projection(spark, monkeypatch):
+    made = []
+
+    class Counted(sg.PCA):
+        def fit(self, *args):
+            made.append(1)
+            return super().fit(*args)
+
+    monkeypatch.setattr(sg, "PCA", Counted)
+    rng = np.random.default_rng(1)
+    rows = [(i, (rng.normal(size=46) + 8 * (i % 2)).tolist()) for i in range(60)]
+    scaled = spark.createDataFrame(rows, "user_id BIGINT, scaled ARRAY<DOUBLE>")
+    found = sg.select_model(scaled, ("gmm",), (2, 3), stability_seeds=(42, 43)).collect()
+    assert len(found) == 2 and len(made) == 1
