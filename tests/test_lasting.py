@@ -125,6 +125,11 @@ def test_a_week_is_read_without_the_other_weeks(spark, tmp_path, monkeypatch):
     users = table(spark, "users", [{"user_id": 1}]).select("user_id")
     load, read = lasting._load_source, {}
 
+    def laid_out():
+        return set(Path(shared_dir(spark).removeprefix("file:"), "readerscope").glob("exports_by_week*"))
+
+    earlier = laid_out()
+
     def watched(tables, export, known, name, week):
         read[week] = export.count()
         return load(tables, export, known, name, week)
@@ -133,4 +138,4 @@ def test_a_week_is_read_without_the_other_weeks(spark, tmp_path, monkeypatch):
     lasting.catch_up(LastingTables(spark, str(tmp_path)), {"web_events": events}, users)
     assert read == {None: 1, d("2026-05-04"): 1, d("2026-05-11"): 1, d("2026-05-18"): 1}
     # What was laid out for the call is gone.
-    assert not list(Path(shared_dir(spark).removeprefix("file:"), "readerscope").glob("exports_by_week*"))
+    assert laid_out() == earlier
