@@ -1,10 +1,10 @@
 """Compressed blocks of token ids: an adaptive context-mixing model drives a range coder.
 
-Ids are cut into blocks that start from nothing and can be read alone. Within a block, the id that last followed the
+Ids are cut into blocks that can be read alone. Within a block, the id that last followed the
 previous two ids and the one that last followed the previous id are predictions (order 2 and 1). How often each order
-has been right decides its share of the code range; order 0 holds the rest, spread over classes of ids by how
-often each class has come up. All blocks of a call are coded side by side, one id of each per step, so
-NumPy does the arithmetic for thousands of blocks at once.
+has been right decides its share of the code range; order 0 holds the rest, divided by how often each id comes up in
+the whole call, which is stored ahead of the blocks. All blocks of a call are coded side by side, one id of each per step,
+so NumPy does the arithmetic for thousands of blocks at once.
 """
 
 from __future__ import annotations
@@ -15,155 +15,134 @@ import numpy as np
 
 BLOCK = 1024
 SLOTS = 1024
+_SLOT_BITS = np.uint16(17 - SLOTS.bit_length())
 _NONE = np.uint16(65_535)
-_ID = np.arange(1 << 16)
-# Class of an id: number of bits of id + 1, and the next bit after the first; then come the bits left.
-_WIDTH = np.floor(np.log2(_ID + 1)).astype(np.int64)
-_SPARE = np.maximum(_WIDTH - 1, 0)
-_CLASS = (2 * _WIDTH + (((_ID + 1) >> _SPARE) & 1)).astype(np.int8)
-_CLASSES = int(_CLASS.max()) + 1
-_FIRST = np.array([np.argmax(_CLASS == c) if (_CLASS == c).any() else 0 for c in range(_CLASSES)], np.int64)
-_BITS = np.array([_SPARE[f] for f in _FIRST], np.uint64)
-# Where classes start, in 32,768ths: each has 16 at least, and the rest of the room goes to those that come up.
-_EDGE = np.arange(_CLASSES + 1, dtype=np.int8)[:, None]
-_LEAST = 16 * _EDGE.astype(np.int16)
-_ROOM = np.int16((1 << 15) - 1 - int(_LEAST[-1, 0]))
+# Bits of a code word, of the shares of order 2 and 1, and of the shares of ids.
+_HALF, _SHARE, _COUNT = np.uint64(32), np.uint64(16), np.uint64(20)
+_WORD = np.uint64((1 << 32) - 1)
+_FULL = np.uint64(np.iinfo(np.uint64).max)
 
 
 class _Model:
-    """What each block has learned so far. Small integers keep the tables of all blocks within a core's cache."""
+    """What each block has learned so far, and the parts of the code range that follow from it."""
 
     def __init__(self, blocks: int):
-        self.row = np.arange(blocks)
-        self.after = np.full((2, blocks * SLOTS), _NONE, np.uint16)  # last follower, by one and by two previous ids
-        self.trust = np.full((2, blocks), 1 << 14, np.int64)
-        self.classes = np.repeat(np.linspace(0, _ROOM, _CLASSES + 1).astype(np.int16)[:, None] + _LEAST, blocks, axis=1)
-        self.previous = np.zeros((2, blocks), np.int64)
-        self._look()
-
-    def _look(self) -> None:
-        one, two = self.previous
-        start, mixed = self.row * SLOTS, one * 40_503
-        self.slot = start + ((mixed & 0xFFFF) >> 6), start + ((mixed + two * 30_011 & 0xFFFF) >> 6)
-        self.guess = self.after[0][self.slot[0]], self.after[1][self.slot[1]]
-        share_two = np.where(self.guess[1] != _NONE, self.trust[1], 0)
-        share_one = np.where((self.guess[0] != _NONE) & (self.guess[0] != self.guess[1]),
-                             (65_536 - share_two) * self.trust[0] >> 16, 0)
-        # Order 0 keeps enough of the range for every class to have some.
-        share_one = np.minimum(share_one, 65_536 - 2_048 - share_two)
-        self.ends = share_two, share_two + share_one
-        self.rest = 65_536 - self.ends[1]
-
-    def bounds(self, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of the code range of a class of ids."""
-        low, high = self.classes[kind, self.row], self.classes[kind + 1, self.row]
-        return self.ends[1] + (low * self.rest >> 15), self.ends[1] + (high * self.rest >> 15)
-
-    def find_class(self, value: np.ndarray) -> np.ndarray:
-        """The class whose code range holds the value: the last one that starts at it or before."""
-        last = ((value - self.ends[1] + 1 << 15) - 1) // self.rest
-        begun = self.classes[1:-1] <= np.clip(last, -1, 32_767).astype(np.int16)
-        return begun.view(np.uint8).sum(0, dtype=np.uint8).astype(np.int64)
+        self.start = np.arange(blocks) * SLOTS
+        self.after = np.full((2, blocks * SLOTS), _NONE)  # last follower, by one and by two previous ids
+        self.trust = np.full((2, blocks), 1 << 14, np.int32)
+        self.previous = np.zeros(blocks, np.uint16)
+        self.look(self.previous)
+
+    def look(self, ids: np.ndarray) -> None:
+        """Find the predictions for what follows ``ids``, and the shares of order 2 and of both orders in 65,536ths."""
+        mixed = ids * np.uint16(40_503)
+        self.slot = self.start + (mixed >> _SLOT_BITS), self.start + (mixed + self.previous * np.uint16(30_011) >> _SLOT_BITS)
+        self.previous = ids
+        self.guess = np.stack([self.after[0].take(self.slot[0], mode="clip"), self.after[1].take(self.slot[1], mode="clip")])
+        self.made = self.guess != _NONE
+        one, two = (self.trust * self.made).view(np.uint32)
+        one = ((65_536 - two) * one >> 16) * (self.guess[0] != self.guess[1])
+        self.two, self.both = two.astype(np.uint64), (two + one).astype(np.uint64)
 
     def learn(self, ids: np.ndarray) -> None:
-        for order in (0, 1):
-            guess = self.guess[order]
-            right = np.where(guess == ids, 61_000, 600)
-            self.trust[order] += np.where(guess != _NONE, (right - self.trust[order]) >> 4, 0)
-            self.after[order][self.slot[order]] = ids
-        change = (_EDGE > _CLASS[ids]) * _ROOM
-        change += _LEAST
-        change -= self.classes
-        change >>= 5
-        self.classes += change
-        self.previous = np.stack([ids, self.previous[0]])
-        self._look()
+        change = (self.guess == ids) * np.int32(60_400)
+        change += 600
+        change -= self.trust
+        change >>= 4
+        change *= self.made
+        self.trust += change
+        self.after[0][self.slot[0]] = ids
+        self.after[1][self.slot[1]] = ids
+        self.look(ids)
 
 
-_TOP, _BOTTOM, _WORD = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
+def _shares(counts: np.ndarray) -> np.ndarray:
+    """Shares of all ids in 2^20ths, in proportion to their counts; each id that comes up has one at least."""
+    room = (1 << 20) - np.count_nonzero(counts)
+    shares = counts * room // max(1, counts.sum()) + (counts > 0)
+    if len(shares):
+        shares[shares.argmax()] += (1 << 20) - shares.sum()
+    return shares
 
 
-def _settle(low: np.ndarray, span: np.ndarray):
-    """Blocks whose first 16 bits are settled, with a narrow range cut off where it would cross them."""
-    same = (low ^ (low + span)) < _TOP
-    narrow = ~same & (span < _BOTTOM)
-    if narrow.any():
-        span[narrow] = (~low[narrow] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
-    return np.flatnonzero(same | narrow)
+def _ranges(shares: np.ndarray) -> np.ndarray:
+    """Where the share of each id starts, in the upper 32 bits, and its size."""
+    return ((np.cumsum(shares) - shares << 32) + shares).astype(np.uint64)
 
 
 def encode(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """(payload, bytes per block, CRC-32 per block) of ids under 65,535."""
-    blocks = max(1, -(-len(ids) // BLOCK))
-    padded = np.zeros(blocks * BLOCK, np.int64)
-    padded[:len(ids)] = ids
+    """(payload, bytes per block, CRC-32 per block) of ids under 65,535; the payload starts with the shares of ids."""
+    little = np.asarray(ids, "<u2")
+    blocks = max(1, -(-len(little) // BLOCK))
+    padded = np.zeros(blocks * BLOCK, np.uint16)
+    padded[:len(little)] = little
+    shares = _shares(np.bincount(padded))
+    ranges = _ranges(shares)
     padded = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
     model = _Model(blocks)
-    low, span = np.zeros(blocks, np.uint64), np.full(blocks, np.iinfo(np.uint64).max)
-    words, used = np.zeros((blocks, 3 * BLOCK + 8), ">u2"), np.zeros(blocks, np.int64)
-    for now in padded[:min(BLOCK, len(ids))]:
-        kind = _CLASS[now].astype(np.int64)
-        start, end = model.bounds(kind)
-        by_two, by_one = now == model.guess[1], now == model.guess[0]
-        known = by_two | by_one
-        start = np.where(by_two, 0, np.where(by_one, model.ends[0], start)).astype(np.uint64)
-        end = np.where(by_two, model.ends[0], np.where(by_one, model.ends[1], end)).astype(np.uint64)
-        unit = span >> _WORD
-        low += unit * start
-        span = unit * (end - start)
-        spare = np.where(known, np.uint64(0), _BITS[kind])
-        span >>= spare
-        low += span * np.where(known, 0, now - _FIRST[kind]).astype(np.uint64)
-        while len(ready := _settle(low, span)):
-            words[ready, used[ready]] = low[ready] >> np.uint64(48)
-            used[ready] += 1
-            low[ready] <<= _WORD
-            span[ready] <<= _WORD
+    low, span = np.zeros(blocks, np.uint64), np.full(blocks, _FULL)
+    # Each step settles one word of 32 bits at most; a carry may still come to it.
+    words, at = np.zeros((BLOCK + 2) * blocks, np.uint64), np.arange(blocks)
+    for now in padded[:min(BLOCK, len(little))]:
+        unit = span >> _SHARE
+        two, both = unit * model.two, unit * model.both
+        by_one, by_two = model.guess == now
+        by_one &= ~by_two
+        new = ~(by_one | by_two)
+        unit = (span - both) >> _COUNT
+        own = ranges.take(now, mode="clip")
+        more = two * by_one + (both + unit * (own >> _HALF)) * new
+        span = two * by_two + (both - two) * by_one + unit * (own & _WORD) * new
+        low += more
+        carried = np.flatnonzero(low < more)
+        words[at[carried] - blocks] += np.uint64(1)
+        ready = np.flatnonzero(span <= _WORD)
+        settled = low[ready]
+        words[at[ready]] = settled >> _HALF
+        at[ready] += blocks
+        low[ready] = settled << _HALF
+        span[ready] <<= _HALF
         model.learn(now)
-    for _ in range(4):
-        words[model.row, used] = low >> np.uint64(48)
-        used += 1
-        low <<= _WORD
-    payload = b"".join(words[k, :n].tobytes() for k, n in enumerate(used))
-    little = np.asarray(ids, "<u2")
+    words[at], words[at + blocks] = low >> _HALF, low & _WORD
+    used = at // blocks + 2
+    words = words.reshape(-1, blocks)[:used.max()]
+    for k in range(len(words) - 1, 0, -1):
+        words[k - 1] += words[k] >> _HALF
+    settled = words.astype(">u4").T[np.arange(len(words)) < used[:, None]]
     checks = [zlib.crc32(little[k * BLOCK:(k + 1) * BLOCK].tobytes()) for k in range(blocks)]
-    return payload, 2 * used, np.array(checks, np.int64)
+    return zlib.compress(shares.astype("<u4").tobytes()) + settled.tobytes(), 4 * used, np.array(checks, np.int64)
 
 
 def decode(payload: bytes, sizes: np.ndarray, checks: np.ndarray, count: int) -> np.ndarray:
     """The ids that :func:`encode` was given; an error if a block doesn't match its checksum."""
-    blocks, sizes = len(sizes), np.asarray(sizes, np.int64) // 2
-    words = np.concatenate([np.frombuffer(payload, ">u2").astype(np.uint64), np.zeros(8, np.uint64)])
-    at = np.cumsum(sizes) - sizes
+    blocks, sizes = len(sizes), np.asarray(sizes, np.int64)
+    begin = len(payload) - int(sizes.sum())
+    shares = np.frombuffer(zlib.decompress(payload[:begin]), "<u4").astype(np.int64)
+    ranges, owner = _ranges(shares), np.repeat(np.arange(len(shares), dtype=np.uint16), shares)
+    words = np.concatenate([np.frombuffer(payload, ">u4", offset=begin).astype(np.uint64), np.zeros(1, np.uint64)])
+    at = (np.cumsum(sizes) - sizes) // 4
     last = len(words) - 1
     model = _Model(blocks)
-    low, span = np.zeros(blocks, np.uint64), np.full(blocks, np.iinfo(np.uint64).max)
-    code = np.zeros(blocks, np.uint64)
-    for _ in range(4):
-        code = (code << _WORD) | words[at]
-        at += 1
-    out = np.zeros((BLOCK, blocks), np.int64)
+    code, span = (words[at] << _HALF) | words[at + 1], np.full(blocks, _FULL)
+    at += 2
+    out = np.zeros((BLOCK, blocks), np.uint16)
     for step in range(min(BLOCK, count)):
-        unit = span >> _WORD
-        value = np.minimum((code - low) // unit, np.uint64(65_535)).astype(np.int64)
-        by_two, known = value < model.ends[0], value < model.ends[1]
-        kind = model.find_class(value)
-        start, end = model.bounds(kind)
-        start = np.where(by_two, 0, np.where(known, model.ends[0], start)).astype(np.uint64)
-        end = np.where(by_two, model.ends[0], np.where(known, model.ends[1], end)).astype(np.uint64)
-        low += unit * start
-        span = unit * (end - start)
-        span >>= np.where(known, np.uint64(0), _BITS[kind])
-        more = np.where(known, np.uint64(0), (code - low) // span)
-        low += span * more
-        now = np.where(by_two, model.guess[1], np.where(known, model.guess[0], _FIRST[kind] + more.astype(np.int64)))
-        now &= 0xFFFF
+        unit = span >> _SHARE
+        two, both = unit * model.two, unit * model.both
+        by_two, new = code < two, code >= both
+        by_one = ~(by_two | new)
+        unit = (span - both) >> _COUNT
+        found = owner.take(((code - both) // unit).view(np.int64), mode="clip")
+        now = model.guess[1] * by_two + model.guess[0] * by_one + found * new
+        own = ranges.take(now, mode="clip")
+        code -= two * by_one + (both + unit * (own >> _HALF)) * new
+        span = two * by_two + (both - two) * by_one + unit * (own & _WORD) * new
+        ready = np.flatnonzero(span <= _WORD)
+        place = at[ready]
+        code[ready] = (code[ready] << _HALF) | words[np.minimum(place, last)]
+        at[ready] = place + 1
+        span[ready] <<= _HALF
         out[step] = now
-        while len(ready := _settle(low, span)):
-            code[ready] = (code[ready] << _WORD) | words[np.minimum(at[ready], last)]
-            at[ready] += 1
-            low[ready] <<= _WORD
-            span[ready] <<= _WORD
         model.learn(now)
     ids = out.T.ravel()[:count].astype("<u2")
     for k, check in enumerate(checks):

@@ -11,21 +11,32 @@ from __future__ import annotations
 import functools
 import os
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from itertools import chain, filterfalse, islice
 
 import numpy as np
 from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 # White space that an ordinary word can't hold; a word may start with one line break.
 _UNUSUAL = re.compile("(?!^\n[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])"
                       "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _MARKS = ".,;:!?"
+# Letters that Unicode normalization leaves alone and that have one letter as their small form.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(65, 170), *range(192, 256)])))
+_of_letters = re.compile(f"[{_LETTERS}]+").fullmatch
+
 _MAX_REMEMBERED = 1_000_000
 _CHARS_AT_ONCE = 1_000_000
 _WORDS_A_ROW = 500
 
 
+def _is_plain(word: str) -> bool:
+    """Whether a word is of letters alone, also after normalization, which takes the marks off some letters."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 def read_vocabulary(name: str, folder: str | None = None) -> str:
     """The vocabulary file's content; ``folder`` defaults to the environment's TOKENIZER_DIR.
 
@@ -54,6 +65,11 @@ class TextEncoder:
         self._ends_words = any(name.endswith("</w>") for name in names)
         self._parts = np.zeros(1 << 16, bool)
         self._parts[[i for name, i in names.items() if (name.endswith("</w>") if self._ends_words else name[0] == "\u0120")]] = True
+        # Normalizing and splitting takes longer than the merges. Where it only makes letters small, common words go past it.
+        normalizer, self._small = self._tokenizer.normalizer, None
+        if self._ends_words and normalizer and normalizer.normalize_str(_LETTERS) == _LETTERS.lower():
+            self._small = Tokenizer(self._tokenizer.model)
+            self._small.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
 
     def __call__(self, texts: Iterable[str | None], end_id: int) -> Iterator[np.ndarray]:
         """Ids of each text with ``end_id`` after them, as unsigned 16-bit integers; null is an empty text."""
@@ -93,27 +109,31 @@ class TextEncoder:
         self._bare.update(zip(new, map(self._ids, found), strict=True))
 
     def _learn(self, words: set[str]) -> None:
-        plain = set(filter(str.isalpha, words))
+        plain = set(filter(_is_plain, words))
         marked, begun, others = [], [], []
         for word in words - plain:
             stem = word.rstrip(_MARKS)
-            if stem.isalpha():
+            if _is_plain(stem):
                 marked.append((word, stem, word[len(stem):]))
             elif word[:1] == "\n" and word[1:].isalpha():
                 begun.append(word)
             else:
                 others.append(word)
         plain.update(filterfalse(self._known.__contains__, [stem for _, stem, _ in marked]))
-        self._learn_plain(list(plain))
+        if self._small:
+            common = list(filter(_of_letters, plain))
+            self._learn_plain(common, list(map(str.lower, common)), self._small)
+            plain.difference_update(common)
+        self._learn_plain(list(plain), list(plain), self._tokenizer)
         self._learn_bare({mark for _, _, mark in marked}.union(["\n"], [word[1:] for word in begun]))
         self._known.update([(word, self._known[stem] + self._bare[mark]) for word, stem, mark in marked])
         self._known.update([(word, self._bare["\n"] + self._bare[word[1:]]) for word in begun])
         self._learn_others(others)
 
-    def _learn_plain(self, words: list[str]) -> None:
-        """Encode words of letters alone in rows and part their ids."""
-        rows = ["".join([" " + word for word in words[i:i + _WORDS_A_ROW]]) for i in range(0, len(words), _WORDS_A_ROW)]
-        ids = [found.ids for found in self._tokenizer.encode_batch_fast(rows, add_special_tokens=False)]
+    def _learn_plain(self, words: list[str], forms: list[str], tokenizer: Tokenizer) -> None:
+        """Encode words of letters alone, in the forms that the tokenizer takes, in rows and part their ids."""
+        rows = [" " + " ".join(forms[i:i + _WORDS_A_ROW]) for i in range(0, len(forms), _WORDS_A_ROW)]
+        ids = [found.ids for found in tokenizer.encode_batch_fast(rows, add_special_tokens=False)]
         joined = np.fromiter(chain.from_iterable(ids), np.uint16, sum(map(len, ids)))
         cuts = np.flatnonzero(self._parts[joined])
         cuts = (np.concatenate([[0], cuts + 1]) if self._ends_words else np.append(cuts, len(joined))) * 2

@@ -49,6 +49,25 @@ def test_codec_shrinks_repeats_and_finds_damage():
         token_codec.decode(payload, sizes, checks ^ 1, len(ids))
 
 
+def test_codec_learns_how_often_ids_come_up():
+    ids = np.random.default_rng(0).zipf(1.2, 40_000) % 40_000
+    payload, sizes, checks = token_codec.encode(ids)
+    assert len(payload) < len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+    assert (token_codec.decode(payload, sizes, checks, len(ids)) == ids).all()
+
+
+def test_common_words_are_encoded_without_normalization():
+    # A vocabulary's own rules are slow; words of common letters have the same ids without them.
+    encode, words = TextEncoder(read_vocabulary("word_bpe_49k.json")), ["Größe", "ÉTÉ", "naïve", "Straße", "ÿ", "ªb", "µm", "İx", "\u0958", "İx,", "ŉ"]
+    calls = []
+    learn = encode._learn_plain
+    encode._learn_plain = lambda words, forms, tokenizer: (calls.append((set(words), tokenizer)), learn(words, forms, tokenizer))
+    ids = next(encode(["x " + " ".join(words)], 2)).tolist()
+    assert ids == [*plain_ids("word_bpe_49k.json", "x " + " ".join(words)), 2]
+    # Some letters of other words fall apart into a letter and a mark.
+    assert {"Größe", "ÉTÉ", "naïve", "Straße", "ÿ"} == set().union(*(w for w, t in calls if t is not encode._tokenizer))
+
+
 def test_token_file(spark, tmp_path):
     docs = spark.createDataFrame([*enumerate(TEXTS), (None, "b")], "doc_id long, text string").repartition(3)
     token_files.write_tokens(docs, str(tmp_path / "t"), read_vocabulary("word_bpe_49k.json"), 2)
