@@ -79,7 +79,8 @@ def stitch_web_events(web_events: DataFrame, bridge: DataFrame) -> DataFrame:
     An event's own user id always wins; ``stitched`` marks events whose user came
     from the bridge. Only events without a user id take part in the join.
     """
-    ev = distinct_events(web_events)
+    # Dealt out before copies are removed: a task that reads events would otherwise hold all of its different ones.
+    ev = distinct_events(web_events.repartition(*web_events.columns))
     cols = ev.columns
     known = ev.filter(F.col("user_id").isNotNull()).withColumn("stitched", F.lit(False))
     anon = ev.filter(F.col("user_id").isNull())

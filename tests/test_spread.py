@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from readerscope.operators import quality as qa
+from readerscope.operators.identity import stitch_web_events
 from readerscope.operators.timeline import Nearest, by_day, look_around
 from readerscope.plans import loading
 from tests.conftest import table, ts
@@ -36,3 +37,12 @@ def test_loads_are_dealt_out_by_key(spark, tmp_path, monkeypatch):
     users = spark.createDataFrame([(1,)], "user_id BIGINT")
     loading.ingest_export(spark, _clicks(spark), users, "affiliate_clicks", f"{tmp_path}/t", f"{tmp_path}/q")
     assert "RepartitionByExpression [click_id" in plans[0]
+
+
+def test_events_are_dealt_out_before_copies_are_removed(spark):
+    events = table(spark, "web_events", [{"event_id": "a", "user_pseudo_id": "p"}] * 2 + [{"user_pseudo_id": "q", "user_id": 2}] * 2)
+    bridge = spark.createDataFrame([("p", 1)], "user_pseudo_id STRING, user_id BIGINT")
+    stitched = stitch_web_events(events, bridge)
+    plan = stitched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2  # below the signed-in and the anonymous events
+    assert sorted((r.user_id, r.stitched) for r in stitched.collect()) == [(1, True), (2, False)]
