@@ -76,7 +76,9 @@ def encode(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     blocks = max(1, -(-len(little) // BLOCK))
     padded = np.zeros(blocks * BLOCK, np.uint16)
     padded[:len(little)] = little
-    shares = _shares(np.bincount(padded))
+    # Counting turns ids into larger integers, so it goes by parts that take little memory.
+    part, most = 256 * BLOCK, int(padded.max())
+    shares = _shares(sum(np.bincount(padded[k:k + part], minlength=most + 1) for k in range(0, len(padded), part)))
     ranges = _ranges(shares)
     padded = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
     model = _Model(blocks)

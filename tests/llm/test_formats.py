@@ -26,7 +26,7 @@ def plain_ids(name: str, text: str | None) -> list[int]:
 def test_encoder_equals_tokenizer(name):
     rng, encode = random.Random(0), TextEncoder(read_vocabulary(name))
     pieces = [" ", "  ", "\n", "\t", "\x1c", " ", "́", "é", "ab", "'s", "12", "!", "\r\n", "ΑΣ", "<|endoftext|>"]
-    pieces += [" Wörter,", " ab.", " ΑΣ:", "ª", "漢字"]
+    pieces += [" Wörter,", " ab.", " ΑΣ:", "ª", "漢字", "***", ').', '"', "-", "$$$", " Ab", "[", "="]
     texts = TEXTS + ["".join(rng.choices(pieces, k=rng.choice([2, 5, 20]))) for _ in range(900)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     for text, ids in zip(texts, encode(texts, 7), strict=True):
@@ -68,6 +68,18 @@ def test_common_words_are_encoded_without_normalization():
     assert {"Größe", "ÉTÉ", "naïve", "Straße", "ÿ"} == set().union(*(w for w, t in calls if t is not encode._tokenizer))
 
 
+def test_words_with_marks_share_the_ids_of_their_stem():
+    # Made-up text: each stem goes to the tokenizer once, whatever stands behind it and however many texts hold it.
+    encode = TextEncoder(read_vocabulary("word_bpe_49k.json"))
+    marks = ["", ".", ",", "***", ").", '"', ".%%%", "&&&", "$$$", "-", "]", "=", "/"]
+    texts = ["x " + " ".join(f"{stem}{mark}" for stem in ("Größe", "größe", "plain", "Plain")) for mark in marks]
+    learned, learn = [], encode._learn
+    encode._learn = lambda words: (learned.extend(words), learn(words))
+    for text, ids in zip(texts, encode(texts, 2), strict=True):
+        assert ids.tolist() == [*plain_ids("word_bpe_49k.json", text), 2]
+    assert sorted(learned) == sorted(["Größe", "größe", "plain", "Plain"])
+
+
 def test_token_file(spark, tmp_path):
     docs = spark.createDataFrame([*enumerate(TEXTS), (None, "b")], "doc_id long, text string").repartition(3)
     token_files.write_tokens(docs, str(tmp_path / "t"), read_vocabulary("word_bpe_49k.json"), 2)
